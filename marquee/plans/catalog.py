@@ -101,3 +101,48 @@ def duplicate_imdb_ids(meta: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("rows"), F.count_distinct("id").alias("distinct_ids"))
         .where(F.col("rows") >= 2)
     )
+
+
+# DuckDB statements of the catalogue reports, used to test them --------------------------
+
+CATALOG_ADULT_VIOLATIONS_SQL = "SELECT * FROM movie_metadata WHERE adult IS NULL OR adult NOT IN ('True', 'False')"
+
+VIDEO_VALUE_COUNTS_SQL = """
+    SELECT video, count(*)::BIGINT AS rows FROM movie_metadata
+    WHERE adult = 'False' AND video IS NOT NULL GROUP BY video"""
+
+CATALOG_COLUMN_PROFILE_SQL = "\nUNION ALL\n".join(
+    f"SELECT {i + 1} AS position, '{c}' AS column_name, 'string' AS data_type, "
+    f"count({c})::BIGINT AS non_null, (count(*) - count({c}))::BIGINT AS nulls FROM movie_metadata"
+    for i, c in enumerate(CATALOG_COLUMNS)
+)
+
+CATALOG_DUPLICATE_KEYS_SQL = """
+    SELECT imdb_id, count(*)::BIGINT AS rows, count(DISTINCT id)::BIGINT AS distinct_ids
+    FROM movie_metadata WHERE imdb_id IS NOT NULL GROUP BY imdb_id HAVING count(*) >= 2"""
+
+_DECIMAL = r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?"
+CATALOG_CAST_FAILURES_SQL = f"""
+    WITH kept AS (SELECT * FROM movie_metadata WHERE adult = 'False')
+    SELECT 'budget' AS field, budget AS value, id, imdb_id, title FROM kept
+      WHERE budget IS NULL OR NOT regexp_full_match(budget, '-?[0-9]+')
+    UNION ALL
+    SELECT 'id', id, id, imdb_id, title FROM kept WHERE id IS NULL OR NOT regexp_full_match(id, '-?[0-9]+')
+    UNION ALL
+    SELECT 'popularity', popularity, id, imdb_id, title FROM kept
+      WHERE popularity IS NULL OR NOT regexp_full_match(popularity, '{_DECIMAL}')
+    UNION ALL
+    SELECT 'release_date', release_date, id, imdb_id, title FROM kept
+      WHERE release_date IS NOT NULL
+        AND (NOT regexp_full_match(release_date, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') OR try_cast(release_date AS DATE) IS NULL)"""
+
+CATALOG_CLEAN_SQL = f"""
+    SELECT belongs_to_collection, CAST(budget AS BIGINT) AS budget, genres, homepage, CAST(id AS BIGINT) AS id,
+           imdb_id, original_language, original_title, overview, CAST(popularity AS DOUBLE) AS popularity,
+           poster_path, production_companies, production_countries, CAST(release_date AS DATE) AS release_date,
+           CASE WHEN regexp_full_match(revenue, '{_DECIMAL}') THEN CAST(revenue AS DOUBLE) END AS revenue,
+           CASE WHEN regexp_full_match(runtime, '{_DECIMAL}') THEN CAST(runtime AS DOUBLE) END AS runtime,
+           spoken_languages, status, tagline, title, coalesce(video = 'True', false) AS video,
+           CASE WHEN regexp_full_match(vote_average, '{_DECIMAL}') THEN CAST(vote_average AS DOUBLE) END AS vote_average,
+           CASE WHEN regexp_full_match(vote_count, '{_DECIMAL}') THEN CAST(trunc(CAST(vote_count AS DOUBLE)) AS BIGINT) END AS vote_count
+    FROM movie_metadata WHERE adult = 'False'"""

@@ -98,3 +98,70 @@ def ratings_row_ordinal(ratings: DataFrame) -> DataFrame:
 
 def ratings_load_audit(ratings: DataFrame, batch_rows: int = LOAD_BATCH_ROWS) -> DataFrame:
     return load_audit(ratings, batch_rows)
+
+
+# DuckDB statements of the rating queries, used to test them ------------------------------
+
+RATING_COUNTS_LONG_SQL = """
+    SELECT movieId, rating, count(*)::BIGINT AS ratings FROM user_ratings
+    WHERE userId IS NOT NULL GROUP BY movieId, rating"""
+
+# Assumes the ten half-star values all occur, as the pivot then has one column for each.
+RATING_COUNTS_PIVOT_SQL = (
+    "SELECT movieId, "
+    + ", ".join(
+        f"count(*) FILTER (WHERE rating = {v / 2})::BIGINT AS rating_{v // 2}_{5 * (v % 2)}" for v in range(1, 11)
+    )
+    + " FROM user_ratings WHERE userId IS NOT NULL GROUP BY movieId"
+)
+
+ORPHAN_RATINGS_SQL = """
+    SELECT movieId, count(*)::BIGINT AS rows, count(DISTINCT userId)::BIGINT AS users
+    FROM user_ratings r
+    WHERE NOT EXISTS (SELECT 1 FROM movie_metadata m WHERE m.id = CAST(r.movieId AS VARCHAR))
+    GROUP BY movieId"""
+
+RATINGS_COLUMN_PROFILE_SQL = "\nUNION ALL\n".join(
+    f"SELECT {i + 1} AS position, '{c}' AS column_name, '{t}' AS data_type, "
+    f"count(\"{c}\")::BIGINT AS non_null, (count(*) - count(\"{c}\"))::BIGINT AS nulls FROM user_ratings"
+    for i, (c, t) in enumerate([("userId", "bigint"), ("movieId", "bigint"), ("rating", "double"), ("timestamp", "bigint")])
+)
+
+RATING_DESCRIBE_SQL = """
+    SELECT count(rating)::BIGINT AS count, avg(rating) AS mean, stddev_samp(rating) AS std, min(rating) AS min,
+           quantile_cont(rating, 0.25) AS q25, quantile_cont(rating, 0.5) AS q50, quantile_cont(rating, 0.75) AS q75,
+           max(rating) AS max
+    FROM user_ratings WHERE rating IS NOT NULL"""
+
+RATING_HISTOGRAM_SQL = """
+    WITH s AS (SELECT min(rating) AS lo, max(rating) AS hi FROM user_ratings),
+    e AS (
+        SELECT b.range::INTEGER AS bin, s.lo + b.range * ((s.hi - s.lo) / 10) AS lower,
+               s.lo + (b.range + 1) * ((s.hi - s.lo) / 10) AS upper, s.lo, s.hi
+        FROM range(10) b, s)
+    SELECT bin, lower, upper,
+           (SELECT count(*) FROM user_ratings r
+            WHERE CASE WHEN e.lo = e.hi THEN e.bin = 0 AND r.rating IS NOT NULL
+                       ELSE r.rating >= e.lower AND (r.rating < e.upper OR (e.bin = 9 AND r.rating = e.hi)) END)::BIGINT AS rows
+    FROM e"""
+
+FILM_RATING_SUMMARY_SQL = """
+    SELECT movieId, count(*)::BIGINT AS ratings, avg(rating) AS mean_rating, min(rating) AS min_rating,
+           max(rating) AS max_rating, median(rating) AS median_rating
+    FROM user_ratings WHERE userId IS NOT NULL GROUP BY movieId"""
+
+RATINGS_TIMESTAMP_CONVERT_SQL = """
+    SELECT userId, movieId, rating, make_timestamp("timestamp" * 1000000) AS rated_at FROM user_ratings"""
+
+RATINGS_ROW_ORDINAL_SQL = """
+    SELECT (row_number() OVER (ORDER BY userId NULLS FIRST, movieId, "timestamp", rating) - 1)::BIGINT AS row_index,
+           userId, movieId, rating, "timestamp" FROM user_ratings"""
+
+RATINGS_LOAD_AUDIT_SQL = """
+    WITH n AS (SELECT count(*)::BIGINT AS n FROM user_ratings),
+    b AS (SELECT unnest(range(0, (n + 999999) // 1000000)) AS batch, n FROM n)
+    SELECT batch::BIGINT AS batch, (batch * 1000000)::BIGINT AS first_row,
+           least((batch + 1) * 1000000, n)::BIGINT AS end_row,
+           (least((batch + 1) * 1000000, n) - batch * 1000000)::BIGINT AS rows,
+           least((batch + 1) * 1000000, n)::BIGINT AS total
+    FROM b"""

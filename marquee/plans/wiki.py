@@ -312,3 +312,44 @@ def release_date_values(records: DataFrame) -> DataFrame:
 def running_time_values(records: DataFrame) -> DataFrame:
     merged = merge_keys(records)
     return merged.select("rec_pos", parse_minutes(cells.joined_text_any(value(cfg.RUNNING_TIME_KEY))).alias("running_time"))
+
+
+# DuckDB statements of some of the reports above, used to test them ---------------------
+
+_KEYS = "json_keys(body)"
+_FILM_WHERE = (
+    f"(list_contains({_KEYS}, 'Director') OR list_contains({_KEYS}, 'Directed by')) "
+    f"AND list_contains({_KEYS}, 'imdb_link') AND NOT list_contains({_KEYS}, 'No. of episodes')"
+)
+_FILM_IDS = f"""
+    SELECT rec_pos, body, link AS imdb_link, nullif(regexp_extract(link, 'tt[0-9]{{7}}'), '') AS imdb_id
+    FROM (
+        SELECT rec_pos, body,
+               CASE WHEN json_type(body, '$.imdb_link') = 'VARCHAR' THEN json_extract_string(body, '$.imdb_link') END AS link
+        FROM wiki_movies_raw WHERE {_FILM_WHERE}
+    )"""
+
+WIKI_HEAD_SQL = "SELECT rec_pos, body FROM wiki_movies_raw ORDER BY rec_pos LIMIT 5"
+
+WIKI_KEY_COUNTS_SQL = """
+    SELECT je.key AS key_name, count(*)::BIGINT AS records, count(*) FILTER (WHERE je.type <> 'NULL')::BIGINT AS non_null
+    FROM wiki_movies_raw, json_each(body) je
+    GROUP BY je.key"""
+
+WIKI_FILM_FILTER_SQL = f"SELECT rec_pos, body FROM wiki_movies_raw WHERE {_FILM_WHERE}"
+
+WIKI_IMDB_ID_SQL = f"SELECT rec_pos, imdb_link, imdb_id FROM ({_FILM_IDS})"
+
+WIKI_DUPLICATE_KEYS_SQL = f"""
+    WITH f AS ({_FILM_IDS}), g AS (
+        SELECT imdb_id, count(*)::BIGINT AS records, min(rec_pos) AS kept_rec_pos, arg_min(body, rec_pos) AS kept_body
+        FROM f WHERE imdb_id IS NOT NULL GROUP BY imdb_id HAVING count(*) >= 2)
+    SELECT g.imdb_id, g.records, g.kept_rec_pos, bool_or(f.body <> g.kept_body) AS differing
+    FROM g JOIN f ON f.imdb_id = g.imdb_id
+    GROUP BY g.imdb_id, g.records, g.kept_rec_pos"""
+
+IMDB_ID_COLLISIONS_SQL = f"""
+    WITH f AS ({_FILM_IDS}), n AS (SELECT imdb_id, count(*) AS c FROM f WHERE imdb_id IS NOT NULL GROUP BY imdb_id)
+    SELECT f.rec_pos, f.imdb_link, f.imdb_id, n.c > 1 AS shared
+    FROM f JOIN n ON f.imdb_id = n.imdb_id
+    WHERE regexp_extract(f.imdb_link, 'tt[0-9]{{7}}([0-9]?)', 1) <> ''"""

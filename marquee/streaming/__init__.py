@@ -1,0 +1,19 @@
+"""Restartable streaming forms of the ratings load and rating counts."""
+
+from marquee.streaming.ratings import (
+    load_ratings_stream,
+    ratings_stream,
+    read_rating_counts,
+    run_rating_counts,
+    start_rating_counts,
+    start_ratings_load,
+)
+
+__all__ = [
+    "load_ratings_stream",
+    "ratings_stream",
+    "read_rating_counts",
+    "run_rating_counts",
+    "start_rating_counts",
+    "start_ratings_load",
+]
