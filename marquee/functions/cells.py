@@ -3,11 +3,17 @@
 A scraped value may be a string, a list of strings, a number, an object or JSON
 ``null``. A JSON ``null`` is a variant null, which is not SQL NULL; an absent key
 gives SQL NULL. These helpers turn such cells into plain text, arrays or JSON.
+
+Most helpers take the cell ``v`` and its type name ``s`` (``schema_of_variant(v)``).
+``with_cells`` computes both once per cell as real columns, so that expressions
+which look at a cell several times stay small and inside generated code.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 STRING = "string"
@@ -18,9 +24,19 @@ OBJECT = "object"
 NULL = "null"
 
 
-def cell_kind(v: Column) -> Column:
+def type_name(v: Column) -> Column:
+    """The variant's type name: 'STRING', 'ARRAY<...>', 'OBJECT<...>', 'BOOLEAN', 'VOID' (JSON null), numbers."""
+    return F.schema_of_variant(v)
+
+
+def with_cells(df: DataFrame, record: str, cells: Mapping[str, str]) -> DataFrame:
+    """Add ``<name>_v`` (the cell of ``key``) and ``<name>_s`` (its type name) for each ``name: key``."""
+    df = df.select("*", *[F.col(record)[key].alias(f"{name}_v") for name, key in cells.items()])
+    return df.select("*", *[type_name(F.col(f"{name}_v")).alias(f"{name}_s") for name in cells])
+
+
+def kind_of(v: Column, s: Column) -> Column:
     """'string', 'array', 'number', 'boolean', 'object' or 'null' (JSON null); SQL NULL if absent."""
-    s = F.schema_of_variant(v)
     return (
         F.when(v.isNull(), F.lit(None).cast("string"))
         .when(s == "STRING", F.lit(STRING))
@@ -32,54 +48,88 @@ def cell_kind(v: Column) -> Column:
     )
 
 
-def is_present(v: Column) -> Column:
-    """True when the key is present and its value is not JSON null."""
-    return v.isNotNull() & ~F.is_variant_null(v)
+def present_of(v: Column, s: Column) -> Column:
+    """The key is present and its value is not JSON null."""
+    return v.isNotNull() & (s != "VOID")
 
 
-def json_text(v: Column) -> Column:
-    """Compact JSON text of a cell; 'null' for JSON null, SQL NULL if absent."""
-    return F.to_json(v)
+def is_text_kind(s: Column) -> Column:
+    return (s == "STRING") | s.startswith("ARRAY")
 
 
-def json_text_or_null(v: Column) -> Column:
-    """Compact JSON text of a cell, SQL NULL when absent or JSON null."""
-    return F.when(is_present(v), F.to_json(v))
-
-
-def string_value(v: Column) -> Column:
+def string_of(v: Column, s: Column) -> Column:
     """The value if the cell is a JSON string, else NULL."""
-    return F.when(F.schema_of_variant(v) == "STRING", F.try_variant_get(v, "$", "string"))
+    return F.when(s == "STRING", F.try_variant_get(v, "$", "string"))
 
 
-def joined_text(v: Column, sep: str = " ") -> Column:
+def joined_text_of(v: Column, s: Column, sep: str = " ") -> Column:
     """A string as is, a list joined with ``sep``; NULL for anything else."""
-    kind = cell_kind(v)
     return (
-        F.when(kind == STRING, F.try_variant_get(v, "$", "string"))
-        .when(kind == ARRAY, F.array_join(F.try_variant_get(v, "$", "array<string>"), sep))
+        F.when(s == "STRING", F.try_variant_get(v, "$", "string"))
+        .when(s.startswith("ARRAY"), F.array_join(F.try_variant_get(v, "$", "array<string>"), sep))
     )
 
 
-def joined_text_any(v: Column, sep: str = " ") -> Column:
-    """Like ``joined_text`` but other present values become their text (a number as written)."""
-    kind = cell_kind(v)
+def joined_text_any_of(v: Column, s: Column, sep: str = " ") -> Column:
+    """Like ``joined_text_of``, but other present values become their text (a number as written)."""
     return (
-        F.when(kind == STRING, F.try_variant_get(v, "$", "string"))
-        .when(kind == ARRAY, F.array_join(F.try_variant_get(v, "$", "array<string>"), sep))
-        .when(kind.isin(NUMBER, BOOLEAN), F.try_variant_get(v, "$", "string"))
-        .when(kind == OBJECT, F.to_json(v))
+        F.when(s == "STRING", F.try_variant_get(v, "$", "string"))
+        .when(s.startswith("ARRAY"), F.array_join(F.try_variant_get(v, "$", "array<string>"), sep))
+        .when(s.startswith("OBJECT"), F.to_json(v))
+        .when(v.isNotNull() & (s != "VOID"), F.try_variant_get(v, "$", "string"))
     )
 
 
-def string_array(v: Column) -> Column:
+def string_array_of(v: Column, s: Column) -> Column:
     """A string becomes a one-element array, a list keeps its order, a number becomes its text.
 
     Absent or JSON null gives NULL.
     """
-    kind = cell_kind(v)
     return (
-        F.when(kind == ARRAY, F.try_variant_get(v, "$", "array<string>"))
-        .when(kind.isin(STRING, NUMBER, BOOLEAN), F.array(F.try_variant_get(v, "$", "string")))
-        .when(kind == OBJECT, F.array(F.to_json(v)))
+        F.when(s.startswith("ARRAY"), F.try_variant_get(v, "$", "array<string>"))
+        .when(s.startswith("OBJECT"), F.array(F.to_json(v)))
+        .when(v.isNotNull() & (s != "VOID"), F.array(F.try_variant_get(v, "$", "string")))
     )
+
+
+def json_of(v: Column, s: Column) -> Column:
+    """Compact JSON text of a cell, SQL NULL when absent or JSON null."""
+    return F.when(present_of(v, s), F.to_json(v))
+
+
+# Single-use forms that compute the type name inline ------------------------------------
+
+
+def cell_kind(v: Column) -> Column:
+    return kind_of(v, type_name(v))
+
+
+def is_present(v: Column) -> Column:
+    """True when the key is present and its value is not JSON null."""
+    return v.isNotNull() & ~F.is_variant_null(v)
+
+
+def string_value(v: Column) -> Column:
+    """The value if the cell is a JSON string, else NULL."""
+    return string_of(v, type_name(v))
+
+
+def joined_text(v: Column, sep: str = " ") -> Column:
+    return joined_text_of(v, type_name(v), sep)
+
+
+def joined_text_any(v: Column, sep: str = " ") -> Column:
+    return joined_text_any_of(v, type_name(v), sep)
+
+
+def string_array(v: Column) -> Column:
+    return string_array_of(v, type_name(v))
+
+
+def json_text(v: Column) -> Column:
+    """Compact JSON text of a cell; 'null' for JSON null, SQL NULL if absent."""
+    return F.to_json(v)
+
+
+def json_text_or_null(v: Column) -> Column:
+    return F.when(is_present(v), F.to_json(v))

@@ -14,7 +14,7 @@ day starting 1-3, so ``July 4, 1996`` falls through to form 4 (1 January 1996).
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Full English month names, January first.
@@ -34,8 +34,9 @@ DATE_FORMS = [
 
 _FLAGS = "(?dU)"
 _ANY_FORM = _FLAGS + "|".join(DATE_FORMS)
-# The same forms with capture groups, anchored to a whole token:
-# 1 month, 2 day, 3 year | 4 year, 5 month, 6 day | 7 month, 8 year | 9 year
+# The same forms with capture groups, anchored to a whole matched token:
+# 1 month, 2 day, 3 year | 4 year, 5 month, 6 day | 7 month, 8 year | 9 year.
+# A token never holds a line feed (no form matches one), so it separates the groups.
 _TOKEN = (
     _FLAGS + "^(?:"
     + "(" + _MONTH + r")\s([123]\d),\s(\d{4})"
@@ -43,6 +44,7 @@ _TOKEN = (
     + "|(" + _MONTH + r")\s(\d{4})"
     + r"|(\d{4}))$"
 )
+_GROUPS = "\n".join(f"${i}" for i in range(1, 10))
 
 
 def first_date_text(text: Column) -> Column:
@@ -50,25 +52,35 @@ def first_date_text(text: Column) -> Column:
     return F.regexp_substr(text, F.lit(_ANY_FORM))
 
 
-def _group(token: Column, i: int) -> Column:
-    return F.nullif(F.regexp_extract(token, _TOKEN, i), F.lit(""))
+def token_groups(token: Column) -> Column:
+    """The nine capture groups of a matched token as an array (empty for groups not taken)."""
+    return F.split(F.regexp_replace(token, F.lit(_TOKEN), F.lit(_GROUPS)), "\n")
 
 
-def date_text_to_date(token: Column) -> Column:
-    """Date of a matched token; NULL for an impossible date such as February 30."""
+def groups_to_date(groups: Column) -> Column:
+    """Date from the token groups; NULL for an impossible date such as February 30."""
+    g = [F.nullif(groups[i], F.lit("")) for i in range(9)]
     months = F.array(*[F.lit(m) for m in MONTHS])
-    month_name = F.coalesce(_group(token, 1), _group(token, 7))
     month = F.coalesce(
-        F.array_position(months, month_name).cast("int"),
-        _group(token, 5).cast("int"),
+        F.array_position(months, F.coalesce(g[0], g[6])).cast("int"),
+        g[4].cast("int"),
         F.lit(1),
     )
-    year = F.coalesce(_group(token, 3), _group(token, 4), _group(token, 8), _group(token, 9))
-    day = F.coalesce(_group(token, 2), _group(token, 6), F.lit("01"))
-    iso = F.format_string("%s-%02d-%s", year, month, day)
-    return F.when(year.isNotNull(), iso.try_cast("date"))
+    year = F.coalesce(g[2], g[3], g[7], g[8])
+    day = F.coalesce(g[1], g[5], F.lit("01"))
+    return F.when(groups.isNotNull() & year.isNotNull(), F.format_string("%s-%02d-%s", year, month, day).try_cast("date"))
 
 
 def parse_date(text: Column) -> Column:
-    """Free text to a date by the four forms."""
-    return date_text_to_date(first_date_text(text))
+    """Free text to a date by the four forms (single-use expression form of ``normalize_dates``)."""
+    return groups_to_date(token_groups(first_date_text(text)))
+
+
+def normalize_dates(df: DataFrame, text: str, out: str) -> DataFrame:
+    """Add ``out``: the date in the free-text column ``text``, staged so each regex runs once."""
+    tmp = f"__{out}_groups"
+    return (
+        df.withColumn(tmp, token_groups(first_date_text(F.col(text))))
+        .withColumn(out, groups_to_date(F.col(tmp)))
+        .drop(tmp)
+    )

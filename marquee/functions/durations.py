@@ -11,7 +11,7 @@ text with no match gives 0 (not NULL).
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Hours-then-minutes or minutes, as one alternation.
@@ -20,21 +20,41 @@ DURATION_PATTERN = r"(\d+)\s*ho?u?r?s?\s*(\d*)|(\d+)\s*m"
 MINUTES_FIRST_PATTERN = r"^\d*\s*m"
 
 _RE = "(?U)" + DURATION_PATTERN
+_TOKEN_RE = "(?U)^(?:" + DURATION_PATTERN + ")$"
 _MINUTES_FIRST_RE = "(?iU)" + MINUTES_FIRST_PATTERN
 
 
-def _number(text: Column, i: int) -> Column:
-    g = F.regexp_extract(text, _RE, i)
-    return F.coalesce(F.nullif(g, F.lit("")).try_cast("double"), F.lit(0.0))
+def token_groups(text: Column) -> Column:
+    """Hours, minutes and minutes-only groups of the leftmost match, as an array; NULL if none."""
+    token = F.regexp_substr(text, F.lit(_RE))
+    return F.split(F.regexp_replace(token, F.lit(_TOKEN_RE), F.lit("$1\n$2\n$3")), "\n")
 
 
-def parse_minutes(text: Column) -> Column:
-    """Minutes in a duration text: minutes branch if non-zero, else 60 x hours + minutes."""
-    hours, minutes, only_minutes = _number(text, 1), _number(text, 2), _number(text, 3)
-    value = F.when(only_minutes != 0, only_minutes).otherwise(hours * 60 + minutes)
+def groups_to_minutes(text: Column, groups: Column) -> Column:
+    """60 x hours + minutes, or the minutes-only group when it is non-zero; 0 without a match."""
+    def number(i: int) -> Column:
+        return F.coalesce(F.nullif(groups[i], F.lit("")).try_cast("double"), F.lit(0.0))
+
+    hours, minutes, only_minutes = number(0), number(1), number(2)
+    value = F.when(groups.isNull(), F.lit(0.0)).when(only_minutes != 0, only_minutes).otherwise(hours * 60 + minutes)
     return F.when(text.isNotNull(), value)
 
 
+def parse_minutes(text: Column) -> Column:
+    """Minutes in a duration text (single-use expression form of ``normalize_durations``)."""
+    return groups_to_minutes(text, token_groups(text))
+
+
+def normalize_durations(df: DataFrame, text: str, out: str) -> DataFrame:
+    """Add ``out``: minutes in the free-text column ``text``, staged so each regex runs once."""
+    tmp = f"__{out}_groups"
+    return (
+        df.withColumn(tmp, token_groups(F.col(text)))
+        .withColumn(out, groups_to_minutes(F.col(text), F.col(tmp)))
+        .drop(tmp)
+    )
+
+
 def starts_with_minutes(text: Column) -> Column:
     """Text starting with zero or more digits, white space, then 'm' or 'M'."""
     return text.rlike(_MINUTES_FIRST_RE)

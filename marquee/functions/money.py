@@ -13,7 +13,7 @@ they are kept exactly as the job has always used them:
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Money patterns (range, citation, the two amount forms), in the order they are applied.
@@ -74,3 +74,16 @@ def parse_money(text: Column, citations: bool = False) -> Column:
     if citations:
         t = strip_citations(t)
     return amount_to_dollars(first_amount(t))
+
+
+def normalize_money(df: DataFrame, text: str, out: str, citations: bool = False) -> DataFrame:
+    """Add ``out``: the dollar value of the free-text column ``text``.
+
+    The leftmost amount is extracted in its own projection so the conversion, which
+    looks at it several times, reads a column instead of re-running the regexes.
+    """
+    t = collapse_ranges(F.col(text))
+    if citations:
+        t = strip_citations(t)
+    tmp = f"__{out}_amount"
+    return df.withColumn(tmp, first_amount(t)).withColumn(out, amount_to_dollars(F.col(tmp))).drop(tmp)

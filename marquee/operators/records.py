@@ -30,24 +30,40 @@ def has_key(record: Column, key: str) -> Column:
 
 def filter_key_presence(
     df: DataFrame,
-    record: str = "record",
+    keys: Column,
     any_of: Sequence[str] = (),
     all_of: Sequence[str] = (),
     none_of: Sequence[str] = (),
 ) -> DataFrame:
     """Keep records holding at least one of ``any_of``, all of ``all_of`` and none of ``none_of``.
 
-    Presence is by key only: a key whose value is JSON null counts as present.
+    ``keys`` is the record's key array (``map_keys(record)``, or ``json_object_keys(body)``
+    to test the raw text without parsing values). Presence is by key only: a key whose
+    value is JSON null counts as present. All tests fold into one bitmask over the
+    keys, so the key array is computed once per record even after Catalyst pushes the
+    filter down to the scan.
     """
-    rec = F.col(record)
-    conds: list[Column] = []
-    if any_of:
-        conds.append(reduce(lambda a, b: a | b, [has_key(rec, k) for k in any_of]))
-    conds += [has_key(rec, k) for k in all_of]
-    conds += [~has_key(rec, k) for k in none_of]
-    if not conds:
+    bits: dict[str, int] = {}
+    groups = [list(any_of)] if any_of else []
+    groups += [[k] for k in all_of]
+    for i, group in enumerate(groups):
+        for k in group:
+            bits[k] = bits.get(k, 0) | (1 << i)
+    banned_bit = 1 << len(groups)
+    for k in none_of:
+        bits[k] = bits.get(k, 0) | banned_bit
+    if not bits:
         return df
-    return df.filter(reduce(lambda a, b: a & b, conds))
+
+    def bit(k: Column) -> Column:
+        expr = F.lit(0)
+        for key, b in bits.items():
+            expr = F.when(k == F.lit(key), F.lit(b)).otherwise(expr)
+        return expr
+
+    mask = F.aggregate(keys, F.lit(0), lambda acc, k: acc.bitwiseOR(bit(k)))
+    wanted = (1 << len(groups)) - 1
+    return df.filter(mask.bitwiseAND(F.lit(wanted | banned_bit)) == F.lit(wanted))
 
 
 def fold_keys_to_map(df: DataFrame, keys: Sequence[str], record: str = "record", out: str = "alt_titles") -> DataFrame:
@@ -99,8 +115,9 @@ def key_counts(df: DataFrame, record: str = "record") -> DataFrame:
     """Every key of any record: records holding it and those whose value is not JSON null."""
     return (
         df.select(F.explode(F.col(record)).alias("key_name", "v"))
+        .select("key_name", is_present(F.col("v")).alias("non_null"))
         .groupBy("key_name")
-        .agg(F.count(F.lit(1)).alias("records"), F.count_if(is_present(F.col("v"))).alias("non_null"))
+        .agg(F.count(F.lit(1)).alias("records"), F.count_if(F.col("non_null")).alias("non_null"))
     )
 
 

@@ -13,9 +13,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marquee.functions import cells
-from marquee.functions.dates import parse_date
-from marquee.functions.durations import parse_minutes, starts_with_minutes
-from marquee.functions.money import collapse_ranges, contains_form_one, contains_form_two, parse_money
+from marquee.functions.dates import normalize_dates
+from marquee.functions.durations import normalize_durations, starts_with_minutes
+from marquee.functions.money import collapse_ranges, contains_form_one, contains_form_two, normalize_money
 from marquee.operators.records import (
     filter_key_presence,
     fold_keys_to_map,
@@ -34,10 +34,13 @@ def parse(raw: DataFrame) -> DataFrame:
 
 
 def film_records(records: DataFrame) -> DataFrame:
-    """Records with a director key and a film-database link and without an episode count."""
-    return filter_key_presence(
-        records, "record", any_of=cfg.DIRECTOR_KEYS, all_of=[cfg.LINK_KEY], none_of=[cfg.EPISODES_KEY]
-    )
+    """Records with a director key and a film-database link and without an episode count.
+
+    Keys are read from the raw JSON text when it is there, so the test runs at the scan
+    without parsing any value.
+    """
+    keys = F.json_object_keys(F.col("body")) if "body" in records.columns else F.map_keys(F.col("record"))
+    return filter_key_presence(records, keys, any_of=cfg.DIRECTOR_KEYS, all_of=[cfg.LINK_KEY], none_of=[cfg.EPISODES_KEY])
 
 
 def fold_alt_titles(records: DataFrame) -> DataFrame:
@@ -63,8 +66,13 @@ def with_imdb_id(records: DataFrame) -> DataFrame:
 
 
 def keyed_films(records: DataFrame) -> DataFrame:
-    """Film records with merged keys, ``imdb_link`` and ``imdb_id``."""
-    return with_imdb_id(merge_keys(film_records(records)))
+    """Film records with merged keys, ``imdb_link`` and ``imdb_id``.
+
+    The link is not a synonym key, so it is read before the merge: a filter that
+    Catalyst infers on ``imdb_id`` (from a join) is then pushed to the scan as one
+    small lookup instead of carrying the whole merge expression with it.
+    """
+    return merge_keys(with_imdb_id(film_records(records)))
 
 
 def first_per_id(films: DataFrame) -> DataFrame:
@@ -82,33 +90,67 @@ def kept_films(records: DataFrame) -> DataFrame:
     return first_per_id(keyed_films(records).drop("body"))
 
 
-def box_office_text(c: Column) -> Column:
-    return cells.joined_text(c)
+# Cells of a merged record that the cleaned table reads: short name -> raw key.
+CELLS = {
+    "url": "url",
+    "title": "title",
+    "bo": cfg.BOX_OFFICE_KEY,
+    "bu": cfg.BUDGET_KEY,
+    "rd": cfg.RELEASE_DATE_KEY,
+    "rt": cfg.RUNNING_TIME_KEY,
+    "lang": cfg.LANGUAGE_KEY,
+    **{f"a{i}": key for i, (key, _) in enumerate(cfg.ARRAY_COLUMNS)},
+}
+
+
+def _v(name: str) -> Column:
+    return F.col(f"{name}_v")
 
 
-def budget_text(c: Column) -> Column:
-    return cells.joined_text(c)
+def _s(name: str) -> Column:
+    return F.col(f"{name}_s")
 
 
-def typed_columns() -> list[Column]:
-    """The typed columns of a cleaned record, computed from its merged ``record`` map."""
-    return [
-        cells.string_value(value("url")).alias("url"),
-        cells.string_value(value("title")).alias("title"),
-        F.col("imdb_link"),
-        parse_money(cells.joined_text(value(cfg.BOX_OFFICE_KEY))).alias("box_office"),
-        parse_money(cells.joined_text(value(cfg.BUDGET_KEY)), citations=True).alias("budget"),
-        parse_date(cells.joined_text(value(cfg.RELEASE_DATE_KEY))).alias("release_date"),
-        parse_minutes(cells.joined_text_any(value(cfg.RUNNING_TIME_KEY))).alias("running_time"),
-        cells.json_text_or_null(value(cfg.LANGUAGE_KEY)).alias("language"),
-        *[cells.string_array(value(key)).alias(name) for key, name in cfg.ARRAY_COLUMNS],
-    ]
+def record_texts(df: DataFrame, names: list[str] | None = None) -> DataFrame:
+    """Add the cells of ``CELLS`` (``<name>_v``, ``<name>_s``) of each merged record."""
+    cells_wanted = {n: CELLS[n] for n in (names or CELLS)}
+    return cells.with_cells(df, "record", cells_wanted)
+
+
+def type_records(kept: DataFrame, keep: list[str] | tuple = ()) -> DataFrame:
+    """Typed columns of merged records: strings, money, dates, minutes, language JSON and credit arrays.
+
+    Each step is its own projection (cell, text, token, value), so every regex and
+    variant lookup runs once per row and the generated code stays small.
+    """
+    df = record_texts(kept)
+    df = df.select(
+        *keep,
+        "imdb_id",
+        "rec_pos",
+        cells.string_of(_v("url"), _s("url")).alias("url"),
+        cells.string_of(_v("title"), _s("title")).alias("title"),
+        "imdb_link",
+        cells.joined_text_of(_v("bo"), _s("bo")).alias("bo_text"),
+        cells.joined_text_of(_v("bu"), _s("bu")).alias("bu_text"),
+        cells.joined_text_of(_v("rd"), _s("rd")).alias("rd_text"),
+        cells.joined_text_any_of(_v("rt"), _s("rt")).alias("rt_text"),
+        cells.json_of(_v("lang"), _s("lang")).alias("language"),
+        *[cells.string_array_of(_v(f"a{i}"), _s(f"a{i}")).alias(name) for i, (_, name) in enumerate(cfg.ARRAY_COLUMNS)],
+    )
+    df = normalize_money(df, "bo_text", "box_office")
+    df = normalize_money(df, "bu_text", "budget", citations=True)
+    df = normalize_dates(df, "rd_text", "release_date")
+    df = normalize_durations(df, "rt_text", "running_time")
+    return df.select(
+        *keep, "imdb_id", "rec_pos", "url", "title", "imdb_link", "box_office", "budget", "release_date", "running_time",
+        "language", *[name for _, name in cfg.ARRAY_COLUMNS],
+    )
 
 
 def clean_wiki(records: DataFrame) -> DataFrame:
     """Raw records to one typed row per film id (the cleaned record table)."""
-    kept = kept_films(records)
-    return kept.select("imdb_id", "rec_pos", *typed_columns())
+    return type_records(kept_films(records))
 
 
 # Reports on the record stages -------------------------------------------------------
@@ -217,8 +259,10 @@ def non_string_cell_report(records: DataFrame) -> DataFrame:
     """Cells of the parsed fields, among kept records, that are lists, numbers or other non-text."""
     kept = kept_films(records)
     cellsets = F.array(*[F.struct(F.lit(k).alias("column_name"), value(k).alias("v")) for k, _ in PARSED_FIELDS])
-    exploded = kept.select("rec_pos", "imdb_id", F.explode(cellsets).alias("c")).select("rec_pos", "imdb_id", "c.column_name", "c.v")
-    kind = cells.cell_kind(F.col("v"))
+    exploded = kept.select("rec_pos", "imdb_id", F.explode(cellsets).alias("c")).select(
+        "rec_pos", "imdb_id", "c.column_name", "c.v", cells.type_name(F.col("c.v")).alias("s")
+    )
+    kind = cells.kind_of(F.col("v"), F.col("s"))
     return exploded.where(kind.isin(cells.ARRAY, cells.NUMBER, cells.BOOLEAN, cells.OBJECT)).select(
         "rec_pos", "imdb_id", "column_name", F.to_json("v").alias("value_json")
     )
@@ -227,9 +271,10 @@ def non_string_cell_report(records: DataFrame) -> DataFrame:
 def parse_quality_report(records: DataFrame) -> DataFrame:
     """Per free-text field: present raw values among kept records, and how many the rules turned into values."""
     kept = kept_films(records)
-    typed = kept.select(
-        *[cells.is_present(value(k)).alias(f"p_{name}") for k, name in PARSED_FIELDS], *typed_columns()
+    flags = kept.select(
+        "*", *[cells.is_present(value(k)).alias(f"p_{name}") for k, name in PARSED_FIELDS]
     )
+    typed = type_records(flags, keep=[f"p_{name}" for _, name in PARSED_FIELDS])
     aggs = []
     for _, name in PARSED_FIELDS:
         ok = F.col(name).isNotNull() & (F.col(name) != 0) if name == "running_time" else F.col(name).isNotNull()
@@ -248,20 +293,31 @@ def parse_quality_report(records: DataFrame) -> DataFrame:
 
 def _money_texts(records: DataFrame) -> DataFrame:
     """Present box-office and budget values of kept records with the text the money forms are tested on."""
-    kept = kept_films(records)
+    kept = record_texts(kept_films(records), ["bo", "bu"])
     entries = F.array(
-        F.struct(F.lit(cfg.BOX_OFFICE_KEY).alias("column_name"), value(cfg.BOX_OFFICE_KEY).alias("v"), box_office_text(value(cfg.BOX_OFFICE_KEY)).alias("value_text")),
-        F.struct(F.lit(cfg.BUDGET_KEY).alias("column_name"), value(cfg.BUDGET_KEY).alias("v"), collapse_ranges(budget_text(value(cfg.BUDGET_KEY))).alias("value_text")),
+        F.struct(
+            F.lit(cfg.BOX_OFFICE_KEY).alias("column_name"),
+            cells.present_of(_v("bo"), _s("bo")).alias("present"),
+            cells.joined_text_of(_v("bo"), _s("bo")).alias("value_text"),
+        ),
+        F.struct(
+            F.lit(cfg.BUDGET_KEY).alias("column_name"),
+            cells.present_of(_v("bu"), _s("bu")).alias("present"),
+            collapse_ranges(cells.joined_text_of(_v("bu"), _s("bu"))).alias("value_text"),
+        ),
     )
-    return kept.select("rec_pos", F.explode(entries).alias("e")).select("rec_pos", "e.column_name", "e.v", "e.value_text").where(
-        cells.is_present(F.col("v"))
+    return kept.select("rec_pos", F.explode(entries).alias("e")).select("rec_pos", "e.column_name", "e.present", "e.value_text").where(
+        F.col("present")
     )
 
 
 def money_coverage_report(records: DataFrame) -> DataFrame:
-    texts = _money_texts(records)
-    t = F.col("value_text")
-    one, two = contains_form_one(t), contains_form_two(t)
+    texts = _money_texts(records).select(
+        "column_name", "value_text",
+        contains_form_one(F.col("value_text")).alias("one"),
+        contains_form_two(F.col("value_text")).alias("two"),
+    )
+    t, one, two = F.col("value_text"), F.col("one"), F.col("two")
     return texts.groupBy("column_name").agg(
         F.count(F.lit(1)).alias("values"),
         F.count_if(one).alias("form_one"),
@@ -277,9 +333,10 @@ def money_unmatched_report(records: DataFrame) -> DataFrame:
 
 
 def _running_time_texts(records: DataFrame) -> DataFrame:
-    kept = kept_films(records)
-    v = value(cfg.RUNNING_TIME_KEY)
-    return kept.select("rec_pos", v.alias("v"), cells.joined_text(v).alias("text")).where(cells.is_present(F.col("v")))
+    kept = record_texts(kept_films(records), ["rt"])
+    return kept.select("rec_pos", _v("rt").alias("v"), cells.joined_text_of(_v("rt"), _s("rt")).alias("text")).where(
+        cells.present_of(_v("rt"), _s("rt"))
+    )
 
 
 def running_time_coverage_report(records: DataFrame) -> DataFrame:
@@ -296,22 +353,28 @@ def running_time_unmatched_report(records: DataFrame) -> DataFrame:
     return texts.where(~first).select("rec_pos", F.coalesce(F.col("text"), F.to_json("v")).alias("value_text"))
 
 
+def _per_record(records: DataFrame, names: list[str]) -> DataFrame:
+    return record_texts(records, names)
+
+
 def box_office_values(records: DataFrame) -> DataFrame:
-    return records.select("rec_pos", parse_money(cells.joined_text(value(cfg.BOX_OFFICE_KEY))).alias("box_office"))
+    df = _per_record(records, ["bo"]).select("rec_pos", cells.joined_text_of(_v("bo"), _s("bo")).alias("t"))
+    return normalize_money(df, "t", "box_office").select("rec_pos", "box_office")
 
 
 def budget_values(records: DataFrame) -> DataFrame:
-    return records.select("rec_pos", parse_money(cells.joined_text(value(cfg.BUDGET_KEY)), citations=True).alias("budget"))
+    df = _per_record(records, ["bu"]).select("rec_pos", cells.joined_text_of(_v("bu"), _s("bu")).alias("t"))
+    return normalize_money(df, "t", "budget", citations=True).select("rec_pos", "budget")
 
 
 def release_date_values(records: DataFrame) -> DataFrame:
-    merged = merge_keys(records)
-    return merged.select("rec_pos", parse_date(cells.joined_text(value(cfg.RELEASE_DATE_KEY))).alias("release_date"))
+    df = _per_record(merge_keys(records), ["rd"]).select("rec_pos", cells.joined_text_of(_v("rd"), _s("rd")).alias("t"))
+    return normalize_dates(df, "t", "release_date").select("rec_pos", "release_date")
 
 
 def running_time_values(records: DataFrame) -> DataFrame:
-    merged = merge_keys(records)
-    return merged.select("rec_pos", parse_minutes(cells.joined_text_any(value(cfg.RUNNING_TIME_KEY))).alias("running_time"))
+    df = _per_record(merge_keys(records), ["rt"]).select("rec_pos", cells.joined_text_any_of(_v("rt"), _s("rt")).alias("t"))
+    return normalize_durations(df, "t", "running_time").select("rec_pos", "running_time")
 
 
 # DuckDB statements of some of the reports above, used to test them ---------------------

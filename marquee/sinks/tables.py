@@ -101,8 +101,8 @@ def truncate_and_load(df: DataFrame, target: Target) -> None:
         if not spark.catalog.tableExists(target.location):
             raise ValueError(f"table {target.location} does not exist")
         columns = spark.table(target.location).columns
-        spark.sql(f"TRUNCATE TABLE {target.location}")
-        df.select(*[F.col(f"`{c}`") for c in columns]).write.insertInto(target.location)
+        # INSERT OVERWRITE keeps the table's definition and deletes its old rows before writing.
+        df.select(*[F.col(f"`{c}`") for c in columns]).write.insertInto(target.location, overwrite=True)
     elif target.kind == JDBC:
         _arrays_as_json(df).write.mode("overwrite").option("truncate", True).jdbc(
             target.url, target.location, properties=target.properties
