@@ -89,6 +89,19 @@ def dedup_keep_first(df: DataFrame, keys: Sequence[str], order_by: str) -> DataF
     )
 
 
+def spread(df: DataFrame, key: str, partitions: int | None = None) -> DataFrame:
+    """Hash-partition ``df`` by ``key`` when it has fewer partitions than the cluster has cores.
+
+    For CPU-heavy per-row work on an input that scans as few tasks (one small file,
+    one Parquet row group, a whole-text JSON array). Inputs that already split into
+    enough tasks are left alone, so at scale this adds no shuffle.
+    """
+    target = partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target, col(key))
+
+
 def head_rows(df: DataFrame, order_by: str | Sequence[str], n: int = 5) -> DataFrame:
     """The first ``n`` rows in a given order (a top-k, not a full sort)."""
     cols = [order_by] if isinstance(order_by, str) else list(order_by)

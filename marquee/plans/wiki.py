@@ -24,13 +24,17 @@ from marquee.operators.records import (
     parse_records,
     records_to_table,
 )
-from marquee.operators.shape import head_rows
+from marquee.operators.shape import head_rows, spread
 from marquee.plans import config as cfg
 
 
 def parse(raw: DataFrame) -> DataFrame:
-    """``(rec_pos, body)`` -> ``(rec_pos, body, record)``."""
-    return parse_records(raw.select("rec_pos", "body"), "body", "record")
+    """``(rec_pos, body)`` -> ``(rec_pos, body, record)``.
+
+    Parsing is the costly per-record step, so an input that scans as only a few
+    tasks is first spread across the cluster by ``rec_pos``.
+    """
+    return parse_records(spread(raw.select("rec_pos", "body"), "rec_pos"), "body", "record")
 
 
 def film_records(records: DataFrame) -> DataFrame:
