@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, DoubleType, StringType, StructField, StructType
 
@@ -34,6 +34,9 @@ RATINGS_SCHEMA = StructType(
 )
 
 _QUOTING = {"quote": '"', "escape": '"'}
+# Spark reads a quoted empty field as its "empty value"; it is set to this marker so an
+# empty string stays distinct from an unquoted empty field (NULL), then mapped back to ''.
+_EMPTY = "\u0000"
 
 
 def read_csv_table(
@@ -59,18 +62,17 @@ def read_csv_table(
         .option("multiLine", multiline)
         .option("mode", mode)
         .option("nullValue", "")
-        .option("emptyValue", "")
+        .option("emptyValue", _EMPTY)
     )
     df = reader.csv(path)
-    if na_values:
-        tokens = list(na_values)
-        df = df.select(
-            *[
-                F.when(~F.col(f.name).isin(tokens), F.col(f.name)).alias(f.name) if isinstance(f.dataType, StringType) else F.col(f.name)
-                for f in schema.fields
-            ]
-        )
-    return df
+    tokens = list(na_values)
+
+    def text(name: str) -> Column:
+        c = F.col(f"`{name}`")
+        c = F.when(c == F.lit(_EMPTY), F.lit("")).otherwise(c)
+        return F.when(~c.isin(tokens), c) if tokens else c
+
+    return df.select(*[text(f.name).alias(f.name) if isinstance(f.dataType, StringType) else F.col(f"`{f.name}`") for f in schema.fields])
 
 
 def write_csv_table(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
