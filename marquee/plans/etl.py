@@ -124,8 +124,9 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--mode", choices=[REPLACE, NOTEBOOK], default=REPLACE)
     parser.add_argument("--wiki-lines", action="store_true")
     parser.add_argument("--batch-rows", type=int, default=LOAD_BATCH_ROWS)
+    parser.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE", help="extra Spark setting")
     args = parser.parse_args(argv)
-    spark = build_session()
+    spark = build_session(conf=dict(item.split("=", 1) for item in args.conf))
     result = run_etl(spark, args.wiki, args.catalog, args.ratings, FilmTargets.under(args.out), args.mode, args.batch_rows, args.wiki_lines)
     for row in result.load_audit.orderBy("batch").toLocalIterator():
         print(f"loaded rows {row['first_row']} to {row['end_row']} (total {row['total']})")

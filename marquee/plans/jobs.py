@@ -223,6 +223,21 @@ def gap_fill_counts(spark: SparkSession, root: str) -> DataFrame:
     return mov.gap_fill_report(_pairs(spark, root))
 
 
+def missing_wiki_release_dates(spark: SparkSession, root: str) -> DataFrame:
+    """Kept matched pairs whose record has no release date."""
+    return mov.missing_wiki_date_report(_pairs(spark, root))
+
+
+def matched_video_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Kept matched pairs per typed video flag."""
+    return mov.matched_video_report(_pairs(spark, root))
+
+
+def production_company_pairs(spark: SparkSession, root: str) -> DataFrame:
+    """Record and catalogue production companies of kept matched pairs, side by side."""
+    return mov.production_company_report(_pairs(spark, root))
+
+
 def movies_build(spark: SparkSession, root: str) -> DataFrame:
     """The 31-column movies table."""
     return _movies(spark, root)

@@ -149,3 +149,26 @@ def gap_fill_report(pairs: DataFrame) -> DataFrame:
         )
     )
     return counts.select(rows.alias("r")).select("r.*")
+
+
+def missing_wiki_date_report(pairs: DataFrame) -> DataFrame:
+    """Kept pairs whose record has no usable release date (the record date is dropped, so the catalogue's stands)."""
+    return missing_value_rows(good_pairs(match_view(pairs)), "release_date_wiki", blank=False).select(
+        "imdb_id", "rec_pos", "kaggle_id", "title_kaggle", "release_date_kaggle"
+    )
+
+
+def matched_video_report(pairs: DataFrame) -> DataFrame:
+    """Kept pairs per typed catalogue video flag; a single value means the column carries nothing."""
+    return good_pairs(pairs).groupBy("video").agg(F.count(F.lit(1)).alias("films"))
+
+
+def production_company_report(pairs: DataFrame) -> DataFrame:
+    """Record and catalogue production companies side by side, to judge which source to keep."""
+    return good_pairs(pairs).select(
+        "imdb_id",
+        "rec_pos",
+        F.col("id").alias("kaggle_id"),
+        F.to_json("production_company").alias("production_company_wiki"),
+        F.col("production_companies").alias("production_companies_kaggle"),
+    )

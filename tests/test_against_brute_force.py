@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import json
 import statistics
 from collections import Counter, defaultdict
@@ -215,3 +216,26 @@ def test_histogram(spark, root):
         counts[b] += 1
     expect = Counter((b, norm(lo + b * w), norm(lo + (b + 1) * w), counts.get(b, 0)) for b in range(10))
     assert rows_of(jobs.rating_histogram(spark, root)) == expect
+
+
+def test_added_match_reports(spark, root):
+    if catalog_fails(root):
+        return
+    w = {r["imdb_id"]: r for r in brute.clean_wiki(wiki_rows(root)) if r["imdb_id"] is not None}
+    pairs = []
+    for c in brute.clean_catalog(table_rows(root, "movie_metadata")):
+        a = w.get(c["imdb_id"])
+        if a is None:
+            continue
+        wd, kd = a["release_date"], c["release_date"]
+        if wd is not None and kd is not None and wd > dt.date(1996, 1, 1) and kd < dt.date(1965, 1, 1):
+            continue
+        pairs.append((a, c))
+    missing = Counter((a["imdb_id"], a["rec_pos"], c["id"], c["title"], c["release_date"]) for a, c in pairs if a["release_date"] is None)
+    assert rows_of(jobs.missing_wiki_release_dates(spark, root)) == missing
+    assert rows_of(jobs.matched_video_counts(spark, root)) == Counter((v, n) for v, n in Counter(c["video"] for _, c in pairs).items())
+    companies = Counter(
+        (a["imdb_id"], a["rec_pos"], c["id"], json.dumps(a["production_company"], ensure_ascii=False, separators=(",", ":")) if a["production_company"] is not None else None, c["production_companies"])
+        for a, c in pairs
+    )
+    assert rows_of(jobs.production_company_pairs(spark, root)) == companies
