@@ -1,4 +1,7 @@
-"""Column expressions: variant cells, money, dates, durations and casts."""
+"""Column expressions: variant cells, money, dates, durations and casts.
+
+Builders named ``*_sql`` return Spark SQL text; the others return Columns.
+"""
 
 from marquee.functions.casts import (
     coerce_double,
@@ -12,13 +15,12 @@ from marquee.functions.cells import (
     is_present,
     joined_text,
     joined_text_any,
-    json_text,
     string_array,
     string_value,
 )
-from marquee.functions.dates import parse_date
-from marquee.functions.durations import parse_minutes
-from marquee.functions.money import parse_money
+from marquee.functions.dates import normalize_dates, parse_date
+from marquee.functions.durations import normalize_durations, parse_minutes
+from marquee.functions.money import normalize_money, parse_money
 
 __all__ = [
     "cell_kind",
@@ -30,7 +32,9 @@ __all__ = [
     "iso_date_or_null",
     "joined_text",
     "joined_text_any",
-    "json_text",
+    "normalize_dates",
+    "normalize_durations",
+    "normalize_money",
     "parse_date",
     "parse_minutes",
     "parse_money",

@@ -17,6 +17,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marquee.functions.sqltext import ident, raw, string, string_array
+
 # Full English month names, January first.
 MONTHS = [
     "January", "February", "March", "April", "May", "June",
@@ -47,40 +49,32 @@ _TOKEN = (
 _GROUPS = "\n".join(f"${i}" for i in range(1, 10))
 
 
-def first_date_text(text: Column) -> Column:
-    """The leftmost substring matching any date form."""
-    return F.regexp_substr(text, F.lit(_ANY_FORM))
-
-
-def token_groups(token: Column) -> Column:
-    """The nine capture groups of a matched token as an array (empty for groups not taken)."""
-    return F.split(F.regexp_replace(token, F.lit(_TOKEN), F.lit(_GROUPS)), "\n")
+def token_groups_sql(text: str) -> str:
+    """The nine capture groups of the leftmost date token as an array (empty strings for groups not taken)."""
+    token = f"regexp_substr({text}, {raw(_ANY_FORM)})"
+    return f"split(regexp_replace({token}, {raw(_TOKEN)}, {string(_GROUPS)}), {string(chr(10))})"
 
 
-def groups_to_date(groups: Column) -> Column:
+def groups_to_date_sql(groups: str) -> str:
     """Date from the token groups; NULL for an impossible date such as February 30."""
-    g = [F.nullif(groups[i], F.lit("")) for i in range(9)]
-    months = F.array(*[F.lit(m) for m in MONTHS])
-    month = F.coalesce(
-        F.array_position(months, F.coalesce(g[0], g[6])).cast("int"),
-        g[4].cast("int"),
-        F.lit(1),
+    g = [f"nullif({groups}[{i}], '')" for i in range(9)]
+    months = string_array(MONTHS)
+    month = f"coalesce(CAST(array_position({months}, coalesce({g[0]}, {g[6]})) AS INT), CAST({g[4]} AS INT), 1)"
+    year = f"coalesce({g[2]}, {g[3]}, {g[7]}, {g[8]})"
+    day = f"coalesce({g[1]}, {g[5]}, '01')"
+    return (
+        f"CASE WHEN {groups} IS NOT NULL AND {year} IS NOT NULL "
+        f"THEN try_cast(format_string('%s-%02d-%s', {year}, {month}, {day}) AS DATE) END"
     )
-    year = F.coalesce(g[2], g[3], g[7], g[8])
-    day = F.coalesce(g[1], g[5], F.lit("01"))
-    return F.when(groups.isNotNull() & year.isNotNull(), F.format_string("%s-%02d-%s", year, month, day).try_cast("date"))
 
 
-def parse_date(text: Column) -> Column:
-    """Free text to a date by the four forms (single-use expression form of ``normalize_dates``)."""
-    return groups_to_date(token_groups(first_date_text(text)))
+def parse_date(text: str) -> Column:
+    """Free text (SQL text of a string column) to a date, as one expression for single use."""
+    return F.expr(groups_to_date_sql(token_groups_sql(text)))
 
 
 def normalize_dates(df: DataFrame, text: str, out: str) -> DataFrame:
     """Add ``out``: the date in the free-text column ``text``, staged so each regex runs once."""
     tmp = f"__{out}_groups"
-    return (
-        df.withColumn(tmp, token_groups(first_date_text(F.col(text))))
-        .withColumn(out, groups_to_date(F.col(tmp)))
-        .drop(tmp)
-    )
+    staged = df.selectExpr("*", f"{token_groups_sql(ident(text))} AS {ident(tmp)}")
+    return staged.selectExpr("*", f"{groups_to_date_sql(ident(tmp))} AS {ident(out)}").drop(tmp)

@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marquee.functions.sqltext import ident, raw, string
+
 # Hours-then-minutes or minutes, as one alternation.
 DURATION_PATTERN = r"(\d+)\s*ho?u?r?s?\s*(\d*)|(\d+)\s*m"
 # Texts that start with a number of minutes, used to measure coverage (case ignored).
@@ -24,37 +26,36 @@ _TOKEN_RE = "(?U)^(?:" + DURATION_PATTERN + ")$"
 _MINUTES_FIRST_RE = "(?iU)" + MINUTES_FIRST_PATTERN
 
 
-def token_groups(text: Column) -> Column:
+def token_groups_sql(text: str) -> str:
     """Hours, minutes and minutes-only groups of the leftmost match, as an array; NULL if none."""
-    token = F.regexp_substr(text, F.lit(_RE))
-    return F.split(F.regexp_replace(token, F.lit(_TOKEN_RE), F.lit("$1\n$2\n$3")), "\n")
+    token = f"regexp_substr({text}, {raw(_RE)})"
+    return f"split(regexp_replace({token}, {raw(_TOKEN_RE)}, {string(chr(36) + '1' + chr(10) + chr(36) + '2' + chr(10) + chr(36) + '3')}), {string(chr(10))})"
 
 
-def groups_to_minutes(text: Column, groups: Column) -> Column:
+def groups_to_minutes_sql(text: str, groups: str) -> str:
     """60 x hours + minutes, or the minutes-only group when it is non-zero; 0 without a match."""
-    def number(i: int) -> Column:
-        return F.coalesce(F.nullif(groups[i], F.lit("")).try_cast("double"), F.lit(0.0))
+    def number(i: int) -> str:
+        return f"coalesce(try_cast(nullif({groups}[{i}], '') AS DOUBLE), 0D)"
 
     hours, minutes, only_minutes = number(0), number(1), number(2)
-    value = F.when(groups.isNull(), F.lit(0.0)).when(only_minutes != 0, only_minutes).otherwise(hours * 60 + minutes)
-    return F.when(text.isNotNull(), value)
+    return (
+        f"CASE WHEN {text} IS NULL THEN CAST(NULL AS DOUBLE) WHEN {groups} IS NULL THEN 0D "
+        f"WHEN {only_minutes} <> 0 THEN {only_minutes} ELSE {hours} * 60 + {minutes} END"
+    )
 
 
-def parse_minutes(text: Column) -> Column:
-    """Minutes in a duration text (single-use expression form of ``normalize_durations``)."""
-    return groups_to_minutes(text, token_groups(text))
+def parse_minutes(text: str) -> Column:
+    """Minutes in a duration text (SQL text of a string column), as one expression for single use."""
+    return F.expr(groups_to_minutes_sql(text, token_groups_sql(text)))
 
 
 def normalize_durations(df: DataFrame, text: str, out: str) -> DataFrame:
     """Add ``out``: minutes in the free-text column ``text``, staged so each regex runs once."""
     tmp = f"__{out}_groups"
-    return (
-        df.withColumn(tmp, token_groups(F.col(text)))
-        .withColumn(out, groups_to_minutes(F.col(text), F.col(tmp)))
-        .drop(tmp)
-    )
+    staged = df.selectExpr("*", f"{token_groups_sql(ident(text))} AS {ident(tmp)}")
+    return staged.selectExpr("*", f"{groups_to_minutes_sql(ident(text), ident(tmp))} AS {ident(out)}").drop(tmp)
 
 
-def starts_with_minutes(text: Column) -> Column:
+def starts_with_minutes(text: str) -> Column:
     """Text starting with zero or more digits, white space, then 'm' or 'M'."""
-    return text.rlike(_MINUTES_FIRST_RE)
+    return F.expr(f"{text} RLIKE {raw(_MINUTES_FIRST_RE)}")

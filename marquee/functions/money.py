@@ -16,6 +16,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marquee.functions.sqltext import ident, raw
+
 # Money patterns (range, citation, the two amount forms), in the order they are applied.
 RANGE_PATTERN = r"\$.*[-—–](?![a-z])"
 CITATION_PATTERN = r"\[\d+\]\s*"
@@ -31,49 +33,59 @@ _FORM_TWO_RE = "(?iU)" + FORM_TWO
 _EITHER_RE = "(?iU)" + FORM_ONE + "|" + FORM_TWO
 
 
-def collapse_ranges(text: Column) -> Column:
+def collapse_ranges_sql(text: str) -> str:
     """Reduce a dollar range to its upper end: ``$1.2–1.5 million`` -> ``$1.5 million``."""
-    return F.regexp_replace(text, F.lit(_RANGE_RE), F.lit("\\$"))
+    return f"regexp_replace({text}, {raw(_RANGE_RE)}, {raw(chr(92) + '$')})"
 
 
-def strip_citations(text: Column) -> Column:
+def strip_citations_sql(text: str) -> str:
     """Remove ``[12]`` citation marks and the white space after them."""
-    return F.regexp_replace(text, F.lit(_CITATION_RE), F.lit(""))
-
-
-def contains_form_one(text: Column) -> Column:
-    return text.rlike(_FORM_ONE_RE)
-
+    return f"regexp_replace({text}, {raw(_CITATION_RE)}, '')"
 
-def contains_form_two(text: Column) -> Column:
-    return text.rlike(_FORM_TWO_RE)
 
-
-def first_amount(text: Column) -> Column:
-    """The leftmost text matching either form; form one wins at an equal start."""
-    return F.regexp_substr(text, F.lit(_EITHER_RE))
+def first_amount_sql(text: str, citations: bool = False) -> str:
+    """The leftmost amount after range collapsing (and citation removal); form one wins at an equal start."""
+    t = collapse_ranges_sql(text)
+    if citations:
+        t = strip_citations_sql(t)
+    return f"regexp_substr({t}, {raw(_EITHER_RE)})"
 
 
-def amount_to_dollars(amount: Column) -> Column:
+def dollars_sql(amount: str) -> str:
     """Dollar value of a matched amount.
 
     Form one: its number times 10^6 or 10^9. Form two: its digits without ``$`` and
     commas, so ``$1.234`` is 1.234 and ``$1.234.567`` (two dots) is NULL.
     """
-    scaled = amount.rlike("(?iU)illi?on$")
-    scale = F.when(amount.rlike("(?iU)billi?on$"), F.lit(1e9)).otherwise(F.lit(1e6))
-    scaled_number = F.regexp_replace(amount, F.lit(r"(?U)[\$\sa-zA-Z]"), F.lit("")).try_cast("double")
-    plain_text = F.regexp_replace(amount, F.lit(r"(?U)[\$,\s]"), F.lit(""))
-    plain_number = F.when(plain_text.rlike(r"^\d+(\.\d+)?$"), plain_text.try_cast("double"))
-    return F.when(amount.isNull(), F.lit(None).cast("double")).when(scaled, scaled_number * scale).otherwise(plain_number)
+    scaled_number = f"try_cast(regexp_replace({amount}, {raw(r'(?U)[$\sa-zA-Z]')}, '') AS DOUBLE)"
+    scale = f"CASE WHEN {amount} RLIKE {raw(r'(?iU)billi?on$')} THEN 1e9D ELSE 1e6D END"
+    plain = f"regexp_replace({amount}, {raw(r'(?U)[$,\s]')}, '')"
+    return (
+        f"CASE WHEN {amount} IS NULL THEN CAST(NULL AS DOUBLE) "
+        f"WHEN {amount} RLIKE {raw(r'(?iU)illi?on$')} THEN {scaled_number} * {scale} "
+        f"WHEN {plain} RLIKE {raw(r'^[0-9]+([.][0-9]+)?$')} THEN try_cast({plain} AS DOUBLE) END"
+    )
 
 
-def parse_money(text: Column, citations: bool = False) -> Column:
-    """Free text to dollars: collapse ranges, optionally strip citations, take the first amount."""
-    t = collapse_ranges(text)
-    if citations:
-        t = strip_citations(t)
-    return amount_to_dollars(first_amount(t))
+def collapse_ranges(text: str) -> Column:
+    return F.expr(collapse_ranges_sql(text))
+
+
+def strip_citations(text: str) -> Column:
+    return F.expr(strip_citations_sql(text))
+
+
+def contains_form_one(text: str) -> Column:
+    return F.expr(f"{text} RLIKE {raw(_FORM_ONE_RE)}")
+
+
+def contains_form_two(text: str) -> Column:
+    return F.expr(f"{text} RLIKE {raw(_FORM_TWO_RE)}")
+
+
+def parse_money(text: str, citations: bool = False) -> Column:
+    """Free text (SQL text of a string column) to dollars, as one expression for single use."""
+    return F.expr(dollars_sql(first_amount_sql(text, citations)))
 
 
 def normalize_money(df: DataFrame, text: str, out: str, citations: bool = False) -> DataFrame:
@@ -82,8 +94,6 @@ def normalize_money(df: DataFrame, text: str, out: str, citations: bool = False)
     The leftmost amount is extracted in its own projection so the conversion, which
     looks at it several times, reads a column instead of re-running the regexes.
     """
-    t = collapse_ranges(F.col(text))
-    if citations:
-        t = strip_citations(t)
     tmp = f"__{out}_amount"
-    return df.withColumn(tmp, first_amount(t)).withColumn(out, amount_to_dollars(F.col(tmp))).drop(tmp)
+    staged = df.selectExpr("*", f"{first_amount_sql(ident(text), citations)} AS {ident(tmp)}")
+    return staged.selectExpr("*", f"{dollars_sql(ident(tmp))} AS {ident(out)}").drop(tmp)

@@ -8,11 +8,11 @@ run time is broadcast by Spark's own size check, and a skewed key is split.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marquee.functions.sqltext import ident
 from marquee.operators.shape import col
 
 
@@ -31,17 +31,18 @@ def join_with_suffixes(
     """
     keys = [on] if isinstance(on, str) else list(on)
     collide = (set(left.columns) & set(right.columns)) - set(keys)
-    lsel = [col(c).alias(c + suffixes[0]) if c in collide else col(c) for c in left.columns]
-    rsel = [col(c).alias(c + suffixes[1]) if c in collide else col(c) for c in right.columns]
     rkeys = {k: f"__rk_{i}" for i, k in enumerate(keys)}
-    l = left.select(*lsel)
-    r = right.select(*[s.alias(rkeys[c]) if c in rkeys else s for c, s in zip(right.columns, rsel)])
-    conds = [
-        (col(k).eqNullSafe(col(rkeys[k])) if null_safe else col(k) == col(rkeys[k]))
-        for k in keys
-    ]
-    joined = l.join(r, reduce(lambda a, b: a & b, conds), how)
-    return joined.drop(*rkeys.values())
+
+    def renamed(c: str, suffix: str) -> str:
+        if c in rkeys and suffix == suffixes[1]:
+            return rkeys[c]
+        return c + suffix if c in collide else c
+
+    l = left.selectExpr(*[f"{ident(c)} AS {ident(renamed(c, suffixes[0]))}" for c in left.columns])
+    r = right.selectExpr(*[f"{ident(c)} AS {ident(renamed(c, suffixes[1]))}" for c in right.columns])
+    op = "<=>" if null_safe else "="
+    cond = " AND ".join(f"{ident(k)} {op} {ident(rkeys[k])}" for k in keys)
+    return l.join(r, F.expr(cond), how).drop(*rkeys.values())
 
 
 def left_join_counts(

@@ -17,12 +17,13 @@ from marquee.functions import casts, cells
 from marquee.functions import dates as date_rules
 from marquee.functions import durations as duration_rules
 from marquee.functions import money as money_rules
+from marquee.functions.sqltext import ident
 from marquee.operators.shape import col
 
 
 def flatten_list_cells(df: DataFrame, column: str, out: str | None = None, sep: str = " ") -> DataFrame:
     """Variant cells to text: a string as is, a list joined with ``sep``, anything else NULL."""
-    return df.withColumn(out or column, cells.joined_text(col(column), sep))
+    return df.withColumn(out or column, cells.joined_text(ident(column), sep))
 
 
 def extract_identifier(df: DataFrame, column: str, pattern: str, out: str) -> DataFrame:
@@ -32,12 +33,12 @@ def extract_identifier(df: DataFrame, column: str, pattern: str, out: str) -> Da
 
 def collapse_money_ranges(df: DataFrame, column: str, out: str | None = None) -> DataFrame:
     """Reduce dollar ranges to their upper end."""
-    return df.withColumn(out or column, money_rules.collapse_ranges(col(column)))
+    return df.withColumn(out or column, money_rules.collapse_ranges(ident(column)))
 
 
 def strip_citations(df: DataFrame, column: str, out: str | None = None) -> DataFrame:
     """Remove ``[12]`` citation marks and the white space after them."""
-    return df.withColumn(out or column, money_rules.strip_citations(col(column)))
+    return df.withColumn(out or column, money_rules.strip_citations(ident(column)))
 
 
 def extract_first_form(
@@ -65,7 +66,7 @@ def normalize_money(df: DataFrame, column: str, out: str, citations: bool = Fals
     """Free-text money (variant or text) to dollars."""
     source = df.schema[column].dataType.simpleString()
     text = f"__{out}_text"
-    value = cells.joined_text(col(column)) if source == "variant" else col(column)
+    value = cells.joined_text(ident(column)) if source == "variant" else col(column)
     return money_rules.normalize_money(df.withColumn(text, value), text, out, citations).drop(text)
 
 
@@ -73,7 +74,7 @@ def normalize_dates(df: DataFrame, column: str, out: str) -> DataFrame:
     """Free-text dates (variant or text) to dates by the four accepted forms."""
     source = df.schema[column].dataType.simpleString()
     text = f"__{out}_text"
-    value = cells.joined_text(col(column)) if source == "variant" else col(column)
+    value = cells.joined_text(ident(column)) if source == "variant" else col(column)
     return date_rules.normalize_dates(df.withColumn(text, value), text, out).drop(text)
 
 
@@ -81,7 +82,7 @@ def normalize_durations(df: DataFrame, column: str, out: str) -> DataFrame:
     """Free-text running times (variant or text) to minutes."""
     source = df.schema[column].dataType.simpleString()
     text = f"__{out}_text"
-    value = cells.joined_text_any(col(column)) if source == "variant" else col(column)
+    value = cells.joined_text_any(ident(column)) if source == "variant" else col(column)
     return duration_rules.normalize_durations(df.withColumn(text, value), text, out).drop(text)
 
 

@@ -9,12 +9,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marquee.functions.cells import ARRAY, BOOLEAN, NUMBER, OBJECT, cell_kind
+from marquee.functions.sqltext import ident
 from marquee.operators.shape import col
 
 
 def non_string_cells(df: DataFrame, column: str) -> DataFrame:
     """Rows whose variant cell is present, not JSON null and not a string."""
-    return df.where(cell_kind(col(column)).isin(ARRAY, NUMBER, BOOLEAN, OBJECT))
+    return df.where(cell_kind(ident(column)).isin(ARRAY, NUMBER, BOOLEAN, OBJECT))
 
 
 def unmatched_rows(df: DataFrame, column: str, patterns: Sequence[str]) -> DataFrame:

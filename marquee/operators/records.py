@@ -9,12 +9,11 @@ whole-stage code generation on.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marquee.functions.cells import is_present
+from marquee.functions.sqltext import ident, string, string_array
 
 RECORD_TYPE = "map<string,variant>"
 
@@ -24,24 +23,24 @@ def parse_records(df: DataFrame, body: str = "body", out: str = "record") -> Dat
     return df.withColumn(out, F.from_json(F.col(body), RECORD_TYPE))
 
 
-def has_key(record: Column, key: str) -> Column:
-    return F.map_contains_key(record, F.lit(key))
+def has_key_sql(record: str, key: str) -> str:
+    return f"map_contains_key({record}, {string(key)})"
 
 
 def filter_key_presence(
     df: DataFrame,
-    keys: Column,
+    keys: str,
     any_of: Sequence[str] = (),
     all_of: Sequence[str] = (),
     none_of: Sequence[str] = (),
 ) -> DataFrame:
     """Keep records holding at least one of ``any_of``, all of ``all_of`` and none of ``none_of``.
 
-    ``keys`` is the record's key array (``map_keys(record)``, or ``json_object_keys(body)``
-    to test the raw text without parsing values). Presence is by key only: a key whose
-    value is JSON null counts as present. All tests fold into one bitmask over the
-    keys, so the key array is computed once per record even after Catalyst pushes the
-    filter down to the scan.
+    ``keys`` is SQL text of the record's key array (``map_keys(record)``, or
+    ``json_object_keys(body)`` to test the raw text without parsing values). Presence
+    is by key only: a key whose value is JSON null counts as present. All tests fold
+    into one bitmask over the keys, so the key array is computed once per record even
+    after Catalyst pushes the filter down to the scan.
     """
     bits: dict[str, int] = {}
     groups = [list(any_of)] if any_of else []
@@ -54,55 +53,48 @@ def filter_key_presence(
         bits[k] = bits.get(k, 0) | banned_bit
     if not bits:
         return df
-
-    def bit(k: Column) -> Column:
-        expr = F.lit(0)
-        for key, b in bits.items():
-            expr = F.when(k == F.lit(key), F.lit(b)).otherwise(expr)
-        return expr
-
-    mask = F.aggregate(keys, F.lit(0), lambda acc, k: acc.bitwiseOR(bit(k)))
+    cases = " ".join(f"WHEN k = {string(key)} THEN {b}" for key, b in bits.items())
+    mask = f"aggregate({keys}, 0, (acc, k) -> acc | CASE {cases} ELSE 0 END)"
     wanted = (1 << len(groups)) - 1
-    return df.filter(mask.bitwiseAND(F.lit(wanted | banned_bit)) == F.lit(wanted))
+    return df.filter(F.expr(f"({mask}) & {wanted | banned_bit} = {wanted}"))
 
 
 def fold_keys_to_map(df: DataFrame, keys: Sequence[str], record: str = "record", out: str = "alt_titles") -> DataFrame:
     """Move ``keys`` out of each record into a map column ``out``, NULL when none is present."""
-    keyset = F.array(*[F.lit(k) for k in keys])
-    rec = F.col(record)
-    folded = F.map_filter(rec, lambda k, v: F.array_contains(keyset, k))
-    return df.withColumn(out, F.when(F.size(folded) > 0, folded)).withColumn(
-        record, F.map_filter(rec, lambda k, v: ~F.array_contains(keyset, k))
-    )
+    keyset = string_array(keys)
+    rec = ident(record)
+    folded = f"map_filter({rec}, (k, v) -> array_contains({keyset}, k))"
+    rest = f"map_filter({rec}, (k, v) -> NOT array_contains({keyset}, k))"
+    cols = [f"{rest} AS {rec}" if c == record else ident(c) for c in df.columns if c != out]
+    return df.selectExpr(*cols, f"CASE WHEN size({folded}) > 0 THEN {folded} END AS {ident(out)}")
 
 
 def merge_synonym_keys(
     df: DataFrame,
     precedence: Sequence[tuple[str, Sequence[str]]],
     record: str = "record",
-    extra: Sequence[tuple[str, Column]] = (),
+    extra: Sequence[tuple[str, str]] = (),
 ) -> DataFrame:
     """Merge synonymous keys onto canonical ones.
 
     ``precedence`` lists ``(target, sources)`` with sources highest first. A target
     takes the value of its first present source, even a JSON null, else keeps its own;
-    the sources disappear. ``extra`` adds ``(key, variant column)`` entries where the
-    column is not NULL (used to put folded alternate titles back as one object).
+    the sources disappear. ``extra`` adds ``(key, SQL text of a variant)`` entries where
+    the value is not NULL (used to put folded alternate titles back as one object).
     """
-    rec = F.col(record)
+    rec = ident(record)
     replaced = {t for t, _ in precedence} | {s for _, sources in precedence for s in sources} | {k for k, _ in extra}
-    replaced_keys = F.array(*[F.lit(k) for k in sorted(replaced)])
-    base = F.map_filter(rec, lambda k, v: ~F.array_contains(replaced_keys, k))
+    base = f"map_filter({rec}, (k, v) -> NOT array_contains({string_array(sorted(replaced))}, k))"
     entries = []
     for target, sources in precedence:
         chain = [*sources, target]
-        present = reduce(lambda a, b: a | b, [has_key(rec, k) for k in chain])
-        value = reduce(lambda acc, k: acc.when(has_key(rec, k), rec[k]), chain[1:], F.when(has_key(rec, chain[0]), rec[chain[0]]))
-        entries.append(F.when(present, F.struct(F.lit(target).alias("key"), value.alias("value"))))
+        present = " OR ".join(has_key_sql(rec, k) for k in chain)
+        value = "CASE " + " ".join(f"WHEN {has_key_sql(rec, k)} THEN {rec}[{string(k)}]" for k in chain) + " END"
+        entries.append(f"CASE WHEN {present} THEN named_struct('key', {string(target)}, 'value', {value}) END")
     for key, value in extra:
-        entries.append(F.when(value.isNotNull(), F.struct(F.lit(key).alias("key"), value.alias("value"))))
-    merged = F.map_from_entries(F.filter(F.array(*entries), lambda e: e.isNotNull()))
-    return df.withColumn(record, F.map_concat(base, merged))
+        entries.append(f"CASE WHEN ({value}) IS NOT NULL THEN named_struct('key', {string(key)}, 'value', {value}) END")
+    merged = f"map_from_entries(filter(array({', '.join(entries)}), e -> e IS NOT NULL))"
+    return df.selectExpr(*[f"map_concat({base}, {merged}) AS {rec}" if c == record else ident(c) for c in df.columns])
 
 
 def explode_records(df: DataFrame, record: str = "record", key: str = "key_name", value: str = "value") -> DataFrame:
@@ -114,29 +106,29 @@ def explode_records(df: DataFrame, record: str = "record", key: str = "key_name"
 def key_counts(df: DataFrame, record: str = "record") -> DataFrame:
     """Every key of any record: records holding it and those whose value is not JSON null."""
     return (
-        df.select(F.explode(F.col(record)).alias("key_name", "v"))
-        .select("key_name", is_present(F.col("v")).alias("non_null"))
+        df.selectExpr(f"explode({ident(record)}) AS (key_name, v)")
+        .selectExpr("key_name", "NOT is_variant_null(v) AS non_null")
         .groupBy("key_name")
         .agg(F.count(F.lit(1)).alias("records"), F.count_if(F.col("non_null")).alias("non_null"))
     )
 
 
 def records_to_table(df: DataFrame, record: str = "record", keys: Sequence[str] | None = None) -> DataFrame:
-    """One column per key seen in any record (values as compact JSON text), absent keys NULL.
+    """One column per key seen in any record (values as compact JSON text), absent or null keys NULL.
 
     The key list is found with one distributed ``distinct`` unless given; it is as
     large as the schema, not the data. Keys that differ only by case get a ``__2``,
     ``__3`` suffix so that column names stay unambiguous.
     """
+    rec = ident(record)
     if keys is None:
-        keys = sorted(r[0] for r in df.select(F.explode(F.map_keys(F.col(record))).alias("k")).distinct().collect())
+        keys = sorted(r[0] for r in df.selectExpr(f"explode(map_keys({rec})) AS k").distinct().collect())
     seen: dict[str, int] = {}
     cols = []
-    others = [F.col(c) for c in df.columns if c != record]
     for k in keys:
         n = seen.get(k.lower(), 0) + 1
         seen[k.lower()] = n
         name = k if n == 1 else f"{k}__{n}"
-        v = F.col(record)[k]
-        cols.append(F.when(is_present(v), F.to_json(v)).alias(name))
-    return df.select(*others, *cols)
+        v = f"{rec}[{string(k)}]"
+        cols.append(f"CASE WHEN {v} IS NOT NULL AND NOT is_variant_null({v}) THEN to_json({v}) END AS {ident(name)}")
+    return df.selectExpr(*[ident(c) for c in df.columns if c != record], *cols)

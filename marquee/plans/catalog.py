@@ -9,19 +9,11 @@ fails the run; ``cast_failures`` lists those rows instead.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marquee.functions.casts import (
-    coerce_double,
-    coerce_long,
-    flag_to_boolean,
-    is_bad_date_text,
-    is_decimal_text,
-    is_integer_text,
-    iso_date_or_null,
-    strict,
-)
+from marquee.functions.casts import DECIMAL_TEXT, INTEGER_TEXT, ISO_DATE_TEXT
+from marquee.functions.sqltext import ident, raw, string
 from marquee.operators.profile import column_profile
 from marquee.operators.quality import domain_violations
 from marquee.sources.csv import CATALOG_COLUMNS
@@ -29,54 +21,60 @@ from marquee.sources.csv import CATALOG_COLUMNS
 KEPT_FLAG = "False"
 
 
-def _failure(field: str, text: Column, ok: Column) -> Column:
-    return F.when(~F.coalesce(ok, F.lit(False)), F.struct(F.lit(field).alias("field"), text.alias("value")))
-
-
-def _checks(df_cols: dict[str, Column]) -> list[Column]:
-    budget, ident, pop, date = df_cols["budget"], df_cols["id"], df_cols["popularity"], df_cols["release_date"]
+def _failures_sql() -> list[tuple[str, str]]:
+    """(field, SQL condition that its text cannot be typed) for the strictly typed fields."""
     return [
-        _failure("budget", budget, is_integer_text(budget)),
-        _failure("id", ident, is_integer_text(ident)),
-        _failure("popularity", pop, is_decimal_text(pop)),
-        _failure("release_date", date, ~is_bad_date_text(date)),
+        ("budget", f"NOT coalesce(budget RLIKE {raw(INTEGER_TEXT)}, false)"),
+        ("id", f"NOT coalesce(id RLIKE {raw(INTEGER_TEXT)}, false)"),
+        ("popularity", f"NOT coalesce(popularity RLIKE {raw(DECIMAL_TEXT)}, false)"),
+        ("release_date", f"release_date IS NOT NULL AND {_iso_date('release_date')} IS NULL"),
     ]
 
 
-def _message(field: str, text: Column) -> Column:
-    return F.concat(F.lit(f"catalogue {field} cannot be typed: "), F.coalesce(text, F.lit("NULL")))
+def _iso_date(column: str) -> str:
+    return f"CASE WHEN {column} RLIKE {raw(ISO_DATE_TEXT)} THEN try_cast({column} AS DATE) END"
+
+
+def _decimal(column: str, kind: str) -> str:
+    number = f"try_cast({column} AS DOUBLE)"
+    value = f"try_cast({number} AS BIGINT)" if kind == "bigint" else number
+    return f"CASE WHEN {column} RLIKE {raw(DECIMAL_TEXT)} THEN {value} END"
 
 
 def clean_catalog(meta: DataFrame) -> DataFrame:
     """Keep ``adult == 'False'`` rows, drop ``adult``, and type the rest (see module notes)."""
     kept = meta.where(F.col("adult") == F.lit(KEPT_FLAG))
-    c = {name: F.col(name) for name in kept.columns}
     # Rows outside the kept flag never fail, even if a predicate is evaluated before the filter.
-    outside = ~F.col("adult").eqNullSafe(F.lit(KEPT_FLAG))
+    outside = f"NOT (adult <=> {string(KEPT_FLAG)})"
+    failing = dict(_failures_sql())
 
-    def guarded(value: Column, ok: Column, field: str) -> Column:
-        return strict(value, outside | F.coalesce(ok, F.lit(False)), _message(field, c[field]))
+    def strict(field: str, value: str) -> str:
+        message = f"concat({string(f'catalogue {field} cannot be typed: ')}, coalesce({field}, 'NULL'))"
+        return f"CASE WHEN {outside} OR NOT ({failing[field]}) THEN {value} ELSE raise_error({message}) END"
 
     typed = {
-        "budget": guarded(c["budget"].try_cast("bigint"), is_integer_text(c["budget"]), "budget"),
-        "id": guarded(c["id"].try_cast("bigint"), is_integer_text(c["id"]), "id"),
-        "popularity": guarded(c["popularity"].try_cast("double"), is_decimal_text(c["popularity"]), "popularity"),
-        "release_date": guarded(iso_date_or_null(c["release_date"]), ~is_bad_date_text(c["release_date"]), "release_date"),
-        "revenue": coerce_double(c["revenue"]),
-        "runtime": coerce_double(c["runtime"]),
-        "vote_average": coerce_double(c["vote_average"]),
-        "vote_count": coerce_long(c["vote_count"]),
-        "video": flag_to_boolean(c["video"]),
+        "budget": strict("budget", "try_cast(budget AS BIGINT)"),
+        "id": strict("id", "try_cast(id AS BIGINT)"),
+        "popularity": strict("popularity", "try_cast(popularity AS DOUBLE)"),
+        "release_date": strict("release_date", _iso_date("release_date")),
+        "revenue": _decimal("revenue", "double"),
+        "runtime": _decimal("runtime", "double"),
+        "vote_average": _decimal("vote_average", "double"),
+        "vote_count": _decimal("vote_count", "bigint"),
+        "video": f"video <=> {string('True')}",
     }
-    return kept.select(*[typed[name].alias(name) if name in typed else c[name] for name in kept.columns if name != "adult"])
+    return kept.selectExpr(*[f"{typed.get(name, ident(name))} AS {ident(name)}" for name in kept.columns if name != "adult"])
 
 
 def cast_failures(meta: DataFrame) -> DataFrame:
     """One row per kept catalogue row and field that cannot be typed: field, value, id, imdb_id, title."""
     kept = meta.where(F.col("adult") == F.lit(KEPT_FLAG))
-    c = {name: F.col(name) for name in kept.columns}
-    fails = F.filter(F.array(*_checks(c)), lambda e: e.isNotNull())
-    return kept.select(F.explode(fails).alias("f"), "id", "imdb_id", "title").select("f.field", "f.value", "id", "imdb_id", "title")
+    entries = ", ".join(
+        f"CASE WHEN {cond} THEN named_struct('field', {string(field)}, 'value', {field}) END" for field, cond in _failures_sql()
+    )
+    return kept.selectExpr(f"explode(filter(array({entries}), e -> e IS NOT NULL)) AS f", "id", "imdb_id", "title").selectExpr(
+        "f.field AS field", "f.value AS value", "id", "imdb_id", "title"
+    )
 
 
 def adult_violations(meta: DataFrame) -> DataFrame:

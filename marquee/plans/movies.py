@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marquee.functions.sqltext import ident
 from marquee.operators.combine import join_with_suffixes
 from marquee.operators.quality import column_mismatches, compare_sources, date_conflict_condition, missing_value_rows
 from marquee.operators.shape import drop_rows_where
@@ -54,17 +55,21 @@ def good_pairs(pairs: DataFrame) -> DataFrame:
     return drop_rows_where(pairs, conflict())
 
 
-def fill_zero_from(catalog_value: str, fallback: str) -> Column:
+def fill_zero_sql(catalog_value: str, fallback: str) -> str:
     """The catalogue value unless it equals 0, then the record's value; NULL stays NULL."""
-    c = F.col(catalog_value)
-    return F.when(c == 0, F.col(fallback).cast("double")).otherwise(c.cast("double"))
+    c, f = ident(catalog_value), ident(fallback)
+    return f"CASE WHEN {c} = 0 THEN CAST({f} AS DOUBLE) ELSE CAST({c} AS DOUBLE) END"
+
+
+def fill_zero_from(catalog_value: str, fallback: str) -> Column:
+    return F.expr(fill_zero_sql(catalog_value, fallback))
 
 
 def build_movies(wiki: DataFrame, catalog: DataFrame) -> DataFrame:
     """The 31-column movies table."""
     pairs = good_pairs(matched_pairs(wiki, catalog))
-    fills = {cat: fill_zero_from(cat, fallback) for _, cat, fallback in cfg.GAP_FILLS}
-    return pairs.select(*[fills.get(source, F.col(source)).alias(name) for name, source in cfg.MOVIES_COLUMNS])
+    fills = {cat: fill_zero_sql(cat, fallback) for _, cat, fallback in cfg.GAP_FILLS}
+    return pairs.selectExpr(*[f"{fills.get(source, ident(source))} AS {ident(name)}" for name, source in cfg.MOVIES_COLUMNS])
 
 
 def conflict_report(pairs: DataFrame) -> DataFrame:

@@ -9,13 +9,15 @@ map side instead of landing whole in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marquee.functions import cells
+from marquee.functions import dates, durations, money
 from marquee.functions.dates import normalize_dates
 from marquee.functions.durations import normalize_durations, starts_with_minutes
-from marquee.functions.money import collapse_ranges, contains_form_one, contains_form_two, normalize_money
+from marquee.functions.money import collapse_ranges_sql, contains_form_one, contains_form_two, normalize_money
+from marquee.functions.sqltext import ident, raw, string
 from marquee.operators.records import (
     filter_key_presence,
     fold_keys_to_map,
@@ -28,13 +30,13 @@ from marquee.operators.shape import head_rows, spread
 from marquee.plans import config as cfg
 
 
-def parse(raw: DataFrame) -> DataFrame:
+def parse(raw_records: DataFrame) -> DataFrame:
     """``(rec_pos, body)`` -> ``(rec_pos, body, record)``.
 
     Parsing is the costly per-record step, so an input that scans as only a few
     tasks is first spread across the cluster by ``rec_pos``.
     """
-    return parse_records(spread(raw.select("rec_pos", "body"), "rec_pos"), "body", "record")
+    return parse_records(spread(raw_records.select("rec_pos", "body"), "rec_pos"), "body", "record")
 
 
 def film_records(records: DataFrame) -> DataFrame:
@@ -43,7 +45,7 @@ def film_records(records: DataFrame) -> DataFrame:
     Keys are read from the raw JSON text when it is there, so the test runs at the scan
     without parsing any value.
     """
-    keys = F.json_object_keys(F.col("body")) if "body" in records.columns else F.map_keys(F.col("record"))
+    keys = "json_object_keys(body)" if "body" in records.columns else "map_keys(record)"
     return filter_key_presence(records, keys, any_of=cfg.DIRECTOR_KEYS, all_of=[cfg.LINK_KEY], none_of=[cfg.EPISODES_KEY])
 
 
@@ -55,18 +57,21 @@ def fold_alt_titles(records: DataFrame) -> DataFrame:
 def merge_keys(records: DataFrame) -> DataFrame:
     """Fold alternate titles, then merge synonymous keys; ``alt_titles`` also goes back in as one object."""
     folded = fold_alt_titles(records)
-    alt_object = F.when(F.col("alt_titles").isNotNull(), F.parse_json(F.to_json(F.col("alt_titles"))))
+    alt_object = "CASE WHEN alt_titles IS NOT NULL THEN parse_json(to_json(alt_titles)) END"
     return merge_synonym_keys(folded, cfg.SYNONYMS, "record", extra=[("alt_titles", alt_object)])
 
 
-def value(key: str) -> Column:
-    return F.col("record")[key]
+def value(key: str) -> str:
+    """SQL text of a record cell."""
+    return f"record[{string(key)}]"
 
 
 def with_imdb_id(records: DataFrame) -> DataFrame:
     """Add ``imdb_link`` (the value if a string) and ``imdb_id`` (leftmost ``tt`` + 7 digits)."""
-    link = cells.string_value(value(cfg.LINK_KEY))
-    return records.withColumn("imdb_link", link).withColumn("imdb_id", F.regexp_substr(F.col("imdb_link"), F.lit(cfg.IMDB_ID_PATTERN)))
+    link = cells.string_sql(value(cfg.LINK_KEY), cells.type_name_sql(value(cfg.LINK_KEY)))
+    return records.selectExpr("*", f"{link} AS imdb_link").selectExpr(
+        "*", f"regexp_substr(imdb_link, {raw(cfg.IMDB_ID_PATTERN)}) AS imdb_id"
+    )
 
 
 def keyed_films(records: DataFrame) -> DataFrame:
@@ -107,48 +112,51 @@ CELLS = {
 }
 
 
-def _v(name: str) -> Column:
-    return F.col(f"{name}_v")
-
-
-def _s(name: str) -> Column:
-    return F.col(f"{name}_s")
-
-
 def record_texts(df: DataFrame, names: list[str] | None = None) -> DataFrame:
     """Add the cells of ``CELLS`` (``<name>_v``, ``<name>_s``) of each merged record."""
-    cells_wanted = {n: CELLS[n] for n in (names or CELLS)}
-    return cells.with_cells(df, "record", cells_wanted)
+    return cells.with_cells(df, "record", {n: CELLS[n] for n in (names or CELLS)})
+
+
+def _sql(builder, name: str) -> str:
+    return builder(*cells.cell_sql(name))
 
 
 def type_records(kept: DataFrame, keep: list[str] | tuple = ()) -> DataFrame:
     """Typed columns of merged records: strings, money, dates, minutes, language JSON and credit arrays.
 
-    Each step is its own projection (cell, text, token, value), so every regex and
+    Five projections (cells, type names, texts, tokens, values), so every regex and
     variant lookup runs once per row and the generated code stays small.
     """
-    df = record_texts(kept)
-    df = df.select(
-        *keep,
+    carried = [ident(k) for k in keep]
+    arrays = [name for _, name in cfg.ARRAY_COLUMNS]
+    texts = record_texts(kept).selectExpr(
+        *carried,
         "imdb_id",
         "rec_pos",
-        cells.string_of(_v("url"), _s("url")).alias("url"),
-        cells.string_of(_v("title"), _s("title")).alias("title"),
+        f"{_sql(cells.string_sql, 'url')} AS url",
+        f"{_sql(cells.string_sql, 'title')} AS title",
         "imdb_link",
-        cells.joined_text_of(_v("bo"), _s("bo")).alias("bo_text"),
-        cells.joined_text_of(_v("bu"), _s("bu")).alias("bu_text"),
-        cells.joined_text_of(_v("rd"), _s("rd")).alias("rd_text"),
-        cells.joined_text_any_of(_v("rt"), _s("rt")).alias("rt_text"),
-        cells.json_of(_v("lang"), _s("lang")).alias("language"),
-        *[cells.string_array_of(_v(f"a{i}"), _s(f"a{i}")).alias(name) for i, (_, name) in enumerate(cfg.ARRAY_COLUMNS)],
+        f"{_sql(cells.joined_text_sql, 'bo')} AS bo_text",
+        f"{_sql(cells.joined_text_sql, 'bu')} AS bu_text",
+        f"{_sql(cells.joined_text_sql, 'rd')} AS rd_text",
+        f"{_sql(cells.joined_text_any_sql, 'rt')} AS rt_text",
+        f"{_sql(cells.json_sql, 'lang')} AS language",
+        *[f"{_sql(cells.string_array_sql, f'a{i}')} AS {name}" for i, name in enumerate(arrays)],
+    )
+    tokens = texts.selectExpr(
+        *carried, "imdb_id", "rec_pos", "url", "title", "imdb_link", "language", *arrays, "rt_text",
+        f"{money.first_amount_sql('bo_text')} AS bo_amount",
+        f"{money.first_amount_sql('bu_text', citations=True)} AS bu_amount",
+        f"{dates.token_groups_sql('rd_text')} AS rd_groups",
+        f"{durations.token_groups_sql('rt_text')} AS rt_groups",
     )
-    df = normalize_money(df, "bo_text", "box_office")
-    df = normalize_money(df, "bu_text", "budget", citations=True)
-    df = normalize_dates(df, "rd_text", "release_date")
-    df = normalize_durations(df, "rt_text", "running_time")
-    return df.select(
-        *keep, "imdb_id", "rec_pos", "url", "title", "imdb_link", "box_office", "budget", "release_date", "running_time",
-        "language", *[name for _, name in cfg.ARRAY_COLUMNS],
+    return tokens.selectExpr(
+        *carried, "imdb_id", "rec_pos", "url", "title", "imdb_link",
+        f"{money.dollars_sql('bo_amount')} AS box_office",
+        f"{money.dollars_sql('bu_amount')} AS budget",
+        f"{dates.groups_to_date_sql('rd_groups')} AS release_date",
+        f"{durations.groups_to_minutes_sql('rt_text', 'rt_groups')} AS running_time",
+        "language", *arrays,
     )
 
 
@@ -167,15 +175,13 @@ def film_filter_report(records: DataFrame) -> DataFrame:
 def alt_titles_report(records: DataFrame) -> DataFrame:
     """Alternate titles of film records, values as compact JSON text."""
     folded = fold_alt_titles(film_records(records))
-    return folded.select("rec_pos", F.transform_values("alt_titles", lambda k, v: F.to_json(v)).alias("alt_titles"))
+    return folded.selectExpr("rec_pos", "transform_values(alt_titles, (k, v) -> to_json(v)) AS alt_titles")
 
 
 def synonym_merge_report(records: DataFrame) -> DataFrame:
     """Every record's keys after folding and merging, one row per key."""
     merged = merge_keys(records)
-    return merged.select("rec_pos", F.explode("record").alias("key_name", "v")).select(
-        "rec_pos", "key_name", F.to_json("v").alias("value_json")
-    )
+    return merged.selectExpr("rec_pos", "explode(record) AS (key_name, v)").selectExpr("rec_pos", "key_name", "to_json(v) AS value_json")
 
 
 def imdb_id_report(records: DataFrame) -> DataFrame:
@@ -218,7 +224,7 @@ def duplicate_key_report(records: DataFrame) -> DataFrame:
 def id_collision_report(records: DataFrame) -> DataFrame:
     """Links whose id match runs into a further digit, and whether another film record shares the id."""
     films = with_imdb_id(film_records(records)).select("rec_pos", "imdb_link", "imdb_id")
-    next_char = F.regexp_extract(F.col("imdb_link"), cfg.IMDB_ID_PATTERN + r"(\d?)", 1)
+    next_char = F.expr(f"regexp_extract(imdb_link, {raw(cfg.IMDB_ID_PATTERN + '(\\d?)')}, 1)")
     long_links = films.where(F.col("imdb_id").isNotNull() & (next_char != ""))
     per_id = films.where(F.col("imdb_id").isNotNull()).groupBy("imdb_id").agg(F.count(F.lit(1)).alias("n"))
     return long_links.join(per_id, "imdb_id", "left").select("rec_pos", "imdb_link", "imdb_id", (F.col("n") > 1).alias("shared"))
@@ -233,11 +239,12 @@ def sparse_column_report(records: DataFrame) -> DataFrame:
     films = keyed_films(records)
     kept = first_per_id(films.drop("body"))
     total = kept.count()
-    all_keys = films.select(F.explode(F.map_keys("record")).alias("column_name")).distinct()
+    all_keys = films.selectExpr("explode(map_keys(record)) AS column_name").distinct()
     present = (
-        kept.select(F.explode("record").alias("column_name", "v"))
+        kept.selectExpr("explode(record) AS (column_name, v)")
+        .selectExpr("column_name", "v IS NOT NULL AND NOT is_variant_null(v) AS present")
         .groupBy("column_name")
-        .agg(F.count_if(cells.is_present(F.col("v"))).alias("non_null"))
+        .agg(F.count_if(F.col("present")).alias("non_null"))
     )
     ids = kept.agg(F.count("imdb_id").alias("non_null")).select(F.lit("imdb_id").alias("column_name"), "non_null")
     counted = all_keys.join(present, "column_name", "left").unionByName(ids)
@@ -262,21 +269,20 @@ PARSED_FIELDS = [
 def non_string_cell_report(records: DataFrame) -> DataFrame:
     """Cells of the parsed fields, among kept records, that are lists, numbers or other non-text."""
     kept = kept_films(records)
-    cellsets = F.array(*[F.struct(F.lit(k).alias("column_name"), value(k).alias("v")) for k, _ in PARSED_FIELDS])
-    exploded = kept.select("rec_pos", "imdb_id", F.explode(cellsets).alias("c")).select(
-        "rec_pos", "imdb_id", "c.column_name", "c.v", cells.type_name(F.col("c.v")).alias("s")
-    )
-    kind = cells.kind_of(F.col("v"), F.col("s"))
-    return exploded.where(kind.isin(cells.ARRAY, cells.NUMBER, cells.BOOLEAN, cells.OBJECT)).select(
-        "rec_pos", "imdb_id", "column_name", F.to_json("v").alias("value_json")
+    entries = ", ".join(f"named_struct('column_name', {string(k)}, 'v', {value(k)})" for k, _ in PARSED_FIELDS)
+    exploded = kept.selectExpr("rec_pos", "imdb_id", f"explode(array({entries})) AS c").selectExpr(
+        "rec_pos", "imdb_id", "c.column_name AS column_name", "c.v AS v", "schema_of_variant(c.v) AS s"
     )
+    kind = cells.kind_sql("v", "s")
+    wanted = ", ".join(string(k) for k in (cells.ARRAY, cells.NUMBER, cells.BOOLEAN, cells.OBJECT))
+    return exploded.where(F.expr(f"({kind}) IN ({wanted})")).selectExpr("rec_pos", "imdb_id", "column_name", "to_json(v) AS value_json")
 
 
 def parse_quality_report(records: DataFrame) -> DataFrame:
     """Per free-text field: present raw values among kept records, and how many the rules turned into values."""
     kept = kept_films(records)
-    flags = kept.select(
-        "*", *[cells.is_present(value(k)).alias(f"p_{name}") for k, name in PARSED_FIELDS]
+    flags = kept.selectExpr(
+        "*", *[f"{value(k)} IS NOT NULL AND NOT is_variant_null({value(k)}) AS p_{name}" for k, name in PARSED_FIELDS]
     )
     typed = type_records(flags, keep=[f"p_{name}" for _, name in PARSED_FIELDS])
     aggs = []
@@ -284,42 +290,35 @@ def parse_quality_report(records: DataFrame) -> DataFrame:
         ok = F.col(name).isNotNull() & (F.col(name) != 0) if name == "running_time" else F.col(name).isNotNull()
         aggs += [F.count_if(F.col(f"p_{name}")).alias(f"present_{name}"), F.count_if(ok).alias(f"parsed_{name}")]
     counts = typed.agg(*aggs)
-    rows = F.explode(
-        F.array(
-            *[
-                F.struct(F.lit(name).alias("field"), F.col(f"present_{name}").alias("present"), F.col(f"parsed_{name}").alias("parsed"))
-                for _, name in PARSED_FIELDS
-            ]
-        )
+    rows = ", ".join(
+        f"named_struct('field', {string(name)}, 'present', present_{name}, 'parsed', parsed_{name})" for _, name in PARSED_FIELDS
+    )
+    return counts.selectExpr(f"explode(array({rows})) AS r").selectExpr(
+        "r.field AS field", "r.present AS present", "r.parsed AS parsed", "r.present - r.parsed AS unparsed"
     )
-    return counts.select(rows.alias("r")).select("r.field", "r.present", "r.parsed", (F.col("r.present") - F.col("r.parsed")).alias("unparsed"))
 
 
 def _money_texts(records: DataFrame) -> DataFrame:
     """Present box-office and budget values of kept records with the text the money forms are tested on."""
     kept = record_texts(kept_films(records), ["bo", "bu"])
-    entries = F.array(
-        F.struct(
-            F.lit(cfg.BOX_OFFICE_KEY).alias("column_name"),
-            cells.present_of(_v("bo"), _s("bo")).alias("present"),
-            cells.joined_text_of(_v("bo"), _s("bo")).alias("value_text"),
-        ),
-        F.struct(
-            F.lit(cfg.BUDGET_KEY).alias("column_name"),
-            cells.present_of(_v("bu"), _s("bu")).alias("present"),
-            collapse_ranges(cells.joined_text_of(_v("bu"), _s("bu"))).alias("value_text"),
-        ),
+    bo_v, bo_s = cells.cell_sql("bo")
+    bu_v, bu_s = cells.cell_sql("bu")
+    entries = (
+        f"named_struct('column_name', {string(cfg.BOX_OFFICE_KEY)}, 'present', {cells.present_sql(bo_v, bo_s)}, "
+        f"'value_text', {cells.joined_text_sql(bo_v, bo_s)}), "
+        f"named_struct('column_name', {string(cfg.BUDGET_KEY)}, 'present', {cells.present_sql(bu_v, bu_s)}, "
+        f"'value_text', {collapse_ranges_sql(cells.joined_text_sql(bu_v, bu_s))})"
     )
-    return kept.select("rec_pos", F.explode(entries).alias("e")).select("rec_pos", "e.column_name", "e.present", "e.value_text").where(
-        F.col("present")
+    return (
+        kept.selectExpr("rec_pos", f"explode(array({entries})) AS e")
+        .selectExpr("rec_pos", "e.column_name AS column_name", "e.present AS present", "e.value_text AS value_text")
+        .where(F.col("present"))
     )
 
 
 def money_coverage_report(records: DataFrame) -> DataFrame:
     texts = _money_texts(records).select(
-        "column_name", "value_text",
-        contains_form_one(F.col("value_text")).alias("one"),
-        contains_form_two(F.col("value_text")).alias("two"),
+        "column_name", "value_text", contains_form_one("value_text").alias("one"), contains_form_two("value_text").alias("two")
     )
     t, one, two = F.col("value_text"), F.col("one"), F.col("two")
     return texts.groupBy("column_name").agg(
@@ -333,19 +332,20 @@ def money_coverage_report(records: DataFrame) -> DataFrame:
 def money_unmatched_report(records: DataFrame) -> DataFrame:
     texts = _money_texts(records)
     t = F.col("value_text")
-    return texts.where(t.isNotNull() & ~contains_form_one(t) & ~contains_form_two(t)).select("rec_pos", "column_name", "value_text")
+    return texts.where(t.isNotNull() & ~contains_form_one("value_text") & ~contains_form_two("value_text")).select(
+        "rec_pos", "column_name", "value_text"
+    )
 
 
 def _running_time_texts(records: DataFrame) -> DataFrame:
     kept = record_texts(kept_films(records), ["rt"])
-    return kept.select("rec_pos", _v("rt").alias("v"), cells.joined_text_of(_v("rt"), _s("rt")).alias("text")).where(
-        cells.present_of(_v("rt"), _s("rt"))
-    )
+    v, s = cells.cell_sql("rt")
+    return kept.selectExpr("rec_pos", f"{v} AS v", f"{cells.joined_text_sql(v, s)} AS text").where(F.expr(cells.present_sql(v, s)))
 
 
 def running_time_coverage_report(records: DataFrame) -> DataFrame:
     texts = _running_time_texts(records)
-    first = F.coalesce(starts_with_minutes(F.col("text")), F.lit(False))
+    first = F.coalesce(starts_with_minutes("text"), F.lit(False))
     return texts.agg(F.count(F.lit(1)).alias("values"), F.count_if(first).alias("minutes_first")).select(
         "values", "minutes_first", (F.col("values") - F.col("minutes_first")).alias("other")
     )
@@ -353,31 +353,28 @@ def running_time_coverage_report(records: DataFrame) -> DataFrame:
 
 def running_time_unmatched_report(records: DataFrame) -> DataFrame:
     texts = _running_time_texts(records)
-    first = F.coalesce(starts_with_minutes(F.col("text")), F.lit(False))
+    first = F.coalesce(starts_with_minutes("text"), F.lit(False))
     return texts.where(~first).select("rec_pos", F.coalesce(F.col("text"), F.to_json("v")).alias("value_text"))
 
 
-def _per_record(records: DataFrame, names: list[str]) -> DataFrame:
-    return record_texts(records, names)
+def _texts(records: DataFrame, name: str, builder) -> DataFrame:
+    return record_texts(records, [name]).selectExpr("rec_pos", f"{_sql(builder, name)} AS t")
 
 
 def box_office_values(records: DataFrame) -> DataFrame:
-    df = _per_record(records, ["bo"]).select("rec_pos", cells.joined_text_of(_v("bo"), _s("bo")).alias("t"))
-    return normalize_money(df, "t", "box_office").select("rec_pos", "box_office")
+    return normalize_money(_texts(records, "bo", cells.joined_text_sql), "t", "box_office").select("rec_pos", "box_office")
 
 
 def budget_values(records: DataFrame) -> DataFrame:
-    df = _per_record(records, ["bu"]).select("rec_pos", cells.joined_text_of(_v("bu"), _s("bu")).alias("t"))
-    return normalize_money(df, "t", "budget", citations=True).select("rec_pos", "budget")
+    return normalize_money(_texts(records, "bu", cells.joined_text_sql), "t", "budget", citations=True).select("rec_pos", "budget")
 
 
 def release_date_values(records: DataFrame) -> DataFrame:
-    df = _per_record(merge_keys(records), ["rd"]).select("rec_pos", cells.joined_text_of(_v("rd"), _s("rd")).alias("t"))
-    return normalize_dates(df, "t", "release_date").select("rec_pos", "release_date")
+    return normalize_dates(_texts(merge_keys(records), "rd", cells.joined_text_sql), "t", "release_date").select("rec_pos", "release_date")
 
 
 def running_time_values(records: DataFrame) -> DataFrame:
-    df = _per_record(merge_keys(records), ["rt"]).select("rec_pos", cells.joined_text_any_of(_v("rt"), _s("rt")).alias("t"))
+    df = _texts(merge_keys(records), "rt", cells.joined_text_any_sql)
     return normalize_durations(df, "t", "running_time").select("rec_pos", "running_time")
 
 

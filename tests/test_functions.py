@@ -41,14 +41,14 @@ MONEY = [
 @pytest.mark.parametrize("staged", [False, True])
 def test_money(spark, staged):
     df = spark.createDataFrame(MONEY, "t string, expected double")
-    got = normalize_money(df, "t", "v") if staged else df.withColumn("v", parse_money(F.col("t")))
+    got = normalize_money(df, "t", "v") if staged else df.withColumn("v", parse_money("t"))
     for r in got.collect():
         assert r["v"] == r["expected"], r["t"]
 
 
 def test_money_citations_only_where_asked(spark):
     df = spark.createDataFrame([("$4[2] million",), ("$3[1][12] million",)], "t string")
-    rows = df.select(parse_money(F.col("t")).alias("plain"), parse_money(F.col("t"), citations=True).alias("cited")).collect()
+    rows = df.select(parse_money("t").alias("plain"), parse_money("t", citations=True).alias("cited")).collect()
     assert [(r.plain, r.cited) for r in rows] == [(None, 4_000_000.0), (None, 3_000_000.0)]
 
 
@@ -75,7 +75,7 @@ DATES = [
 @pytest.mark.parametrize("staged", [False, True])
 def test_dates(spark, staged):
     df = spark.createDataFrame(DATES, "t string, expected date")
-    got = normalize_dates(df, "t", "v") if staged else df.withColumn("v", parse_date(F.col("t")))
+    got = normalize_dates(df, "t", "v") if staged else df.withColumn("v", parse_date("t"))
     for r in got.collect():
         assert r["v"] == r["expected"], r["t"]
 
@@ -101,7 +101,7 @@ DURATIONS = [
 @pytest.mark.parametrize("staged", [False, True])
 def test_durations(spark, staged):
     df = spark.createDataFrame(DURATIONS, "t string, expected double")
-    got = normalize_durations(df, "t", "v") if staged else df.withColumn("v", parse_minutes(F.col("t")))
+    got = normalize_durations(df, "t", "v") if staged else df.withColumn("v", parse_minutes("t"))
     for r in got.collect():
         assert r["v"] == r["expected"], r["t"]
 

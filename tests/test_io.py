@@ -71,7 +71,7 @@ def test_json_array_keeps_order_presence_and_kinds(spark, scratch):
     with open(path, "w") as f:
         json.dump(RECORDS, f, ensure_ascii=False)
     df = read_json_records(spark, path)
-    cells = df.select("_ord", F.explode("record").alias("k", "v")).select("_ord", "k", cell_kind(F.col("v")).alias("kind"), F.to_json("v").alias("j"))
+    cells = df.select("_ord", F.explode("record").alias("k", "v")).select("_ord", "k", cell_kind("v").alias("kind"), F.to_json("v").alias("j"))
     got = {(r["_ord"], r["k"]): (r["kind"], json.loads(r["j"])) for r in cells.collect()}
     assert got[(0, "Release Date")] == ("string", "1999") and got[(0, "Release date")] == ("string", "2000")
     assert got[(0, "n")] == ("number", 3) and got[(0, "x")] == ("null", None)
