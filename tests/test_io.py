@@ -185,3 +185,57 @@ def test_stream_counts_equal_batch_counts(spark, scratch):
     run_rating_counts(spark, src, target, ckpt)
     batch = spark.read.parquet(src).where("userId IS NOT NULL").groupBy("movieId", "rating").count()
     assert Counter(tuple(r) for r in read_rating_counts(spark, target).collect()) == Counter(tuple(r) for r in batch.collect())
+
+
+def write_raw_files(root: str, folder: str) -> tuple[str, str, str]:
+    """The three tables as the raw files the job receives: a JSON array and two headed CSVs."""
+    import csv
+
+    wiki = sorted(pq.read_table(os.path.join(root, "wiki_movies_raw.parquet")).to_pylist(), key=lambda r: r["rec_pos"])
+    wiki_path = os.path.join(folder, "pages.json")
+    with open(wiki_path, "w", encoding="utf-8") as f:
+        f.write("[" + ",".join(r["body"] for r in wiki) + "]")
+    paths = []
+    for name in ("movie_metadata", "user_ratings"):
+        table = pq.read_table(os.path.join(root, f"{name}.parquet"))
+        path = os.path.join(folder, f"{name}.csv")
+        with open(path, "w", encoding="utf-8", newline="") as f:
+            writer = csv.writer(f, quoting=csv.QUOTE_MINIMAL)
+            writer.writerow(table.column_names)
+            for row in table.to_pylist():
+                writer.writerow(["" if v is None else v for v in row.values()])
+        paths.append(path)
+    return wiki_path, paths[0], paths[1]
+
+
+def test_whole_job_from_raw_files(spark, scratch, small_root):
+    from marquee.plans import jobs
+    from marquee.plans.etl import FilmTargets, run_etl
+
+    wiki_path, catalog_path, ratings_path = write_raw_files(small_root, scratch)
+    targets = FilmTargets.under(os.path.join(scratch, "out"))
+    result = run_etl(spark, wiki_path, catalog_path, ratings_path, targets)
+    expected = Counter(json.dumps(r.asDict(), default=str, sort_keys=True) for r in jobs.movies_build(spark, small_root).collect())
+    got = Counter(json.dumps(r.asDict(), default=str, sort_keys=True) for r in result.movies.collect())
+    assert got == expected
+    n_ratings = pq.read_metadata(os.path.join(small_root, "user_ratings.parquet")).num_rows
+    assert read_target(spark, targets.ratings).count() == n_ratings
+    assert result.load_audit.first()["total"] == n_ratings
+    assert read_target(spark, targets.movies_with_ratings).count() == sum(expected.values())
+    again = run_etl(spark, wiki_path, catalog_path, ratings_path, targets)
+    assert again.movies.count() == sum(expected.values())
+    assert read_target(spark, targets.ratings).count() == n_ratings
+
+
+def test_notebook_mode_creates_once_and_appends(spark, scratch, small_root):
+    from marquee.plans.etl import NOTEBOOK, FilmTargets, run_etl
+
+    wiki_path, catalog_path, ratings_path = write_raw_files(small_root, scratch)
+    targets = FilmTargets.under(os.path.join(scratch, "out"))
+    first = run_etl(spark, wiki_path, catalog_path, ratings_path, targets, mode=NOTEBOOK)
+    n_movies = first.movies.count()
+    with pytest.raises(TargetExistsError):
+        run_etl(spark, wiki_path, catalog_path, ratings_path, targets, mode=NOTEBOOK)
+    assert read_target(spark, targets.movies).count() == n_movies
+    n_ratings = pq.read_metadata(os.path.join(small_root, "user_ratings.parquet")).num_rows
+    assert read_target(spark, targets.ratings).count() == n_ratings
