@@ -64,9 +64,19 @@ def group_count(df: DataFrame, keys: Sequence[str], counted: str, out: str = "co
     return df.dropna(subset=list(keys)).groupBy(*[col(k) for k in keys]).agg(F.count(col(counted)).alias(out))
 
 
-def distinct_values(df: DataFrame, column: str) -> list:
-    """Sorted distinct non-null values of a low-cardinality column (one distributed distinct)."""
-    return sorted(r[0] for r in df.select(col(column)).where(col(column).isNotNull()).distinct().collect())
+MAX_PIVOT_VALUES = 10_000
+
+
+def distinct_values(df: DataFrame, column: str, limit: int = MAX_PIVOT_VALUES) -> list:
+    """Sorted distinct non-null values of a low-cardinality column (one distributed distinct).
+
+    The values become output columns, so at most ``limit`` are fetched; more is an
+    error rather than an unbounded collect to the driver.
+    """
+    rows = df.select(col(column)).where(col(column).isNotNull()).distinct().limit(limit + 1).collect()
+    if len(rows) > limit:
+        raise ValueError(f"{column} has more than {limit} distinct values; too many to become columns")
+    return sorted(r[0] for r in rows)
 
 
 def rating_column_name(value: float, prefix: str = "rating_") -> str:

@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 from marquee.functions.sqltext import ident, string, string_array
 
 RECORD_TYPE = "map<string,variant>"
+# Most keys that ``records_to_table`` turns into columns.
+MAX_KEYS = 10_000
 
 
 def parse_records(df: DataFrame, body: str = "body", out: str = "record") -> DataFrame:
@@ -122,7 +124,10 @@ def records_to_table(df: DataFrame, record: str = "record", keys: Sequence[str]
     """
     rec = ident(record)
     if keys is None:
-        keys = sorted(r[0] for r in df.selectExpr(f"explode(map_keys({rec})) AS k").distinct().collect())
+        found = df.selectExpr(f"explode(map_keys({rec})) AS k").distinct().limit(MAX_KEYS + 1).collect()
+        if len(found) > MAX_KEYS:
+            raise ValueError(f"records hold more than {MAX_KEYS} distinct keys; too many to become columns")
+        keys = sorted(r[0] for r in found)
     seen: dict[str, int] = {}
     cols = []
     for k in keys:

@@ -15,7 +15,8 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.mapKeyDedupPolicy": "EXCEPTION",
+    # A JSON object that repeats a key keeps its last value, as JSON readers usually do.
+    "spark.sql.mapKeyDedupPolicy": "LAST_WIN",
 }
 
 
