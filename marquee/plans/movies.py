@@ -169,7 +169,7 @@ def matched_video_report(pairs: DataFrame) -> DataFrame:
 
 
 def production_company_report(pairs: DataFrame) -> DataFrame:
-    """Record and catalogue production companies side by side, to judge which source to keep."""
+    """Record and catalogue production companies side by side, to choose which source to keep."""
     return good_pairs(pairs).select(
         "imdb_id",
         "rec_pos",

@@ -231,7 +231,7 @@ def id_collision_report(records: DataFrame) -> DataFrame:
 
 
 def sparse_column_report(records: DataFrame) -> DataFrame:
-    """Per merged key of any film record (plus imdb_id): present values among kept records and the verdict.
+    """Per merged key of any film record (plus imdb_id): present values among kept records and whether it is kept.
 
     The kept-record count is one scalar aggregate; each key's count is a grouped,
     partially aggregated count; keys seen only in dropped copies get 0.

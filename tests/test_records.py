@@ -195,3 +195,18 @@ def test_domain_violations_include_null(spark):
 def test_drop_rows_where_keeps_unknown(spark):
     df = spark.createDataFrame([(1,), (None,), (3,)], "x int")
     assert sorted(r[0] or 0 for r in drop_rows_where(df, F.col("x") > 2).collect()) == [0, 1]
+
+
+def test_value_lists_collected_to_the_driver_are_bounded(spark):
+    from marquee.operators.combine import distinct_values
+    from marquee.operators.records import records_to_table
+
+    df = spark.range(50).select((F.col("id") / 7).alias("v"))
+    assert len(distinct_values(df, "v", limit=50)) == 50
+    with pytest.raises(ValueError, match="too many"):
+        distinct_values(df, "v", limit=10)
+    recs = records(spark, [{"a": 1, "A": 2, "b": None}, {"c": "x"}])
+    table = records_to_table(recs.select("rec_pos", "record"))
+    assert table.columns == ["rec_pos", "A", "a__2", "b", "c"]
+    row = table.where("rec_pos = 0").first()
+    assert (row["A"], row["a__2"], row["b"], row["c"]) == ("2", "1", None, None)
