@@ -24,8 +24,8 @@ KEPT_FLAG = "False"
 def _failures_sql() -> list[tuple[str, str]]:
     """(field, SQL condition that its text cannot be typed) for the strictly typed fields."""
     return [
-        ("budget", f"NOT coalesce(budget RLIKE {raw(INTEGER_TEXT)}, false)"),
-        ("id", f"NOT coalesce(id RLIKE {raw(INTEGER_TEXT)}, false)"),
+        ("budget", f"NOT coalesce(budget RLIKE {raw(INTEGER_TEXT)}, false) OR try_cast(budget AS BIGINT) IS NULL"),
+        ("id", f"NOT coalesce(id RLIKE {raw(INTEGER_TEXT)}, false) OR try_cast(id AS BIGINT) IS NULL"),
         ("popularity", f"NOT coalesce(popularity RLIKE {raw(DECIMAL_TEXT)}, false)"),
         ("release_date", f"release_date IS NOT NULL AND {_iso_date('release_date')} IS NULL"),
     ]
@@ -123,9 +123,10 @@ _DECIMAL = r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?"
 CATALOG_CAST_FAILURES_SQL = f"""
     WITH kept AS (SELECT * FROM movie_metadata WHERE adult = 'False')
     SELECT 'budget' AS field, budget AS value, id, imdb_id, title FROM kept
-      WHERE budget IS NULL OR NOT regexp_full_match(budget, '-?[0-9]+')
+      WHERE budget IS NULL OR NOT regexp_full_match(budget, '-?[0-9]+') OR try_cast(budget AS BIGINT) IS NULL
     UNION ALL
-    SELECT 'id', id, id, imdb_id, title FROM kept WHERE id IS NULL OR NOT regexp_full_match(id, '-?[0-9]+')
+    SELECT 'id', id, id, imdb_id, title FROM kept
+      WHERE id IS NULL OR NOT regexp_full_match(id, '-?[0-9]+') OR try_cast(id AS BIGINT) IS NULL
     UNION ALL
     SELECT 'popularity', popularity, id, imdb_id, title FROM kept
       WHERE popularity IS NULL OR NOT regexp_full_match(popularity, '{_DECIMAL}')

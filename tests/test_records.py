@@ -210,3 +210,10 @@ def test_value_lists_collected_to_the_driver_are_bounded(spark):
     assert table.columns == ["rec_pos", "A", "a__2", "b", "c"]
     row = table.where("rec_pos = 0").first()
     assert (row["A"], row["a__2"], row["b"], row["c"]) == ("2", "1", None, None)
+
+
+def test_integer_text_beyond_bigint_fails_the_run(spark):
+    meta = catalog_rows(spark, [{"adult": "False", "id": "1", "budget": "99999999999999999999"}])
+    with pytest.raises(Exception, match="cannot be typed"):
+        catalog.clean_catalog(meta).collect()
+    assert [(r["field"], r["value"]) for r in catalog.cast_failures(meta).collect()] == [("budget", "99999999999999999999")]
