@@ -38,7 +38,6 @@ _FLAGS = "(?dU)"
 _ANY_FORM = _FLAGS + "|".join(DATE_FORMS)
 # The same forms with capture groups, anchored to a whole matched token:
 # 1 month, 2 day, 3 year | 4 year, 5 month, 6 day | 7 month, 8 year | 9 year.
-# A token never holds a line feed (no form matches one), so it separates the groups.
 _TOKEN = (
     _FLAGS + "^(?:"
     + "(" + _MONTH + r")\s([123]\d),\s(\d{4})"
@@ -46,26 +45,27 @@ _TOKEN = (
     + "|(" + _MONTH + r")\s(\d{4})"
     + r"|(\d{4}))$"
 )
-_GROUPS = "\n".join(f"${i}" for i in range(1, 10))
+# Groups that never take part together are concatenated, so one replacement gives four
+# parts: year, month name, month number, day. A token never holds a line feed (no form
+# matches one), so it separates the parts.
+_PARTS = "\n".join(["$3$4$8$9", "$1$7", "$5", "$2$6"])
 
 
 def token_groups_sql(text: str) -> str:
-    """The nine capture groups of the leftmost date token as an array (empty strings for groups not taken)."""
+    """Year, month name, month number and day of the leftmost date token, as an array of text."""
     token = f"regexp_substr({text}, {raw(_ANY_FORM)})"
-    return f"split(regexp_replace({token}, {raw(_TOKEN)}, {string(_GROUPS)}), {string(chr(10))})"
+    return f"split(regexp_replace({token}, {raw(_TOKEN)}, {string(_PARTS)}), {string(chr(10))})"
 
 
-def groups_to_date_sql(groups: str) -> str:
-    """Date from the token groups; NULL for an impossible date such as February 30."""
-    g = [f"nullif({groups}[{i}], '')" for i in range(9)]
+def groups_to_date_sql(parts: str) -> str:
+    """Date from the token parts; NULL for an impossible date such as February 30."""
     months = string_array(MONTHS)
-    month = f"coalesce(CAST(array_position({months}, coalesce({g[0]}, {g[6]})) AS INT), CAST({g[4]} AS INT), 1)"
-    year = f"coalesce({g[2]}, {g[3]}, {g[7]}, {g[8]})"
-    day = f"coalesce({g[1]}, {g[5]}, '01')"
-    return (
-        f"CASE WHEN {groups} IS NOT NULL AND {year} IS NOT NULL "
-        f"THEN try_cast(format_string('%s-%02d-%s', {year}, {month}, {day}) AS DATE) END"
+    month = (
+        f"coalesce(CAST(array_position({months}, nullif({parts}[1], '')) AS INT), "
+        f"CAST(nullif({parts}[2], '') AS INT), 1)"
     )
+    day = f"coalesce(nullif({parts}[3], ''), '01')"
+    return f"CASE WHEN {parts} IS NOT NULL THEN try_cast(format_string('%s-%02d-%s', {parts}[0], {month}, {day}) AS DATE) END"
 
 
 def parse_date(text: str) -> Column:
