@@ -8,7 +8,7 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
-from marquee.operators.combine import join_with_suffixes, left_join_counts, pivot_counts, rating_column_name
+from marquee.operators.combine import join_with_suffixes, pivot_counts, rating_column_name
 from marquee.operators.profile import constant_columns, histogram, value_counts
 from marquee.operators.quality import domain_violations
 from marquee.operators.shape import dedup_keep_first, drop_rows_where, drop_sparse_columns
