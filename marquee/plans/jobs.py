@@ -94,6 +94,11 @@ def wiki_non_string_cells(spark: SparkSession, root: str) -> DataFrame:
     return wiki.non_string_cell_report(_records(spark, root))
 
 
+def wiki_value_kinds(spark: SparkSession, root: str) -> DataFrame:
+    """Per merged key of kept film records, counts of each value kind."""
+    return wiki.value_kind_report(_records(spark, root))
+
+
 def wiki_parse_quality(spark: SparkSession, root: str) -> DataFrame:
     """Per free-text field, present values and how many parse."""
     return wiki.parse_quality_report(_records(spark, root))

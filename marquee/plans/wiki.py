@@ -278,6 +278,18 @@ def non_string_cell_report(records: DataFrame) -> DataFrame:
     return exploded.where(F.expr(f"({kind}) IN ({wanted})")).selectExpr("rec_pos", "imdb_id", "column_name", "to_json(v) AS value_json")
 
 
+def value_kind_report(records: DataFrame) -> DataFrame:
+    """Per merged key of the kept film records, how many values are strings, lists, numbers, objects or null.
+
+    Sizes each parsing rule before it runs: a rule written for text sees lists, numbers and nulls too.
+    """
+    kept = kept_films(records)
+    cells_df = kept.selectExpr("explode(record) AS (column_name, v)").selectExpr(
+        "column_name", f"{cells.kind_sql('v', 'schema_of_variant(v)')} AS value_kind"
+    )
+    return cells_df.groupBy("column_name", "value_kind").agg(F.count(F.lit(1)).alias("records"))
+
+
 def parse_quality_report(records: DataFrame) -> DataFrame:
     """Per free-text field: present raw values among kept records, and how many the rules turned into values."""
     kept = kept_films(records)

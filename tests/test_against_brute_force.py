@@ -239,3 +239,13 @@ def test_added_match_reports(spark, root):
         for a, c in pairs
     )
     assert rows_of(jobs.production_company_pairs(spark, root)) == companies
+
+
+def test_value_kinds(spark, root):
+    kinds = {str: "string", list: "array", dict: "object", bool: "boolean", type(None): "null"}
+    expect = Counter()
+    for _, m, _ in brute.kept_films(wiki_rows(root)).values():
+        for k, v in m.items():
+            expect[(k, kinds.get(type(v), "number"))] += 1
+    got = Counter({(r["column_name"], r["value_kind"]): r["records"] for r in jobs.wiki_value_kinds(spark, root).collect()})
+    assert got == expect
