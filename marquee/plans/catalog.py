@@ -77,6 +77,39 @@ def cast_failures(meta: DataFrame) -> DataFrame:
     )
 
 
+# Catalogue columns typed as numbers.
+NUMERIC_COLUMNS = ["budget", "id", "popularity", "revenue", "runtime", "vote_average", "vote_count"]
+
+
+def numeric_shape_report(meta: DataFrame) -> DataFrame:
+    """Per numeric column of the kept rows: how its text splits into null, zero, integer, decimal, exponent, other.
+
+    The classes are exclusive; a number equal to 0 counts as zero whatever its form. One aggregate.
+    """
+    kept = meta.where(F.col("adult") == F.lit(KEPT_FLAG))
+    aggs = [F.count(F.lit(1)).alias("rows")]
+    for c in NUMERIC_COLUMNS:
+        t = ident(c)
+        number = f"{t} RLIKE {raw(DECIMAL_TEXT)}"
+        zero = f"({number} AND try_cast({t} AS DOUBLE) = 0)"
+        aggs += [
+            F.expr(f"count_if({t} IS NULL)").alias(f"{c}__nulls"),
+            F.expr(f"count_if({zero})").alias(f"{c}__zeros"),
+            F.expr(f"count_if(NOT {zero} AND {t} RLIKE {raw(INTEGER_TEXT)})").alias(f"{c}__integers"),
+            F.expr(f"count_if(NOT {zero} AND {number} AND {t} NOT RLIKE '[eE]' AND {t} NOT RLIKE {raw(INTEGER_TEXT)})").alias(f"{c}__decimals"),
+            F.expr(f"count_if(NOT {zero} AND {number} AND {t} RLIKE '[eE]')").alias(f"{c}__exponents"),
+            F.expr(f"count_if({t} IS NOT NULL AND NOT {number})").alias(f"{c}__other"),
+        ]
+    classes = ["nulls", "zeros", "integers", "decimals", "exponents", "other"]
+    rows = ", ".join(
+        f"named_struct('column_name', {string(c)}, " + ", ".join(f"'{k}', `{c}__{k}`" for k in classes) + ")"
+        for c in NUMERIC_COLUMNS
+    )
+    return kept.agg(*aggs).selectExpr("rows", f"explode(array({rows})) AS r").selectExpr(
+        "r.column_name AS column_name", "rows", *[f"r.{k} AS {k}" for k in classes]
+    )
+
+
 def adult_violations(meta: DataFrame) -> DataFrame:
     """Rows whose adult flag is neither 'True' nor 'False' (NULL included), all columns unchanged."""
     return domain_violations(meta, "adult", ["True", "False"])

@@ -161,6 +161,11 @@ def catalog_cast_failures(spark: SparkSession, root: str) -> DataFrame:
     return cat.cast_failures(tables.catalog(spark, root))
 
 
+def catalog_numeric_shapes(spark: SparkSession, root: str) -> DataFrame:
+    """How the text of each numeric catalogue column splits into shapes, among kept rows."""
+    return cat.numeric_shape_report(tables.catalog(spark, root))
+
+
 def catalog_adult_violations(spark: SparkSession, root: str) -> DataFrame:
     """Catalogue rows with a corrupt adult flag."""
     return cat.adult_violations(tables.catalog(spark, root))

@@ -249,3 +249,30 @@ def test_value_kinds(spark, root):
             expect[(k, kinds.get(type(v), "number"))] += 1
     got = Counter({(r["column_name"], r["value_kind"]): r["records"] for r in jobs.wiki_value_kinds(spark, root).collect()})
     assert got == expect
+
+
+def test_catalog_numeric_shapes(spark, root):
+    import re
+
+    kept = [r for r in table_rows(root, "movie_metadata") if r["adult"] == "False"]
+    expect = Counter()
+    for c in ["budget", "id", "popularity", "revenue", "runtime", "vote_average", "vote_count"]:
+        k = Counter()
+        for r in kept:
+            t = r[c]
+            number = t is not None and brute.DEC_RE.fullmatch(t) is not None
+            if t is None:
+                k["nulls"] += 1
+            elif number and float(t) == 0:
+                k["zeros"] += 1
+            elif brute.INT_RE.fullmatch(t):
+                k["integers"] += 1
+            elif number and re.search("[eE]", t):
+                k["exponents"] += 1
+            elif number:
+                k["decimals"] += 1
+            else:
+                k["other"] += 1
+        expect[(c, len(kept), k["nulls"], k["zeros"], k["integers"], k["decimals"], k["exponents"], k["other"])] += 1
+    cols = ["column_name", "rows", "nulls", "zeros", "integers", "decimals", "exponents", "other"]
+    assert rows_of(jobs.catalog_numeric_shapes(spark, root), cols) == expect
