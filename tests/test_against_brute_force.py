@@ -276,3 +276,127 @@ def test_catalog_numeric_shapes(spark, root):
         expect[(c, len(kept), k["nulls"], k["zeros"], k["integers"], k["decimals"], k["exponents"], k["other"])] += 1
     cols = ["column_name", "rows", "nulls", "zeros", "integers", "decimals", "exponents", "other"]
     assert rows_of(jobs.catalog_numeric_shapes(spark, root), cols) == expect
+
+
+def brute_pairs(root):
+    """(cleaned record, cleaned catalogue row) for every match on a non-null film id."""
+    w = {r["imdb_id"]: r for r in brute.clean_wiki(wiki_rows(root)) if r["imdb_id"] is not None}
+    return [(w[c["imdb_id"]], c) for c in brute.clean_catalog(table_rows(root, "movie_metadata")) if c["imdb_id"] in w]
+
+
+def conflicting(a, c):
+    wd, kd = a["release_date"], c["release_date"]
+    return wd is not None and kd is not None and wd > dt.date(1996, 1, 1) and kd < dt.date(1965, 1, 1)
+
+
+def test_match_reports(spark, root):
+    if catalog_fails(root):
+        return
+    pairs = brute_pairs(root)
+    good = [(a, c) for a, c in pairs if not conflicting(a, c)]
+    assert jobs.wiki_catalog_match(spark, root).count() == len(pairs)
+    assert rows_of(jobs.date_conflicts(spark, root)) == Counter(
+        (a["imdb_id"], a["rec_pos"], c["id"], c["title"], a["release_date"], c["release_date"]) for a, c in pairs if conflicting(a, c)
+    )
+    assert rows_of(jobs.title_mismatches(spark, root)) == Counter(
+        (a["imdb_id"], a["rec_pos"], c["id"], a["title"], c["title"]) for a, c in pairs
+        if a["title"] is None or c["title"] is None or a["title"] != c["title"]
+    )
+    assert rows_of(jobs.movies_missing_titles(spark, root)) == Counter(
+        (a["imdb_id"], a["rec_pos"], c["id"], a["title"], c["title"]) for a, c in pairs if c["title"] in (None, "")
+    )
+    dates = Counter((a["release_date"], c["release_date"]) for a, c in pairs)
+    assert rows_of(jobs.release_date_pairs(spark, root)) == Counter({(x, y, n): 1 for (x, y), n in dates.items()})
+    langs = Counter(a["language"] for a, _ in good)
+    assert rows_of(jobs.language_counts(spark, root)) == Counter({(k, n): 1 for k, n in langs.items()})
+    orig = Counter(c["original_language"] for _, c in good)
+    assert rows_of(jobs.original_language_counts(spark, root)) == Counter({(k, n): 1 for k, n in orig.items()})
+
+    def zero(v):
+        return 0.0 if v is None else float(v)
+
+    sp = Counter()
+    for a, c in pairs:
+        sp[("runtime", zero(a["running_time"]), zero(c["runtime"]))] += 1
+        sp[("budget", zero(a["budget"]), zero(c["budget"]))] += 1
+        if a["box_office"] is not None and a["box_office"] < 1e9:
+            sp[("revenue", zero(a["box_office"]), zero(c["revenue"]))] += 1
+    assert rows_of(jobs.source_pairs(spark, root)) == Counter({(m, norm(x), norm(y), n): 1 for (m, x, y), n in sp.items()})
+    gaps = Counter()
+    for measure, cat_col, wiki_col in [("runtime", "runtime", "running_time"), ("budget", "budget", "budget"), ("revenue", "revenue", "box_office")]:
+        cv = [(c[cat_col], a[wiki_col]) for a, c in good]
+        gaps[(measure, len(good), sum(1 for x, _ in cv if x == 0), sum(1 for x, f in cv if x == 0 and f is not None and f != 0),
+              sum(1 for x, f in cv if x == 0 and f is None), sum(1 for x, _ in cv if x is None))] += 1
+    assert rows_of(jobs.gap_fill_counts(spark, root)) == gaps
+
+
+def test_unrated_films(spark, root):
+    if catalog_fails(root):
+        return
+    rated = {m for u, m, _, _ in rating_rows(root) if u is not None}
+    movies = brute.movies(wiki_rows(root), table_rows(root, "movie_metadata"))
+    expect = Counter((m["imdb_id"], m["kaggle_id"], m["title"]) for m in movies if m["kaggle_id"] not in rated)
+    assert rows_of(jobs.unrated_films(spark, root)) == expect
+
+
+def test_coverage_reports(spark, root):
+    import re
+
+    one = re.compile(brute.FORM_ONE, re.IGNORECASE)
+    two = re.compile(brute.FORM_TWO, re.IGNORECASE)
+    kept = brute.kept_films(wiki_rows(root)).values()
+    cover, unmatched = Counter(), Counter()
+    for key in ("Box office", "Budget"):
+        values = f1 = f2 = neither = 0
+        for pos, m, _ in kept:
+            v = m.get(key)
+            if v is None:
+                continue
+            values += 1
+            t = brute.joined(v)
+            if t is None:
+                continue
+            if key == "Budget":
+                t = re.sub(r"\$.*[-—–](?![a-z])", "$", t)
+            a, b = bool(one.search(t)), bool(two.search(t))
+            f1 += a
+            f2 += b
+            if not a and not b:
+                neither += 1
+                unmatched[(pos, key, t)] += 1
+        cover[(key, values, f1, f2, neither)] += 1
+    assert rows_of(jobs.money_form_coverage(spark, root)) == cover
+    assert rows_of(jobs.money_unmatched(spark, root)) == unmatched
+    values = first = 0
+    rt_unmatched = Counter()
+    for pos, m, _ in kept:
+        v = m.get("Running time")
+        if v is None:
+            continue
+        values += 1
+        t = brute.joined(v)
+        if t is not None and re.match(r"^\d*\s*m", t, re.IGNORECASE):
+            first += 1
+        else:
+            rt_unmatched[(pos, t if t is not None else brute.compact(v))] += 1
+    assert rows_of(jobs.running_time_coverage(spark, root)) == Counter({(values, first, values - first): 1})
+    assert rows_of(jobs.running_time_unmatched(spark, root)) == rt_unmatched
+    fields = [("Box office", "box_office"), ("Budget", "budget"), ("Release date", "release_date"), ("Running time", "running_time")]
+    clean = {r["rec_pos"]: r for r in brute.clean_wiki(wiki_rows(root))}
+    quality = Counter()
+    non_string = Counter()
+    for key, name in fields:
+        present = parsed = 0
+        for pos, m, _ in kept:
+            v = m.get(key)
+            if v is not None:
+                present += 1
+                if not isinstance(v, str):
+                    non_string[(pos, brute.imdb_id(brute.imdb_link(m)), key, brute.compact(v))] += 1
+            val = clean[pos][name]
+            if val is not None and not (name == "running_time" and val == 0):
+                parsed += 1
+        quality[(name, present, parsed, present - parsed)] += 1
+    assert rows_of(jobs.wiki_parse_quality(spark, root)) == quality
+    got_ns = Counter((p, i, k, brute.compact(json.loads(v))) for p, i, k, v in rows_of(jobs.wiki_non_string_cells(spark, root)).elements())
+    assert got_ns == non_string
