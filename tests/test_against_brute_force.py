@@ -400,3 +400,43 @@ def test_coverage_reports(spark, root):
     assert rows_of(jobs.wiki_parse_quality(spark, root)) == quality
     got_ns = Counter((p, i, k, brute.compact(json.loads(v))) for p, i, k, v in rows_of(jobs.wiki_non_string_cells(spark, root)).elements())
     assert got_ns == non_string
+
+
+def test_stage_counts_alt_titles_and_match_view(spark, root):
+    recs = brute.parsed(wiki_rows(root))
+    films = [(p, r) for p, _, r in recs if brute.is_film(r)]
+    alt = Counter()
+    for p, r in films:
+        found = {k: brute.compact(r[k]) for k in brute.ALT if k in r}
+        alt[(p, tuple(sorted(found.items())) if found else None)] += 1
+    assert rows_of(jobs.wiki_alt_titles(spark, root)) == alt
+    if catalog_fails(root):
+        return
+    pairs = brute_pairs(root)
+    view = Counter(
+        (a["imdb_id"], a["rec_pos"], c["id"], a["title"], c["title"], a["release_date"], c["release_date"],
+         norm(a["running_time"]), norm(c["runtime"]), norm(a["budget"]), c["budget"], norm(a["box_office"]),
+         norm(c["revenue"]), a["language"], c["original_language"])
+        for a, c in pairs
+    )
+    assert rows_of(jobs.wiki_catalog_match(spark, root)) == view
+    meta = table_rows(root, "movie_metadata")
+    ratings = rating_rows(root)
+    movies = brute.movies(wiki_rows(root), meta)
+    stages = {
+        "raw_records": len(recs), "film_records": len(films), "unique_films": len(brute.clean_wiki(wiki_rows(root))),
+        "catalog_rows": len(meta), "catalog_kept": len(brute.clean_catalog(meta)), "matched": len(pairs),
+        "movies": len(movies), "rating_rows": len(ratings), "rating_rows_counted": sum(1 for u, *_ in ratings if u is not None),
+    }
+    assert rows_of(jobs.etl_stage_counts(spark, root)) == Counter(stages.items())
+    constant = {}
+    for col_name in MOVIE_COLS:
+        values = {json.dumps(m[col_name], default=str) for m in movies}
+        if len(values) == 1:
+            v = movies[0][col_name]
+            constant[col_name] = None if v is None else (brute.compact(v) if isinstance(v, list) else str(v))
+    got = {r["column_name"]: r["value_text"] for r in jobs.movies_constant_columns(spark, root).collect()}
+    assert set(got) == set(constant)
+    for k, v in constant.items():
+        if v is None or isinstance(movies[0][k], (str, list, dt.date)):
+            assert got[k] == v, k
