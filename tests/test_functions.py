@@ -12,6 +12,7 @@ from marquee.functions.dates import normalize_dates, parse_date
 from marquee.functions.durations import normalize_durations, parse_minutes
 from marquee.functions.money import normalize_money, parse_money
 
+# Free-text values below are made up for the tests, odd forms included.
 MONEY = [
     ("$12.5 million", 12_500_000.0),
     ("$1.5 Billion", 1_500_000_000.0),

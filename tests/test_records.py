@@ -26,6 +26,7 @@ def merged(spark, body):
     return json.loads(row["j"])
 
 
+# Links, keys and titles below are made up for the tests.
 LINK = "https://films.example/title/tt0000001/"
 
 
@@ -102,6 +103,7 @@ def test_adult_flag_filter_and_violations(spark):
 
 
 def test_corrupt_rows_are_removed_before_casting(spark):
+    # A column-shifted catalogue row, made up for the test.
     meta = catalog_rows(spark, [
         {"adult": "False", "id": "1", "budget": "10", "release_date": "1999-01-02"},
         {"adult": " - Written by someone", "id": "1997-08-20", "budget": "/path.jpg", "popularity": "words"},
@@ -111,6 +113,7 @@ def test_corrupt_rows_are_removed_before_casting(spark):
 
 
 def test_unreadable_kept_row_fails_the_run(spark):
+    # Unreadable numbers, made up for the test.
     meta = catalog_rows(spark, [{"adult": "False", "id": "1", "budget": "1,000"}, {"adult": "False", "id": "2", "popularity": None}])
     with pytest.raises(Exception, match="cannot be typed"):
         catalog.clean_catalog(meta).collect()
