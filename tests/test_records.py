@@ -220,3 +220,28 @@ def test_integer_text_beyond_bigint_fails_the_run(spark):
     with pytest.raises(Exception, match="cannot be typed"):
         catalog.clean_catalog(meta).collect()
     assert [(r["field"], r["value"]) for r in catalog.cast_failures(meta).collect()] == [("budget", "99999999999999999999")]
+
+
+def test_hot_film_is_summarised_exactly_with_partial_aggregation(spark):
+    import statistics
+
+    # Made-up ratings: film 1 holds 40% of the rows, the rest spread over 50 films.
+    n = 6000
+    df = spark.range(n).select(
+        F.when(F.col("id") % 5 < 2, F.lit(1)).otherwise(F.col("id") % 50 + 2).cast("long").alias("movieId"),
+        ((F.col("id") * 7 % 10 + 1) / 2).alias("rating"),
+        F.col("id").alias("userId"),
+        F.lit(0).cast("long").alias("timestamp"),
+    ).repartition(8)
+    summary = ratings.film_rating_summary(df)
+    summary.collect()
+    plan = summary._jdf.queryExecution().executedPlan().toString()
+    assert "partial_percentile" in plan and "partial_count" in plan
+    rows = df.collect()
+    hot = sorted(r["rating"] for r in rows if r["movieId"] == 1)
+    got = summary.where("movieId = 1").first()
+    assert got["ratings"] == len(hot) == 2400
+    assert got["median_rating"] == statistics.median(hot)
+    assert got["mean_rating"] == pytest.approx(statistics.fmean(hot))
+    piv = ratings.rating_counts_pivot(df).where("movieId = 1").first()
+    assert sum(v for k, v in piv.asDict().items() if k != "movieId") == 2400
