@@ -95,8 +95,12 @@ def first_per_id(films: DataFrame) -> DataFrame:
 
 
 def kept_films(records: DataFrame) -> DataFrame:
-    """The records the clean table keeps: one per film id, merged keys, with ``imdb_id``."""
-    return first_per_id(keyed_films(records).drop("body"))
+    """The records the clean table keeps: one per film id, merged keys, with ``imdb_id``.
+
+    Only what later steps read crosses the dedup shuffle: the raw text and the separate
+    alternate-title map (already inside the merged record) are dropped first.
+    """
+    return first_per_id(keyed_films(records).drop("body", "alt_titles"))
 
 
 # Cells of a merged record that the cleaned table reads: short name -> raw key.
@@ -237,7 +241,7 @@ def sparse_column_report(records: DataFrame) -> DataFrame:
     partially aggregated count; keys seen only in dropped copies get 0.
     """
     films = keyed_films(records)
-    kept = first_per_id(films.drop("body"))
+    kept = first_per_id(films.drop("body", "alt_titles"))
     total = kept.count()
     all_keys = films.selectExpr("explode(map_keys(record)) AS column_name").distinct()
     present = (
