@@ -440,3 +440,21 @@ def test_stage_counts_alt_titles_and_match_view(spark, root):
     for k, v in constant.items():
         if v is None or isinstance(movies[0][k], (str, list, dt.date)):
             assert got[k] == v, k
+
+
+def test_records_to_columns(spark, root):
+    recs = brute.parsed(wiki_rows(root))
+    keys = sorted({k for _, _, r in recs for k in r})
+    names, seen = [], Counter()
+    for k in keys:
+        seen[k.lower()] += 1
+        names.append(k if seen[k.lower()] == 1 else f"{k}__{seen[k.lower()]}")
+    got = jobs.wiki_records_to_columns(spark, root)
+    assert got.columns == ["rec_pos", *names]
+    expect = Counter(
+        tuple([p, *[brute.compact(r[k]) if r.get(k) is not None else None for k in keys]]) for p, _, r in recs
+    )
+    actual = Counter(
+        tuple([row[0], *[brute.compact(json.loads(v)) if v is not None else None for v in row[1:]]]) for row in got.collect()
+    )
+    assert actual == expect
