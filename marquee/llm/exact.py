@@ -20,8 +20,11 @@ from pyspark.sql import functions as F
 
 from marquee.session import new_output_dir
 
-STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    # Each partition has a store of its own; without this, each also reserves megabytes of disk for its logs.
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+}
 
 
 def sha256(text: Column) -> Column:
@@ -50,8 +53,9 @@ class StreamIndex:
         """Deliver rows of (id bigint, digest string, locator string, copies bigint) to the stream and process them."""
         keys.write.mode("append").parquet(self.keys)
         spark = keys.sparkSession
-        before = spark.conf.get(STATE_STORE)
-        spark.conf.set(STATE_STORE, ROCKSDB)
+        before = {name: spark.conf.get(name, None) for name in STATE_SETTINGS}
+        for name, value in STATE_SETTINGS.items():
+            spark.conf.set(name, value)
         try:
             seen = (
                 spark.readStream.schema("id bigint, digest string, locator string, copies bigint")
@@ -68,7 +72,8 @@ class StreamIndex:
             )
             query.awaitTermination()
         finally:
-            spark.conf.set(STATE_STORE, before)
+            for name, value in before.items():
+                spark.conf.unset(name) if value is None else spark.conf.set(name, value)
 
     def entries(self, spark: SparkSession) -> DataFrame:
         """The current entry of every digest: digest, keep_id, locator, group_size."""
