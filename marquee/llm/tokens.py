@@ -7,16 +7,36 @@ repeat their words, which makes a table of words much faster than encoding every
 from __future__ import annotations
 
 import re
+from array import array
+from collections.abc import Callable
 from functools import lru_cache
 from operator import itemgetter
 
 import numpy as np
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
-CACHED_WORDS = 500_000
-_PLAIN = re.compile("([A-Za-z]+)([.,]?)")
+CACHED_WORDS = 1_000_000
+# Letters whose normal form, small letter and bytes don't depend on their neighbours, and ASCII marks after them.
+_PLAIN = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-/:-@\[-`{-~]*)")
 _WORD = re.compile("[^ \n]+")
-_PROBE = "Plain, words. It's 42\nTWO  lines-and so on"
+_PROBE = "Plain, words. It's 42\nTWO  lines-and so on; déjà vu, ÑANDÚ. straße"
+
+
+class _Words(dict):
+    """Values by word, computed when first asked for."""
+
+    def __init__(self, value: Callable[[str], object]):
+        self.value = value
+
+    def __missing__(self, word: str) -> object:
+        self[word] = found = self.value(word)
+        return found
+
+    def of(self, words: list[str]) -> list:
+        if len(self) > CACHED_WORDS:
+            self.clear()
+        return list(map(self.__getitem__, words))
 
 
 class WordEncoder:
@@ -24,45 +44,42 @@ class WordEncoder:
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
-        self.words: dict[str, tuple[bytes, bytes, int]] = {"": (b"", b"", 0)}
-        whole = self.tokenizer.encode(_PROBE, add_special_tokens=False)
-        if b"".join(self._encode(w)[0] for w in re.split("[ \n]", _PROBE)) != np.array(whole.ids, dtype="<u4").tobytes():
-            raise ValueError(f"{path} isn't a word tokenizer: its tokens depend on the blanks around words")
+        self.known_ids, self.known_spans = _Words(self._ids), _Words(self._spans)
+        as_bytes = ByteLevel(add_prefix_space=False, use_regex=False)
+        self.letters = {ord(c): as_bytes.pre_tokenize_str(c)[0][0] for c in map(chr, range(0xDF, 0x100)) if c != "÷"}
+        if self.ids(_PROBE) != array("I", self.tokenizer.encode(_PROBE, add_special_tokens=False).ids).tobytes():
+            raise ValueError(f"{path} isn't a lower-casing word tokenizer: its tokens depend on the blanks around words")
 
-    def _encode(self, word: str) -> tuple[bytes, bytes, int]:
-        """Ids, character spans and number of the tokens of one word."""
+    def _ids(self, word: str) -> bytes:
         if plain := _PLAIN.fullmatch(word):
-            # Letters, and a mark after them, go to the model as they are: nothing to normalise or split but capitals.
-            letters, mark = plain.groups()
-            tokens = self.tokenizer.model.tokenize(letters.lower())
-            ids, spans = [t.id for t in tokens], [t.offsets for t in tokens]
-            if mark:
-                ids.append(self.tokenizer.model.tokenize(mark)[0].id)
-                spans.append((len(letters), len(word)))
+            # Nothing to normalise or split but capitals and the marks, so the model is asked directly.
+            letters, marks = plain.groups()
+            tokens = self.tokenizer.model.tokenize(letters.lower().translate(self.letters))
+            if marks:
+                tokens += self.tokenizer.model.tokenize(marks)
+            return array("I", [t.id for t in tokens]).tobytes()
+        return array("I", self.tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
+
+    def _spans(self, word: str) -> tuple[bytes, int]:
+        if word.isascii() and (plain := _PLAIN.fullmatch(word)):
+            letters, marks = plain.groups()
+            spans = [t.offsets for t in self.tokenizer.model.tokenize(letters.lower())]
+            if marks:
+                spans += [(a + len(letters), b + len(letters)) for a, b in (t.offsets for t in self.tokenizer.model.tokenize(marks))]
         else:
-            found = self.tokenizer.encode(word, add_special_tokens=False)
-            ids, spans = found.ids, found.offsets
-        return np.array(ids, dtype="<u4").tobytes(), np.array(spans, dtype=np.int64).tobytes(), len(ids)
-
-    def _known(self, words: list[str]) -> list[tuple[bytes, bytes, int]]:
-        if len(self.words) > CACHED_WORDS:
-            self.words = {"": (b"", b"", 0)}
-        known = self.words
-        for word in words:
-            if word not in known:
-                known[word] = self._encode(word)
-        return [known[word] for word in words]
+            spans = self.tokenizer.encode(word, add_special_tokens=False).offsets
+        return array("q", [place for span in spans for place in span]).tobytes(), len(spans)
 
     def ids(self, text: str) -> bytes:
         """The ids of a text as little-endian unsigned 32-bit numbers."""
-        return b"".join(map(itemgetter(0), self._known(text.replace("\n", " ").split(" "))))
+        return b"".join(self.known_ids.of(text.replace("\n", " ").split(" ")))
 
     def spans(self, text: str) -> np.ndarray:
         """The character span of every token of a text: one row (start, end) each."""
         found = list(_WORD.finditer(text))
-        known = self._known([m[0] for m in found])
-        starts = np.repeat(np.array([m.start() for m in found], dtype=np.int64), [k[2] for k in known])
-        return np.frombuffer(b"".join(map(itemgetter(1), known)), dtype=np.int64).reshape(-1, 2) + starts[:, None]
+        known = self.known_spans.of([m[0] for m in found])
+        starts = np.repeat(np.array([m.start() for m in found], dtype=np.int64), [k[1] for k in known])
+        return np.frombuffer(b"".join(map(itemgetter(0), known)), dtype=np.int64).reshape(-1, 2) + starts[:, None]
 
 
 @lru_cache(maxsize=2)
