@@ -154,21 +154,26 @@ def near_duplicates(
     nodes = usable.groupBy("n", "s1", "s2").agg(F.min("id").alias("node"))
     member = usable.select("id", "n", "s1", "s2").join(nodes, ["n", "s1", "s2"]).select("id", "node", "n").distinct().checkpoint()
     banded = usable.join(member.where("id = node").select("id", "n"), ["id", "n"]).select(F.col("id").alias("node"), "n", F.explode("bands").alias("band")).distinct()
-    shared = banded.groupBy("band").agg(F.count(F.lit(1)).alias("held")).where("held > 1").select("band")
-    live = banded.join(shared, "band").select("band", "node", "n").checkpoint()
-
-    wanted = live.select(F.col("node").alias("id")).distinct()
-    candidates = texts.where("id IS NOT NULL").join(wanted, "id", "left_semi").checkpoint()
-    links = member.where("id <> node").select(F.col("node").alias("a"), F.col("id").alias("b"))
+    shared = banded.groupBy("band").agg(F.count(F.lit(1)).alias("held")).where("held > 1")
+    live = banded.join(shared, "band").checkpoint()
+    # A text that shares bands with many others is likely the one that they were copied from, and is compared first.
+    weights = live.groupBy("node").agg(F.sum("held").alias("weight")).checkpoint()
+    live = live.drop("held").join(weights, "node").checkpoint()
+
+    candidates = texts.where("id IS NOT NULL").join(weights.select(F.col("node").alias("id")), "id", "left_semi").checkpoint()
+    # Only an id that is repeated with another text has several nodes.
+    lowest = member.groupBy("id").agg(F.min("node").alias("a"))
+    links = member.join(lowest, "id").where("node <> a").select("a", F.col("node").alias("b")).checkpoint()
     joined = components(links)
     pivots_per_band = 1
     while not live.isEmpty():
         home = joined.select(F.col("node").alias("h_node"), "component")
-        placed = live.join(home, F.col("node") == F.col("h_node"), "left").select("band", "node", "n", F.coalesce("component", "node").alias("component"))
+        placed = live.join(home, F.col("node") == F.col("h_node"), "left").select("band", "node", "n", "weight", F.coalesce("component", "node").alias("component"))
         open_bands = placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("band")
         placed = placed.join(open_bands, "band").checkpoint()
         slot = F.pmod(F.xxhash64("node", F.lit(pivots_per_band)), F.lit(pivots_per_band))
-        pivots = placed.groupBy("band", slot.alias("slot")).agg(F.min(F.struct("node", "n", "component")).alias("p")).select("band", F.col("p.node").alias("p_node"), F.col("p.n").alias("p_n"), F.col("p.component").alias("p_component")).checkpoint()
+        first = F.max(F.struct("weight", "node", "n", "component")).alias("p")
+        pivots = placed.groupBy("band", slot.alias("slot")).agg(first).select("band", F.col("p.node").alias("p_node"), F.col("p.n").alias("p_n"), F.col("p.component").alias("p_component")).checkpoint()
         # Sets whose sizes differ too much can't be similar enough.
         fits = f"p_component <> component AND {denominator} * least(n, p_n) >= {numerator} * greatest(n, p_n)"
         pairs = placed.join(pivots, "band").where(fits).select(F.least("node", "p_node").alias("a"), F.greatest("node", "p_node").alias("b")).distinct()
@@ -176,13 +181,15 @@ def near_duplicates(
         right = candidates.select(F.col("id").alias("b"), F.col("text").alias("b_text"))
         compared = pairs.join(right, "b").join(left, "a").select("a", "b", "a_text", "b_text").mapInArrow(_compare(words, numerator, denominator), "a long, b long")
         found = compared.distinct().checkpoint()
-        live = placed.select("band", "node", "n").join(pivots.select("band", F.col("p_node").alias("node")), ["band", "node"], "left_anti").checkpoint()
+        live = placed.drop("component").join(pivots.select("band", F.col("p_node").alias("node")), ["band", "node"], "left_anti").checkpoint()
         if not found.isEmpty():
-            links = links.unionByName(found).checkpoint()
+            links = links.unionByName(found)
             joined = components(links)
-        pivots_per_band *= 2
+        pivots_per_band *= 4
 
-    ids = joined.select(F.col("node").alias("g_id"), "component")
+    placed = member.join(joined, "node", "left").select("id", F.coalesce("component", "node").alias("component"))
+    joined = placed.groupBy("id").agg(F.min("component").alias("component"))
+    ids = joined.select(F.col("id").alias("g_id"), "component")
     grouped = signed.select("id", "n").join(ids, F.col("id") == F.col("g_id"), "left")
     component = F.coalesce("component", "id")
     return grouped.select(
