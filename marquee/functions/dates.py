@@ -28,10 +28,10 @@ MONTHS = [
 _MONTH = "(?:" + "|".join(MONTHS) + ")"
 # The four date forms, earliest first.
 DATE_FORMS = [
-    _MONTH + r"\s[123]\d,\s\d{4}",
-    r"\d{4}.[01]\d.[123]\d",
-    _MONTH + r"\s\d{4}",
-    r"\d{4}",
+    _MONTH + r"\s[123][0-9],\s[0-9]{4}",
+    r"[0-9]{4}.[01][0-9].[123][0-9]",
+    _MONTH + r"\s[0-9]{4}",
+    r"[0-9]{4}",
 ]
 
 _FLAGS = "(?dU)"
@@ -40,10 +40,10 @@ _ANY_FORM = _FLAGS + "|".join(DATE_FORMS)
 # 1 month, 2 day, 3 year | 4 year, 5 month, 6 day | 7 month, 8 year | 9 year.
 _TOKEN = (
     _FLAGS + "^(?:"
-    + "(" + _MONTH + r")\s([123]\d),\s(\d{4})"
-    + r"|(\d{4}).([01]\d).([123]\d)"
-    + "|(" + _MONTH + r")\s(\d{4})"
-    + r"|(\d{4}))$"
+    + "(" + _MONTH + r")\s([123][0-9]),\s([0-9]{4})"
+    + r"|([0-9]{4}).([01][0-9]).([123][0-9])"
+    + "|(" + _MONTH + r")\s([0-9]{4})"
+    + r"|([0-9]{4}))$"
 )
 # Groups that never take part together are concatenated, so one replacement gives four
 # parts: year, month name, month number, day. A token never holds a line feed (no form
@@ -58,14 +58,14 @@ def token_groups_sql(text: str) -> str:
 
 
 def groups_to_date_sql(parts: str) -> str:
-    """Date from the token parts; NULL for an impossible date such as February 30."""
+    """Date from the token parts; NULL for an impossible date such as February 30 or one in year 0."""
     months = string_array(MONTHS)
     month = (
         f"coalesce(CAST(array_position({months}, nullif({parts}[1], '')) AS INT), "
-        f"CAST(nullif({parts}[2], '') AS INT), 1)"
+        f"try_cast(nullif({parts}[2], '') AS INT), 1)"
     )
     day = f"coalesce(nullif({parts}[3], ''), '01')"
-    return f"CASE WHEN {parts} IS NOT NULL THEN try_cast(format_string('%s-%02d-%s', {parts}[0], {month}, {day}) AS DATE) END"
+    return f"CASE WHEN {parts}[0] <> '0000' THEN try_cast(format_string('%s-%02d-%s', {parts}[0], {month}, {day}) AS DATE) END"
 
 
 def parse_date(text: str) -> Column:

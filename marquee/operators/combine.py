@@ -91,15 +91,17 @@ def pivot_counts(
     counted: str,
     values: Sequence | None = None,
     name: Callable[[object], str] = str,
+    max_values: int = MAX_PIVOT_VALUES,
 ) -> DataFrame:
     """One row per ``index`` with one count column per value of ``column``, ascending.
 
     Counts only non-null ``counted``. Written as conditional counts in a single
     aggregate, so there is one shuffle, with map-side partial aggregation absorbing
-    hot index values. ``values`` defaults to the distinct values present.
+    hot index values. ``values`` defaults to the distinct values present,
+    of which there may be ``max_values``.
     """
     if values is None:
-        values = distinct_values(df.where(col(counted).isNotNull()), column)
+        values = distinct_values(df.where(col(counted).isNotNull()), column, max_values)
     aggs = [F.count_if((col(column) == F.lit(v)) & col(counted).isNotNull()).alias(name(v)) for v in sorted(values)]
     if not aggs:
         return df.where(col(counted).isNotNull() & col(index).isNotNull()).groupBy(col(index)).agg(F.count(F.lit(1)).alias("__n")).drop("__n")

@@ -17,7 +17,7 @@ def value_counts(df: DataFrame, key: Column | str, dropna: bool = True, name: st
     keyed = df.select(k.alias(name))
     if dropna:
         keyed = keyed.where(F.col(name).isNotNull())
-    return keyed.groupBy(name).agg(F.count(F.lit(1)).alias("count"))
+    return keyed.groupBy(name).agg(F.count(F.lit(1)).alias("count")).orderBy(F.desc("count"), name)
 
 
 def stage_row_counts(stages: Sequence[tuple[str, DataFrame]]) -> DataFrame:

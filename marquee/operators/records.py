@@ -16,13 +16,13 @@ from pyspark.sql import functions as F
 from marquee.functions.sqltext import ident, string, string_array
 
 RECORD_TYPE = "map<string,variant>"
-# Most keys that ``records_to_table`` turns into columns.
-MAX_KEYS = 10_000
 
 
 def parse_records(df: DataFrame, body: str = "body", out: str = "record") -> DataFrame:
-    """Parse a JSON-object text column into a ``map<string, variant>`` column."""
-    return df.withColumn(out, F.from_json(F.col(body), RECORD_TYPE))
+    """Parse a JSON-object text column into a ``map<string, variant>`` column; a repeated key keeps its last value."""
+    last = "filter(map_entries(r), (e, i) -> NOT exists(slice(map_keys(r), i + 2, size(r)), k -> k = e.key))"
+    once = f"CASE WHEN size(array_distinct(map_keys(r))) < size(r) THEN map_from_entries({last}) ELSE r END"
+    return df.withColumn(out, F.expr(f"transform(array(from_json({ident(body)}, '{RECORD_TYPE}')), r -> {once})[0]"))
 
 
 def has_key_sql(record: str, key: str) -> str:
@@ -115,18 +115,18 @@ def key_counts(df: DataFrame, record: str = "record") -> DataFrame:
     )
 
 
-def records_to_table(df: DataFrame, record: str = "record", keys: Sequence[str] | None = None) -> DataFrame:
+def records_to_table(df: DataFrame, record: str = "record", keys: Sequence[str] | None = None, max_keys: int = 10_000) -> DataFrame:
     """One column per key seen in any record (values as compact JSON text), absent or null keys NULL.
 
     The key list is found with one distributed ``distinct`` unless given; it is as
-    large as the schema, not the data. Keys that differ only by case get a ``__2``,
+    large as the schema, not the data; more than ``max_keys`` are an error. Keys that differ only by case get a ``__2``,
     ``__3`` suffix so that column names stay unambiguous.
     """
     rec = ident(record)
     if keys is None:
-        found = df.selectExpr(f"explode(map_keys({rec})) AS k").distinct().limit(MAX_KEYS + 1).collect()
-        if len(found) > MAX_KEYS:
-            raise ValueError(f"records hold more than {MAX_KEYS} distinct keys; too many to become columns")
+        found = df.selectExpr(f"explode(map_keys({rec})) AS k").distinct().limit(max_keys + 1).collect()
+        if len(found) > max_keys:
+            raise ValueError(f"records hold more than {max_keys} distinct keys; too many to become columns")
         keys = sorted(r[0] for r in found)
     seen: dict[str, int] = {}
     cols = []

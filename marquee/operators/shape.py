@@ -89,17 +89,12 @@ def dedup_keep_first(df: DataFrame, keys: Sequence[str], order_by: str) -> DataF
     )
 
 
-def spread(df: DataFrame, key: str, partitions: int | None = None) -> DataFrame:
-    """Hash-partition ``df`` by ``key`` when it has fewer partitions than the cluster has cores.
+def spread(df: DataFrame, key: str, partitions: int) -> DataFrame:
+    """Deal ``df`` to ``partitions`` tasks by ``key``, ahead of CPU-heavy work on each row.
 
-    For CPU-heavy per-row work on an input that scans as few tasks (one small file,
-    one Parquet row group, a whole-text JSON array). Inputs that already split into
-    enough tasks are left alone, so at scale this adds no shuffle.
+    For inputs whose files can't be split, such as a whole-text JSON array or a single Parquet row group.
     """
-    target = partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
-        return df
-    return df.repartition(target, col(key))
+    return df.repartition(partitions, col(key))
 
 
 def head_rows(df: DataFrame, order_by: str | Sequence[str], n: int = 5) -> DataFrame:

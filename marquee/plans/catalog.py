@@ -1,10 +1,10 @@
 """The film catalogue: drop adult and corrupt rows, then type flags, numbers and dates.
 
 Every field arrives as text. Rows whose ``adult`` flag is not exactly ``False`` are
-removed before any cast, and each strict cast is guarded by that same flag, so a
-corrupt (column-shifted) row can never fail the run however Catalyst orders the
-predicates. Among kept rows, an unreadable budget, id, popularity or release date
-fails the run; ``cast_failures`` lists those rows instead.
+dropped. Among kept rows, an unreadable budget, id, popularity or release date fails
+the run. All of them are checked in one pass before anything is returned or written, so
+the outcome doesn't depend on the columns or rows that a later step reads;
+``cast_failures`` lists the rows instead.
 """
 
 from __future__ import annotations
@@ -41,22 +41,21 @@ def _decimal(column: str, kind: str) -> str:
     return f"CASE WHEN {column} RLIKE {raw(DECIMAL_TEXT)} THEN {value} END"
 
 
+class UnreadableCatalogError(ValueError):
+    """Raised when a kept catalogue row holds text that can't be typed."""
+
+
 def clean_catalog(meta: DataFrame) -> DataFrame:
     """Keep ``adult == 'False'`` rows, drop ``adult``, and type the rest (see module notes)."""
+    unreadable = cast_failures(meta).select("field", "value").limit(1).collect()
+    if unreadable:
+        raise UnreadableCatalogError(f"catalogue {unreadable[0]['field']} cannot be typed: {unreadable[0]['value']}")
     kept = meta.where(F.col("adult") == F.lit(KEPT_FLAG))
-    # Rows outside the kept flag never fail, even if a predicate is evaluated before the filter.
-    outside = f"NOT (adult <=> {string(KEPT_FLAG)})"
-    failing = dict(_failures_sql())
-
-    def strict(field: str, value: str) -> str:
-        message = f"concat({string(f'catalogue {field} cannot be typed: ')}, coalesce({field}, 'NULL'))"
-        return f"CASE WHEN {outside} OR NOT ({failing[field]}) THEN {value} ELSE raise_error({message}) END"
-
     typed = {
-        "budget": strict("budget", "try_cast(budget AS BIGINT)"),
-        "id": strict("id", "try_cast(id AS BIGINT)"),
-        "popularity": strict("popularity", "try_cast(popularity AS DOUBLE)"),
-        "release_date": strict("release_date", _iso_date("release_date")),
+        "budget": "try_cast(budget AS BIGINT)",
+        "id": "try_cast(id AS BIGINT)",
+        "popularity": "try_cast(popularity AS DOUBLE)",
+        "release_date": _iso_date("release_date"),
         "revenue": _decimal("revenue", "double"),
         "runtime": _decimal("runtime", "double"),
         "vote_average": _decimal("vote_average", "double"),

@@ -18,7 +18,7 @@ from marquee.plans import wiki
 
 
 def _records(spark: SparkSession, root: str) -> DataFrame:
-    return wiki.parse(tables.wiki_records(spark, root))
+    return wiki.parse(tables.wiki_records(spark, root), spark.sparkContext.defaultParallelism)
 
 
 def _clean_wiki(spark: SparkSession, root: str) -> DataFrame:
@@ -285,6 +285,16 @@ def orphan_ratings(spark: SparkSession, root: str) -> DataFrame:
     return rat.orphan_ratings(tables.ratings(spark, root), tables.catalog(spark, root))
 
 
+def rating_time_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Ratings per year and value, with the half stars dated too early."""
+    return rat.rating_time_profile(tables.ratings(spark, root))
+
+
+def ratings_repeated_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Rating rows delivered more than once."""
+    return rat.repeated_ratings(tables.ratings(spark, root))
+
+
 def ratings_column_profile(spark: SparkSession, root: str) -> DataFrame:
     """Position, type and present/missing counts of each ratings column."""
     return rat.ratings_profile(tables.ratings(spark, root))
@@ -328,7 +338,7 @@ def ratings_load_audit(spark: SparkSession, root: str) -> DataFrame:
 def etl_stage_counts(spark: SparkSession, root: str) -> DataFrame:
     """Row counts before and after each stage of the film job."""
     raw = tables.wiki_records(spark, root)
-    records = wiki.parse(raw)
+    records = wiki.parse(raw, spark.sparkContext.defaultParallelism)
     meta = tables.catalog(spark, root)
     ratings = tables.ratings(spark, root)
     clean_w = wiki.clean_wiki(records)

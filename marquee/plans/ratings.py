@@ -52,9 +52,28 @@ def unrated_films(movies: DataFrame, ratings: DataFrame) -> DataFrame:
 
 def orphan_ratings(ratings: DataFrame, catalog: DataFrame) -> DataFrame:
     """Rated film ids with no catalogue row whose id text equals the id in decimal digits."""
-    per_film = ratings.groupBy("movieId").agg(F.count(F.lit(1)).alias("rows"), F.count_distinct("userId").alias("users"))
     ids = catalog.where(F.col("id").isNotNull()).select(F.col("id").alias("id_text")).distinct()
-    return per_film.join(ids, F.col("movieId").cast("string") == F.col("id_text"), "left_anti")
+    # Users are counted only for the few films that turn out to have no row.
+    rated = ratings.select("movieId").distinct()
+    orphans = rated.join(ids, F.col("movieId").cast("string") == F.col("id_text"), "left_anti")
+    orphan_rows = ratings.join(orphans, "movieId")
+    return orphan_rows.groupBy("movieId").agg(F.count(F.lit(1)).alias("rows"), F.count_distinct("userId").alias("users"))
+
+
+HALF_STARS_SINCE = "2003-02-18"
+
+
+def rating_time_profile(ratings: DataFrame, since: str = HALF_STARS_SINCE) -> DataFrame:
+    """Ratings per calendar year (UTC) and value, and how many half stars are dated before they were introduced."""
+    seconds = F.unix_date(F.lit(since).cast("date")).cast("long") * 86_400
+    early = (F.col("rating") != F.floor("rating")) & (F.col("timestamp") < seconds)
+    day = F.date_from_unix_date(F.floor(F.col("timestamp") / 86_400).cast("int"))
+    return ratings.groupBy(F.year(day).alias("year"), "rating").agg(F.count(F.lit(1)).alias("ratings"), F.count_if(early).alias("too_early"))
+
+
+def repeated_ratings(ratings: DataFrame) -> DataFrame:
+    """Rating rows that were delivered more than once, with the number of copies."""
+    return ratings.groupBy("userId", "movieId", "rating", "timestamp").agg(F.count(F.lit(1)).alias("copies")).where("copies > 1")
 
 
 def ratings_profile(ratings: DataFrame) -> DataFrame:
@@ -165,3 +184,11 @@ RATINGS_LOAD_AUDIT_SQL = """
            (least((batch + 1) * 1000000, n) - batch * 1000000)::BIGINT AS rows,
            least((batch + 1) * 1000000, n)::BIGINT AS total
     FROM b"""
+
+RATING_TIME_PROFILE_SQL = """
+    SELECT year(epoch_ms("timestamp" * 1000))::INT AS year, rating, count(*)::BIGINT AS ratings,
+        count(*) FILTER (rating <> floor(rating) AND "timestamp" < 1045526400)::BIGINT AS too_early
+    FROM user_ratings GROUP BY 1, 2"""
+RATINGS_REPEATED_ROWS_SQL = """
+    SELECT userId, movieId, rating, "timestamp", count(*)::BIGINT AS copies
+    FROM user_ratings GROUP BY ALL HAVING count(*) > 1"""

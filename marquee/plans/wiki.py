@@ -30,13 +30,14 @@ from marquee.operators.shape import head_rows, spread
 from marquee.plans import config as cfg
 
 
-def parse(raw_records: DataFrame) -> DataFrame:
+def parse(raw_records: DataFrame, partitions: int | None = None) -> DataFrame:
     """``(rec_pos, body)`` -> ``(rec_pos, body, record)``.
 
-    Parsing is the costly per-record step, so an input that scans as only a few
-    tasks is first spread across the cluster by ``rec_pos``.
+    Parsing is the costly per-record step: with ``partitions``, records are first dealt
+    to that many tasks, which helps where the input's files can't be split.
     """
-    return parse_records(spread(raw_records.select("rec_pos", "body"), "rec_pos"), "body", "record")
+    raw = raw_records.select("rec_pos", "body")
+    return parse_records(spread(raw, "rec_pos", partitions) if partitions else raw, "body", "record")
 
 
 def film_records(records: DataFrame) -> DataFrame:

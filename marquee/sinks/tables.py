@@ -7,6 +7,8 @@ on read.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -14,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from marquee.operators.ordinal import batch_audit
+from marquee.session import new_output_dir
 
 PATH = "path"
 TABLE = "table"
@@ -74,16 +77,34 @@ def write_table(df: DataFrame, target: Target, mode: str, **options) -> None:
         raise ValueError(f"unknown target kind {target.kind!r}")
 
 
+@contextmanager
+def _computed(df: DataFrame) -> Iterator[DataFrame]:
+    """The rows of ``df`` as files of their own, so a failure to compute them comes before the target is touched."""
+    spark = df.sparkSession
+    folder = new_output_dir(spark, "computed")
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    try:
+        df.write.parquet(folder)
+        yield spark.read.schema(df.schema).parquet(folder)
+    finally:
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def write_table_replace(df: DataFrame, target: Target, **options) -> None:
-    """Drop or overwrite the target, then write all rows."""
-    write_table(df, target, "overwrite", **options)
+    """Drop or overwrite the target, then write all rows. If the rows can't be computed, the old table stays."""
+    with _computed(df) as rows:
+        write_table(rows, target, "overwrite", **options)
 
 
 def write_table_create(df: DataFrame, target: Target, **options) -> None:
-    """Create the target and write all rows; an existing target is an error and is left unchanged."""
+    """Create the target and write all rows; an existing target is an error and is left unchanged.
+
+    If the rows can't be computed, no target is created, so the write can be tried again.
+    """
     if target.kind != JDBC and _exists(df.sparkSession, target):
         raise TargetExistsError(f"target {target.location} already exists")
-    write_table(df, target, "errorifexists", **options)
+    with _computed(df) as rows:
+        write_table(rows, target, "errorifexists", **options)
 
 
 def write_table_append(df: DataFrame, target: Target, **options) -> None:
@@ -134,7 +155,7 @@ def load_batched(df: DataFrame, target: Target, batch_rows: int = 1_000_000, rep
     """Copy ``df`` to ``target`` in bounded batches and return the per-batch audit.
 
     One distributed write: every task streams its partition and no output file (or
-    JDBC transaction batch) holds more than ``batch_rows`` rows. ``replace=True``
+    batch of inserts) holds more than ``batch_rows`` rows. ``replace=True``
     replaces the target first, as a chunked load whose first chunk replaces and whose
     later chunks append. Rows are counted while they are written (an ``Observation``),
     so the audit (see ``batch_audit``) needs no second pass.

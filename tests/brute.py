@@ -16,26 +16,33 @@ ALT = ["Also known as", "Arabic", "Cantonese", "Chinese", "French", "Hangul", "H
        "Literally", "Mandarin", "McCune–Reischauer", "Original title", "Polish", "Revised Romanization",
        "Romanized", "Russian", "Simplified", "Traditional", "Yiddish"]
 
-# Renames applied one after another; each moves the old key onto the new one, overwriting it.
-RENAMES = [("Adaptation by", "Writer(s)"), ("Country of origin", "Country"), ("Directed by", "Director"),
-           ("Distributed by", "Distributor"), ("Edited by", "Editor(s)"), ("Length", "Running time"),
-           ("Original release", "Release date"), ("Music by", "Composer(s)"), ("Produced by", "Producer(s)"),
-           ("Producer", "Producer(s)"), ("Productioncompanies ", "Production company(s)"),
-           ("Productioncompany ", "Production company(s)"), ("Released", "Release Date"),
-           ("Release Date", "Release date"), ("Screen story by", "Writer(s)"), ("Screenplay by", "Writer(s)"),
-           ("Story by", "Writer(s)"), ("Theme music composer", "Composer(s)"), ("Written by", "Writer(s)")]
+# For each canonical key, the keys it takes its value from, the preferred one first.
+PRECEDENCE = {
+    "Writer(s)": ["Written by", "Story by", "Screenplay by", "Screen story by", "Adaptation by"],
+    "Country": ["Country of origin"],
+    "Director": ["Directed by"],
+    "Distributor": ["Distributed by"],
+    "Editor(s)": ["Edited by"],
+    "Running time": ["Length"],
+    "Release date": ["Released", "Release Date", "Original release"],
+    "Composer(s)": ["Theme music composer", "Music by"],
+    "Producer(s)": ["Producer", "Produced by"],
+    "Production company(s)": ["Productioncompany ", "Productioncompanies "],
+}
 
 ARRAYS = [("Country", "country"), ("Distributor", "distributor"), ("Producer(s)", "producers"),
           ("Director", "director"), ("Starring", "starring"), ("Cinematography", "cinematography"),
           ("Editor(s)", "editors"), ("Writer(s)", "writers"), ("Composer(s)", "composers"),
           ("Based on", "based_on"), ("Production company(s)", "production_company")]
 
-FORM_ONE = r"\$\s*\d+\.?\d*\s*[mb]illi?on"
-FORM_TWO = r"\$\s*\d{1,3}(?:[,\.]\d{3})+(?!\s[mb]illion)"
+# An amount in words ("$1.5 million") and one in figures ("$1,500,000").
+WORDS = re.compile(r"\$\s*(?P<number>\d+\.?\d*)\s*(?P<unit>[mb])illi?on", re.IGNORECASE)
+FIGURES = re.compile(r"\$\s*(?P<number>\d{1,3}([,.]\d{3})+)(?!\s[mb]illion)", re.IGNORECASE)
+UNITS = {"m": 1e6, "b": 1e9}
 MONTHS = ["January", "February", "March", "April", "May", "June", "July", "August", "September", "October",
           "November", "December"]
 MON = "(?:" + "|".join(MONTHS) + ")"
-DATE_RE = (r"(" + MON + r")\s([123]\d),\s(\d{4})|(\d{4}).([01]\d).([123]\d)|(" + MON + r")\s(\d{4})|(\d{4})")
+DATE_RE = (r"(" + MON + r")\s([123][0-9]),\s([0-9]{4})|([0-9]{4}).([01][0-9]).([123][0-9])|(" + MON + r")\s([0-9]{4})|([0-9]{4})")
 
 
 def is_film(rec: dict) -> bool:
@@ -43,14 +50,15 @@ def is_film(rec: dict) -> bool:
 
 
 def merge(rec: dict) -> dict:
-    rec = dict(rec)
-    alt = {k: rec.pop(k) for k in ALT if k in rec}
-    if alt:
-        rec["alt_titles"] = alt
-    for old, new in RENAMES:
-        if old in rec:
-            rec[new] = rec.pop(old)
-    return rec
+    """Canonical keys with the value of their first present source, alternate titles gathered under one key."""
+    moved = {name for sources in PRECEDENCE.values() for name in sources}
+    out = {k: v for k, v in rec.items() if k not in moved and k not in ALT}
+    for target, sources in PRECEDENCE.items():
+        present = [name for name in sources if name in rec]
+        if present:
+            out[target] = rec[present[0]]
+    titles = {k: rec[k] for k in ALT if k in rec}
+    return out | ({"alt_titles": titles} if titles else {})
 
 
 def imdb_link(rec: dict):
@@ -73,25 +81,27 @@ def joined(v):
     return None
 
 
+def upper_end(line: str) -> str:
+    """A range of dollars reduced to its upper end: all between the first "$" and the last dash that no word follows goes."""
+    first = line.find("$")
+    dashes = [i for i, c in enumerate(line) if i > first >= 0 and c in "-–—" and not "a" <= line[i + 1 : i + 2] <= "z"]
+    return line[:first] + "$" + line[dashes[-1] + 1 :] if dashes else line
+
+
 def money(v, citations: bool):
-    s = joined(v)
-    if s is None:
+    text = joined(v)
+    if text is None:
         return None
-    s = re.sub(r"\$.*[-—–](?![a-z])", "$", s)
+    text = "\n".join(map(upper_end, text.split("\n")))
     if citations:
-        s = re.sub(r"\[\d+\]\s*", "", s)
-    m = re.search(f"({FORM_ONE}|{FORM_TWO})", s, flags=re.IGNORECASE)
-    if not m:
-        return None
-    t = m.group(0)
-    if re.match(r"\$\s*\d+\.?\d*\s*milli?on", t, flags=re.IGNORECASE):
-        return float(re.sub(r"\$|\s|[a-zA-Z]", "", t)) * 10**6
-    if re.match(r"\$\s*\d+\.?\d*\s*billi?on", t, flags=re.IGNORECASE):
-        return float(re.sub(r"\$|\s|[a-zA-Z]", "", t)) * 10**9
-    try:
-        return float(re.sub(r"\$|,", "", t))
-    except ValueError:
-        return None
+        text = re.sub(r"\[\d+\]\s*", "", text)
+    for place in (i for i, c in enumerate(text) if c == "$"):
+        if found := WORDS.match(text, place):
+            return float(found["number"]) * UNITS[found["unit"].lower()]
+        if found := FIGURES.match(text, place):
+            plain = found["number"].replace(",", "")
+            return float(plain) if plain.count(".") < 2 else None
+    return None
 
 
 def release_date(v):

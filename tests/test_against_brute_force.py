@@ -4,12 +4,15 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import os
 import statistics
 from collections import Counter, defaultdict
 
 import pytest
 
 from marquee.plans import jobs
+from marquee.plans.catalog import UnreadableCatalogError, clean_catalog
+from marquee.sources.csv import CATALOG_COLUMNS
 from tests import brute
 from tests.helpers import dicts_as_rows, norm, rows_of, table_rows
 
@@ -165,7 +168,7 @@ def test_rating_counts(spark, root):
 
 def test_movies_with_ratings(spark, root):
     if catalog_fails(root):
-        return
+        pytest.skip("test_unreadable_catalogue_fails_every_job covers this folder")
     counts = brute.rating_counts(rating_rows(root))
     values = sorted({r for _, r in counts})
     names = [f"rating_{v:.1f}".replace(".", "_") for v in values]
@@ -220,7 +223,7 @@ def test_histogram(spark, root):
 
 def test_added_match_reports(spark, root):
     if catalog_fails(root):
-        return
+        pytest.skip("test_unreadable_catalogue_fails_every_job covers this folder")
     w = {r["imdb_id"]: r for r in brute.clean_wiki(wiki_rows(root)) if r["imdb_id"] is not None}
     pairs = []
     for c in brute.clean_catalog(table_rows(root, "movie_metadata")):
@@ -291,7 +294,7 @@ def conflicting(a, c):
 
 def test_match_reports(spark, root):
     if catalog_fails(root):
-        return
+        pytest.skip("test_unreadable_catalogue_fails_every_job covers this folder")
     pairs = brute_pairs(root)
     good = [(a, c) for a, c in pairs if not conflicting(a, c)]
     assert jobs.wiki_catalog_match(spark, root).count() == len(pairs)
@@ -332,7 +335,7 @@ def test_match_reports(spark, root):
 
 def test_unrated_films(spark, root):
     if catalog_fails(root):
-        return
+        pytest.skip("test_unreadable_catalogue_fails_every_job covers this folder")
     rated = {m for u, m, _, _ in rating_rows(root) if u is not None}
     movies = brute.movies(wiki_rows(root), table_rows(root, "movie_metadata"))
     expect = Counter((m["imdb_id"], m["kaggle_id"], m["title"]) for m in movies if m["kaggle_id"] not in rated)
@@ -342,8 +345,8 @@ def test_unrated_films(spark, root):
 def test_coverage_reports(spark, root):
     import re
 
-    one = re.compile(brute.FORM_ONE, re.IGNORECASE)
-    two = re.compile(brute.FORM_TWO, re.IGNORECASE)
+    one = brute.WORDS
+    two = brute.FIGURES
     kept = brute.kept_films(wiki_rows(root)).values()
     cover, unmatched = Counter(), Counter()
     for key in ("Box office", "Budget"):
@@ -411,7 +414,7 @@ def test_stage_counts_alt_titles_and_match_view(spark, root):
         alt[(p, tuple(sorted(found.items())) if found else None)] += 1
     assert rows_of(jobs.wiki_alt_titles(spark, root)) == alt
     if catalog_fails(root):
-        return
+        pytest.skip("test_unreadable_catalogue_fails_every_job covers this folder")
     pairs = brute_pairs(root)
     view = Counter(
         (a["imdb_id"], a["rec_pos"], c["id"], a["title"], c["title"], a["release_date"], c["release_date"],
@@ -458,3 +461,36 @@ def test_records_to_columns(spark, root):
         tuple([row[0], *[brute.compact(json.loads(v)) if v is not None else None for v in row[1:]]]) for row in got.collect()
     )
     assert actual == expect
+
+
+CATALOG_JOBS = [
+    "catalog_clean", "movies_build", "movies_constant_columns", "movies_with_ratings", "wiki_catalog_match", "date_conflicts",
+    "movies_missing_titles", "title_mismatches", "source_pairs", "release_date_pairs", "language_counts", "original_language_counts",
+    "gap_fill_counts", "unrated_films", "etl_stage_counts", "missing_wiki_release_dates", "matched_video_counts", "production_company_pairs",
+]
+
+
+@pytest.mark.parametrize("job", CATALOG_JOBS)
+def test_unreadable_catalogue_fails_every_job(spark, job):
+    root = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    assert jobs.catalog_cast_failures(spark, root).count() > 0
+    with pytest.raises(UnreadableCatalogError):
+        getattr(jobs, job)(spark, root).collect()
+
+
+def test_unreadable_row_without_a_film_id_fails_too(spark):
+    row = {name: None for name in CATALOG_COLUMNS} | {"adult": "False", "budget": "5\n", "id": "1", "popularity": "1.5"}
+    schema = ", ".join(f"`{name}` string" for name in CATALOG_COLUMNS)
+    with pytest.raises(UnreadableCatalogError):
+        clean_catalog(spark.createDataFrame([row], schema))
+
+
+def test_repeated_ratings_and_years(spark, root):
+    rows = rating_rows(root)
+    copies = Counter(rows)
+    assert rows_of(jobs.ratings_repeated_rows(spark, root)) == Counter({norm([*k, n]): 1 for k, n in copies.items() if n > 1})
+    found = jobs.rating_time_profile(spark, root).collect()
+    years = Counter((dt.datetime.fromtimestamp(r[3], dt.UTC).year, r[2]) for r in rows)
+    assert {(r["year"], r["rating"]): r["ratings"] for r in found} == years
+    early = sum(r[2] % 1 != 0 and r[3] < 1_045_526_400 for r in rows)
+    assert sum(r["too_early"] for r in found) == early

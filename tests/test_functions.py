@@ -122,3 +122,8 @@ def test_casts(spark):
         (False, None, None, None),
         (False, 1000.0, 1000, None),
     ]
+
+
+@pytest.mark.parametrize("text, expected", [("1996-0\u0667-14", dt.date(1996, 1, 1)), ("0000", None), ("July 0000", None), ("0000-07-14", None)])
+def test_dates_need_ascii_digits_and_a_real_year(spark, text, expected):
+    assert spark.createDataFrame([(text,)], "t string").select(parse_date("t")).first()[0] == expected

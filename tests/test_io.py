@@ -239,3 +239,18 @@ def test_notebook_mode_creates_once_and_appends(spark, scratch, small_root):
     assert read_target(spark, targets.movies).count() == n_movies
     n_ratings = pq.read_metadata(os.path.join(small_root, "user_ratings.parquet")).num_rows
     assert read_target(spark, targets.ratings).count() == n_ratings
+
+
+def test_failed_replace_keeps_the_old_table_and_failed_create_can_be_retried(spark, scratch):
+    good = spark.range(3)
+    failing = spark.range(3).selectExpr("if(id = 1, raise_error('unreadable'), id) AS id")
+    table = Target.folder(f"{scratch}/table")
+    write_table_replace(good, table)
+    with pytest.raises(Exception):
+        write_table_replace(failing, table)
+    assert read_target(spark, table).count() == 3
+    fresh = Target.folder(f"{scratch}/fresh")
+    with pytest.raises(Exception):
+        write_table_create(failing, fresh)
+    write_table_create(good, fresh)
+    assert read_target(spark, fresh).count() == 3

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from marquee.operators.combine import join_with_suffixes, pivot_counts, rating_column_name
 from marquee.operators.profile import constant_columns, histogram, value_counts
 from marquee.operators.quality import domain_violations
+from marquee.operators.records import key_counts, parse_records
 from marquee.operators.shape import dedup_keep_first, drop_rows_where, drop_sparse_columns
 from marquee.plans import catalog, movies, ratings, wiki
 from marquee.sources.csv import CATALOG_COLUMNS
@@ -245,3 +246,10 @@ def test_hot_film_is_summarised_exactly_with_partial_aggregation(spark):
     assert got["mean_rating"] == pytest.approx(statistics.fmean(hot))
     piv = ratings.rating_counts_pivot(df).where("movieId = 1").first()
     assert sum(v for k, v in piv.asDict().items() if k != "movieId") == 2400
+
+
+def test_repeated_json_key_keeps_its_last_value(spark):
+    rows = spark.createDataFrame([(1, '{"a": 1, "b": 2, "a": 3}')], "rec_pos int, body string")
+    record = parse_records(rows).selectExpr("to_json(record) AS j")
+    assert json.loads(record.first()["j"]) == {"a": 3, "b": 2}
+    assert {r["key_name"]: r["records"] for r in key_counts(parse_records(rows)).collect()} == {"a": 1, "b": 1}
