@@ -7,7 +7,7 @@
 2. Texts with equal sets are one node of the graph from here on. Groups of consecutive signature components are the
    bands; nodes that share a band are candidates.
 3. Candidates are compared on their full sets. In every band a few pivots are compared with the other nodes that
-   aren't in their component yet; pivots then leave the band, and bands within one component are done. Pairs are thus
+   aren't known to be in their component yet; pivots then leave the band, and bands within one component are done. Pairs are thus
    never all written out for a group of copies, yet no link between two components is left unchecked.
 4. A union-find over the confirmed links gives each document the smallest id that it can reach.
 """
@@ -125,6 +125,19 @@ def _compare(words: int, numerator: int, denominator: int):
     return compare
 
 
+def _nearby(links: DataFrame, steps: int = 3) -> DataFrame:
+    """The smallest node within a few links of each node: (node, component).
+
+    A cheap stand-in for the component while links are still being looked for. Where it falls short, more pairs are compared.
+    """
+    both = links.select("a", "b").unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    low = both.groupBy("a").agg(F.min("b").alias("low")).select(F.col("a").alias("node"), F.least("a", "low").alias("component"))
+    for _ in range(steps - 1):
+        reached = both.join(low.withColumnRenamed("node", "b"), "b").select(F.col("a").alias("node"), "component")
+        low = reached.unionByName(low).groupBy("node").agg(F.min("component").alias("component"))
+    return low
+
+
 def near_duplicates(
     docs: DataFrame,
     id_col: str = "doc_id",
@@ -164,16 +177,15 @@ def near_duplicates(
     # Only an id that is repeated with another text has several nodes.
     lowest = member.groupBy("id").agg(F.min("node").alias("a"))
     links = member.join(lowest, "id").where("node <> a").select("a", F.col("node").alias("b")).checkpoint()
-    joined = components(links)
     pivots_per_band = 1
     while not live.isEmpty():
-        home = joined.select(F.col("node").alias("h_node"), "component")
+        home = _nearby(links).select(F.col("node").alias("h_node"), "component")
         placed = live.join(home, F.col("node") == F.col("h_node"), "left").select("band", "node", "n", "weight", F.coalesce("component", "node").alias("component"))
         open_bands = placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("band")
         placed = placed.join(open_bands, "band").checkpoint()
         slot = F.pmod(F.xxhash64("node", F.lit(pivots_per_band)), F.lit(pivots_per_band))
         first = F.max(F.struct("weight", "node", "n", "component")).alias("p")
-        pivots = placed.groupBy("band", slot.alias("slot")).agg(first).select("band", F.col("p.node").alias("p_node"), F.col("p.n").alias("p_n"), F.col("p.component").alias("p_component")).checkpoint()
+        pivots = placed.groupBy("band", slot.alias("slot")).agg(first).select("band", F.col("p.node").alias("p_node"), F.col("p.n").alias("p_n"), F.col("p.component").alias("p_component"))
         # Sets whose sizes differ too much can't be similar enough.
         fits = f"p_component <> component AND {denominator} * least(n, p_n) >= {numerator} * greatest(n, p_n)"
         pairs = placed.join(pivots, "band").where(fits).select(F.least("node", "p_node").alias("a"), F.greatest("node", "p_node").alias("b")).distinct()
@@ -182,12 +194,10 @@ def near_duplicates(
         compared = pairs.join(right, "b").join(left, "a").select("a", "b", "a_text", "b_text").mapInArrow(_compare(words, numerator, denominator), "a long, b long")
         found = compared.distinct().checkpoint()
         live = placed.drop("component").join(pivots.select("band", F.col("p_node").alias("node")), ["band", "node"], "left_anti").checkpoint()
-        if not found.isEmpty():
-            links = links.unionByName(found)
-            joined = components(links)
+        links = links.unionByName(found)
         pivots_per_band *= 4
 
-    placed = member.join(joined, "node", "left").select("id", F.coalesce("component", "node").alias("component"))
+    placed = member.join(components(links), "node", "left").select("id", F.coalesce("component", "node").alias("component"))
     joined = placed.groupBy("id").agg(F.min("component").alias("component"))
     ids = joined.select(F.col("id").alias("g_id"), "component")
     grouped = signed.select("id", "n").join(ids, F.col("id") == F.col("g_id"), "left")
