@@ -12,7 +12,9 @@ The package is a set of ``DataFrame -> DataFrame`` operators that compose with
 - ``marquee.plans``     the film job: clean records, type the catalogue, build ``movies``,
                         count ratings, and the reports around each stage
 
-Everything runs as built-in Spark expressions; there are no Python UDFs.
+- ``marquee.llm``       operators that prepare text and vectors for model training (optional)
+
+The film job runs as built-in Spark expressions, without Python UDFs.
 """
 
 __version__ = "0.1.0"
