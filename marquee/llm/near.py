@@ -6,9 +6,10 @@
    is below the current rank no later rank can change it, so the loop stops after a few steps.
 2. Texts with equal sets are one node of the graph from here on. Groups of consecutive signature components are the
    bands; nodes that share a band are candidates.
-3. Candidates are compared on their full sets. In every band a few pivots are compared with the other nodes that
-   aren't known to be in their component yet; pivots then leave the band, and bands within one component are done. Pairs are thus
-   never all written out for a group of copies, yet no link between two components is left unchecked.
+3. Candidates are compared on their full sets, a block of texts at a time, so a text moves once per block and not once per
+   pair. A block holds nodes that share a band with the same central node, and that node itself, which ties the blocks of a
+   family together. After that, only bands that still hold several components are left; their nodes meet the other
+   blocks of the band. A comparison reports the smallest node that each node is tied to, never all pairs.
 4. A union-find over the confirmed links gives each document the smallest id that it can reach.
 """
 
@@ -29,6 +30,8 @@ from marquee.session import shared_dir
 BANDS, ROWS = 40, 6
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 _CHUNK = 32_768
+# Shingles in a block of texts; a set counts as LEAST_SHINGLES at least, which also bounds the number of texts.
+BLOCK_SHINGLES, LEAST_SHINGLES = 20_000, 100
 
 
 def _fold(values: np.ndarray, x: np.ndarray, owner: np.ndarray) -> None:
@@ -104,38 +107,39 @@ def _sign(words: int, bands: int, rows: int):
     return sign
 
 
-def _compare(words: int, numerator: int, denominator: int):
-    """Keep the pairs whose full shingle sets are similar enough."""
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last: tuple[int, np.ndarray] | None = None
-        for batch in batches:
-            for at in range(0, batch.num_rows, 256):
-                part = batch.slice(at, 256)
-                keep = np.zeros(part.num_rows, dtype=bool)
-                a_ids, a_texts = part.column(0).to_pylist(), part.column(2)
-                for i, right in enumerate(word_hashes(part.column(3))):
-                    if last is None or last[0] != a_ids[i] or last[1] != a_texts[i]:
-                        last = (a_ids[i], a_texts[i], shingles(next(word_hashes(a_texts.slice(i, 1))), words))
-                    left, right = last[2], shingles(right, words)
-                    both = len(np.intersect1d(left, right, assume_unique=True))
-                    keep[i] = denominator * both >= numerator * (len(left) + len(right) - both)
-                yield pa.RecordBatch.from_arrays([part.column(0).filter(pa.array(keep)), part.column(1).filter(pa.array(keep))], names=["a", "b"])
-
-    return compare
+def _overlaps(sets: list[np.ndarray], width: int = 4096) -> np.ndarray:
+    """How many hashes each two sets have in common."""
+    owner = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    _, column, held = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    several = held[column] > 1
+    owner, column = owner[several], (np.cumsum(held > 1) - 1)[column[several]]
+    order = np.argsort(column, kind="stable")
+    owner, column = owner[order], column[order]
+    both = np.zeros((len(sets), len(sets)))
+    for at in range(0, int(column[-1]) + 1 if len(column) else 0, width):
+        part = slice(*np.searchsorted(column, [at, at + width]))
+        holds = np.zeros((len(sets), width), dtype=np.float32)
+        holds[owner[part], column[part] - at] = 1
+        both += holds @ holds.T
+    return both
 
 
-def _nearby(links: DataFrame, steps: int = 3) -> DataFrame:
-    """The smallest node within a few links of each node: (node, component).
+def _compare(words: int, numerator: int, denominator: int):
+    """For the texts of one cell, the smallest node that each node is tied to by links within the cell."""
+
+    def compare(cell: pa.Table) -> pa.Table:
+        nodes = cell.column("node").to_numpy()
+        sets = [shingles(w, words) for chunk in cell.column("text").chunks for w in word_hashes(chunk)]
+        sizes, both = np.array([len(s) for s in sets]), _overlaps(sets)
+        linked = (both > 0) & (denominator * both >= numerator * (sizes[:, None] + sizes - both))
+        np.fill_diagonal(linked, True)
+        lowest, before = nodes, None
+        while before is None or (lowest != before).any():
+            before, lowest = lowest, np.where(linked, lowest, np.iinfo(np.int64).max).min(axis=1)
+        tied = lowest != nodes
+        return pa.table({"a": lowest[tied], "b": nodes[tied]})
 
-    A cheap stand-in for the component while links are still being looked for. Where it falls short, more pairs are compared.
-    """
-    both = links.select("a", "b").unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    low = both.groupBy("a").agg(F.min("b").alias("low")).select(F.col("a").alias("node"), F.least("a", "low").alias("component"))
-    for _ in range(steps - 1):
-        reached = both.join(low.withColumnRenamed("node", "b"), "b").select(F.col("a").alias("node"), "component")
-        low = reached.unionByName(low).groupBy("node").agg(F.min("component").alias("component"))
-    return low
+    return compare
 
 
 def near_duplicates(
@@ -169,33 +173,42 @@ def near_duplicates(
     banded = usable.join(member.where("id = node").select("id", "n"), ["id", "n"]).select(F.col("id").alias("node"), "n", F.explode("bands").alias("band")).distinct()
     shared = banded.groupBy("band").agg(F.count(F.lit(1)).alias("held")).where("held > 1")
     live = banded.join(shared, "band").checkpoint()
-    # A text that shares bands with many others is likely the one that they were copied from, and is compared first.
-    weights = live.groupBy("node").agg(F.sum("held").alias("weight")).checkpoint()
-    live = live.drop("held").join(weights, "node").checkpoint()
+    # A node that shares bands with many others is likely the text that they were copied from. The most central one that a node meets is its home.
+    weights = live.groupBy("node").agg(F.sum("held").alias("weight"))
+    centres = live.join(weights, "node").groupBy("band").agg(F.max(F.struct("weight", "node")).alias("centre"))
+    homes = live.join(centres, "band").groupBy("node").agg(F.max("centre")["node"].alias("home"), F.max("n").alias("n")).checkpoint()
+
+    def chunked(nodes: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+        """Deal the nodes of each key to chunks of bounded size; also the number of chunks by key."""
+        chunks = nodes.groupBy(key).agg(F.ceil(F.sum(F.greatest("n", F.lit(LEAST_SHINGLES))) / BLOCK_SHINGLES).alias("chunks"))
+        return nodes.join(chunks, key).withColumn("chunk", F.pmod(F.xxhash64("node"), "chunks")), chunks
 
-    candidates = texts.where("id IS NOT NULL").join(weights.select(F.col("node").alias("id")), "id", "left_semi").checkpoint()
+    candidates = texts.where("id IS NOT NULL").join(homes.select(F.col("node").alias("id")), "id", "left_semi").checkpoint()
     # Only an id that is repeated with another text has several nodes.
     lowest = member.groupBy("id").agg(F.min("node").alias("a"))
     links = member.join(lowest, "id").where("node <> a").select("a", F.col("node").alias("b")).checkpoint()
-    pivots_per_band = 1
-    while not live.isEmpty():
-        home = _nearby(links).select(F.col("node").alias("h_node"), "component")
-        placed = live.join(home, F.col("node") == F.col("h_node"), "left").select("band", "node", "n", "weight", F.coalesce("component", "node").alias("component"))
-        open_bands = placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("band")
-        placed = placed.join(open_bands, "band").checkpoint()
-        slot = F.pmod(F.xxhash64("node", F.lit(pivots_per_band)), F.lit(pivots_per_band))
-        first = F.max(F.struct("weight", "node", "n", "component")).alias("p")
-        pivots = placed.groupBy("band", slot.alias("slot")).agg(first).select("band", F.col("p.node").alias("p_node"), F.col("p.n").alias("p_n"), F.col("p.component").alias("p_component"))
-        # Sets whose sizes differ too much can't be similar enough.
-        fits = f"p_component <> component AND {denominator} * least(n, p_n) >= {numerator} * greatest(n, p_n)"
-        pairs = placed.join(pivots, "band").where(fits).select(F.least("node", "p_node").alias("a"), F.greatest("node", "p_node").alias("b")).distinct()
-        left = candidates.select(F.col("id").alias("a"), F.col("text").alias("a_text"))
-        right = candidates.select(F.col("id").alias("b"), F.col("text").alias("b_text"))
-        compared = pairs.join(right, "b").join(left, "a").select("a", "b", "a_text", "b_text").mapInArrow(_compare(words, numerator, denominator), "a long, b long")
-        found = compared.distinct().checkpoint()
-        live = placed.drop("component").join(pivots.select("band", F.col("p_node").alias("node")), ["band", "node"], "left_anti").checkpoint()
-        links = links.unionByName(found)
-        pivots_per_band *= 4
+
+    def compared(cells: DataFrame) -> DataFrame:
+        """Links between the texts of each cell; ``cells`` has (cell, node)."""
+        held = cells.join(candidates, F.col("node") == F.col("id")).select("cell", "node", "text")
+        return held.groupBy("cell").applyInArrow(_compare(words, numerator, denominator), "a long, b long").distinct().checkpoint()
+
+    dealt, chunks = chunked(homes, "home")
+    dealt = dealt.checkpoint()
+    central = chunks.where("chunks > 1").select("home", F.explode(F.sequence(F.lit(0).cast("long"), F.col("chunks") - 1)).alias("chunk"), F.col("home").alias("node"))
+    links = links.unionByName(compared(dealt.select("home", "chunk", "node").unionByName(central).distinct().select(F.struct("home", "chunk").alias("cell"), "node")))
+
+    # Nodes of a component form blocks of their own, which needn't meet each other; the others stay in theirs, marked by a negative chunk.
+    found = components(links)
+    joined, _ = chunked(homes.join(found, "node").select("node", "n", "component"), "component")
+    alone = dealt.join(found, "node", "left_anti").select("node", F.col("node").alias("component"), F.struct(F.col("home").alias("key"), (-1 - F.col("chunk")).alias("chunk")).alias("block"))
+    blocks = joined.select("node", "component", F.struct(F.col("component").alias("key"), "chunk").alias("block")).unionByName(alone).checkpoint()
+    placed = live.select("band", "node").join(blocks, "node").checkpoint()
+    met = placed.groupBy("band").agg(F.collect_set("block").alias("met"), F.min("component").alias("low"), F.max("component").alias("high")).where("low < high AND size(met) > 1")
+    partners = placed.join(met, "band").groupBy("node").agg(F.array_distinct(F.flatten(F.collect_set("met"))).alias("met"))
+    apart = "other <> block AND NOT (other.key = block.key AND other.chunk >= 0 AND block.chunk >= 0)"
+    cells = partners.join(blocks, "node").select("node", "block", F.explode("met").alias("other")).where(apart)
+    links = links.unionByName(compared(cells.select(F.struct(F.least("block", "other").alias("x"), F.greatest("block", "other").alias("y")).alias("cell"), "node")))
 
     placed = member.join(components(links), "node", "left").select("id", F.coalesce("component", "node").alias("component"))
     joined = placed.groupBy("id").agg(F.min("component").alias("component"))
