@@ -105,6 +105,21 @@ def test_near_duplicates_equal_brute_force(docs):
     assert all(r.kept == (r.doc_id == r.component_id) for r in got)
 
 
+def test_a_family_over_many_blocks_keeps_every_link(spark, monkeypatch):
+    monkeypatch.setattr(near, "BLOCK_SHINGLES", 400)
+    rng, texts = np.random.default_rng(5), []
+    for i in range(60):
+        # Made-up copies of one text, some too far from all others to be linked.
+        words = base_text(1, 90)
+        for at in rng.integers(0, len(words), i % 8):
+            words[at] = f"edit{i}x{at}"
+        texts.append((i, " ".join(words)))
+    got = near.near_duplicates(spark.createDataFrame(texts, "doc_id long, text string"), words=3, similarity=(85, 100)).collect()
+    expected = near_brute(texts, 3, 85, 100)
+    assert 1 < len({component for _, _, component in expected}) < 60
+    assert {(r.doc_id, r.n_shingles, r.component_id) for r in got} == expected
+
+
 def test_signatures_estimate_similarity_with_less_noise_than_independent_hashes():
     rng, errors = np.random.default_rng(3), []
     for _ in range(60):
