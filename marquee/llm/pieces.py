@@ -1,10 +1,10 @@
 """SentencePiece encoding and decoding as joins.
 
-A text is cut into segments, runs of blanks with the word after them, that no piece crosses. For each different segment of the
-corpus all substrings up to the longest piece are exploded and joined to the piece table; the matches are the edges of
+A text is cut into segments that no piece crosses: runs of letters or of other characters, with the blanks before them. For each
+different segment of the corpus all substrings up to the longest piece are exploded and joined to the piece table; the matches are the edges of
 the segment's lattice. A higher-order ``aggregate`` then folds the lattice to its pieces: by Viterbi's rule for unigram
 models, and by merging the best neighbours first for byte-pair models, whose result isn't a best path. The encoded segments are joined back
-to the documents.
+to the documents; the few that make up much of the corpus are broadcast, so no key of the shuffled join is hot.
 """
 
 from __future__ import annotations
@@ -20,6 +20,8 @@ from pyspark.sql import functions as F
 BLANK = "▁"
 #: Longer segments, such as encoded files in a text, take the library's own encoder: the fold costs the square of the length.
 LONGEST_SEGMENT = 100
+#: A segment is common if it is at least one in so many of the corpus. There can't be more common segments than this number.
+COMMON = 10_000
 
 
 @dataclass(frozen=True)
@@ -42,8 +44,17 @@ class PieceTable:
             raise ValueError(f"{path} has no byte pieces in a row")
         if any(BLANK in piece.lstrip(BLANK) for piece, _, _ in rows):
             raise ValueError(f"{path} has pieces that span words")
+        if any("\n" in piece for piece, _, _ in rows):
+            raise ValueError(f"{path} has pieces with line breaks")
         return PieceTable(rows, first, kind, path)
 
+    @property
+    def segments(self) -> str:
+        """A pattern for the segments of a text, as short as the pieces allow."""
+        if any(len({c.isalpha() for c in piece.lstrip(BLANK)}) > 1 for piece, _, _ in self.rows):
+            return f"(?s){BLANK}*[^{BLANK}]+|{BLANK}+"
+        return rf"(?s){BLANK}*\p{{L}}+|{BLANK}*[^{BLANK}\p{{L}}]+|{BLANK}+"
+
     def frame(self, spark: SparkSession) -> DataFrame:
         return spark.createDataFrame(list(self.rows), "piece string, id int, score double")
 
@@ -64,9 +75,11 @@ _VITERBI = f"""aggregate(sequence(1, n), array(struct(CAST(0 AS double) AS score
 def _long_segments(path: str):
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = sentencepiece.SentencePieceProcessor(model_file=path)
+        # The library puts a blank before every text. A segment's own first blank is left to it; one without gets a line break, which no piece holds, in between.
+        added = len(model.encode("\n"))
         for batch in batches:
-            # The library puts a blank before every text, so the segment's own first one is left to it.
-            ids = [model.encode(s.replace(BLANK, " ")[1:], num_threads=1) for s in batch.column(0).to_pylist()]
+            texts = [s.replace(BLANK, " ") for s in batch.column(0).to_pylist()]
+            ids = [model.encode(s[1:]) if s[0] == " " else model.encode("\n" + s)[added:] for s in texts]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(ids, pa.list_(pa.int32()))], names=["segment", "ids"])
 
     return encode
@@ -79,8 +92,9 @@ def encode_segments(segments: DataFrame, table: PieceTable) -> DataFrame:
     if table.path:
         long = short.where(F.length("segment") > LONGEST_SEGMENT)
         short = short.where(F.length("segment") <= LONGEST_SEGMENT)
-    places = f"flatten(transform(sequence(0, length(segment) - 1), a -> transform(sequence(a + 1, least(a + {longest}, length(segment))), b -> struct(a, b, substring(segment, a + 1, b - a) AS piece))))"
-    edges = short.select("segment", F.explode(F.expr(places)).alias("e")).select("segment", "e.a", "e.b", "e.piece")
+    starts = short.select("segment", F.explode(F.expr("sequence(0, length(segment) - 1)")).alias("a"))
+    spans = starts.select("segment", "a", F.explode(F.expr(f"sequence(a + 1, least(a + {longest}, length(segment)))")).alias("b"))
+    edges = spans.withColumn("piece", F.expr("substring(segment, a + 1, b - a)"))
     # The piece table has the size of the vocabulary, whatever the corpus. A left join keeps segments without any piece.
     joined = edges.join(F.broadcast(table.frame(segments.sparkSession)), "piece", "left").where("id IS NOT NULL OR a = 0 AND b = 1")
     lattice = joined.groupBy("segment").agg(F.collect_list(F.struct(F.expr("a * 1000 + b"), F.struct("score", "id"))).alias("edges"))
@@ -101,10 +115,16 @@ def encode(docs: DataFrame, table: PieceTable, id_col: str = "doc_id", text_col:
     """
     text = F.coalesce(F.col(f"`{text_col}`").cast("string"), F.lit(""))
     marked = F.when(text == "", "").otherwise(F.concat(F.lit(BLANK), F.replace(text, F.lit(" "), F.lit(BLANK))))
-    rows = docs.select(F.col(f"`{id_col}`").alias("id"), F.monotonically_increasing_id().alias("row"), F.regexp_extract_all(marked, F.lit(f"(?s){BLANK}*[^{BLANK}]+|{BLANK}+"), F.lit(0)).alias("segments"))
+    rows = docs.select(F.col(f"`{id_col}`").alias("id"), F.monotonically_increasing_id().alias("row"), F.regexp_extract_all(marked, F.lit(table.segments), F.lit(0)).alias("segments"))
     places = rows.select("id", "row", F.posexplode_outer("segments").alias("pos", "segment"))
-    encoded = encode_segments(places.where("segment IS NOT NULL"), table)
-    parts = places.join(encoded, "segment", "left").groupBy("row", "id").agg(F.sort_array(F.collect_list(F.struct("pos", "ids"))).alias("parts"))
+    counts = places.where("segment IS NOT NULL").groupBy("segment").agg(F.count(F.lit(1)).alias("held")).checkpoint()
+    least = (counts.agg(F.sum("held")).first()[0] or 0) / COMMON
+    encoded = encode_segments(counts, table).join(counts, "segment").checkpoint()
+    common, rare = encoded.where(F.col("held") >= least).drop("held"), encoded.where(F.col("held") < least).drop("held")
+    # The common ones are at most COMMON rows.
+    looked_up = places.join(F.broadcast(common), "segment", "left")
+    others = places.join(F.broadcast(common), "segment", "left_anti").where("segment IS NOT NULL").join(rare, "segment").select(looked_up.columns)
+    parts = looked_up.where("ids IS NOT NULL OR segment IS NULL").unionByName(others).groupBy("row", "id").agg(F.sort_array(F.collect_list(F.struct("pos", "ids"))).alias("parts"))
     return parts.select(F.col("id").alias(id_col), F.flatten(F.filter("parts.ids", lambda x: x.isNotNull())).alias("ids"))
 
 
