@@ -17,11 +17,13 @@ import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marquee.session import new_output_dir
+
 BLANK = "▁"
 #: Longer segments, such as encoded files in a text, take the library's own encoder: the fold costs the square of the length.
 LONGEST_SEGMENT = 100
 #: A segment is common if it is at least one in so many of the corpus. There can't be more common segments than this number.
-COMMON = 10_000
+COMMON = 100_000
 
 
 @dataclass(frozen=True)
@@ -115,7 +117,10 @@ def encode(docs: DataFrame, table: PieceTable, id_col: str = "doc_id", text_col:
     """
     text = F.coalesce(F.col(f"`{text_col}`").cast("string"), F.lit(""))
     marked = F.when(text == "", "").otherwise(F.concat(F.lit(BLANK), F.replace(text, F.lit(" "), F.lit(BLANK))))
-    rows = docs.select(F.col(f"`{id_col}`").alias("id"), F.monotonically_increasing_id().alias("row"), F.regexp_extract_all(marked, F.lit(table.segments), F.lit(0)).alias("segments"))
+    # Row numbers are written down, as two branches below read them and a second reading of ``docs`` could number its rows anew.
+    numbered = new_output_dir(docs.sparkSession, "numbered-texts")
+    docs.select(F.col(f"`{id_col}`").alias("id"), F.monotonically_increasing_id().alias("row"), marked.alias("text")).write.parquet(numbered)
+    rows = docs.sparkSession.read.parquet(numbered).select("id", "row", F.regexp_extract_all("text", F.lit(table.segments), F.lit(0)).alias("segments"))
     places = rows.select("id", "row", F.posexplode_outer("segments").alias("pos", "segment"))
     counts = places.where("segment IS NOT NULL").groupBy("segment").agg(F.count(F.lit(1)).alias("held")).checkpoint()
     least = (counts.agg(F.sum("held")).first()[0] or 0) / COMMON
@@ -133,9 +138,10 @@ def decode(encoded: DataFrame, table: PieceTable, id_col: str = "doc_id") -> Dat
     spark = encoded.sparkSession
     hexed = table.frame(spark).select("id", F.hex(F.encode(F.replace("piece", F.lit(BLANK), F.lit(" ")), "UTF-8")).alias("hex"))
     raw = spark.range(256).select((F.col("id") + table.first_byte).cast("int").alias("id"), F.lpad(F.hex("id"), 2, "0").alias("hex"))
-    rows = encoded.select(F.col(f"`{id_col}`").alias("doc"), F.monotonically_increasing_id().alias("row"), "ids")
-    places = rows.select("doc", "row", F.posexplode_outer("ids").alias("pos", "id"))
-    parts = places.join(F.broadcast(hexed.unionByName(raw)), "id", "left").groupBy("row", "doc").agg(F.sort_array(F.collect_list(F.struct("pos", "hex"))).alias("parts"))
-    text = F.decode(F.unhex(F.array_join("parts.hex", "")), "UTF-8")
+    # One array for the whole vocabulary, with the piece of id i at place i; control pieces leave gaps.
+    places = hexed.unionByName(raw).join(spark.range(1 + max([table.first_byte + 255, *(i for _, i, _ in table.rows)])).select(F.col("id").cast("int")), "id", "right")
+    by_id = places.agg(F.sort_array(F.collect_list(F.struct("id", F.coalesce("hex", F.lit("")).alias("hex")))).alias("all")).select("all.hex")
+    rows = encoded.select(F.col(f"`{id_col}`").alias("doc"), "ids", by_id.scalar().alias("by_id"))
+    text = F.decode(F.unhex(F.expr("array_join(transform(ids, i -> get(by_id, i)), '')")), "UTF-8")
     # The first blank was added when encoding.
-    return parts.select(F.col("doc").alias(id_col), F.substring(text, 2, 2**31 - 1).alias("text"))
+    return rows.select(F.col("doc").alias(id_col), F.substring(text, 2, 2**31 - 1).alias("text"))
