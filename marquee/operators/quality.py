@@ -42,15 +42,13 @@ def column_mismatches(df: DataFrame, a: str, b: str) -> DataFrame:
 
 
 def compare_sources(
-    df: DataFrame, x: str, y: str, fill: float | None = None, where: Column | None = None, names: tuple[str, str] = ("x", "y")
+    df: DataFrame, x: str, y: str, fill: float | None = None, by: tuple[str, ...] = (), names: tuple[str, str] = ("x", "y")
 ) -> DataFrame:
-    """Paired values of two columns with their frequency; ``fill`` replaces NULLs after ``where``."""
-    if where is not None:
-        df = df.where(F.coalesce(where, F.lit(False)))
+    """Paired values of two columns with their frequency, per value of the columns ``by``; ``fill`` replaces NULLs."""
     xs, ys = col(x), col(y)
     if fill is not None:
         xs, ys = F.coalesce(xs, F.lit(fill)), F.coalesce(ys, F.lit(fill))
-    return df.select(xs.alias(names[0]), ys.alias(names[1])).groupBy(*names).agg(F.count(F.lit(1)).alias("pairs"))
+    return df.select(*map(col, by), xs.alias(names[0]), ys.alias(names[1])).groupBy(*by, *names).agg(F.count(F.lit(1)).alias("pairs"))
 
 
 def date_conflict_condition(a: str, after: str, b: str, before: str) -> Column:

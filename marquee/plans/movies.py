@@ -92,23 +92,14 @@ def title_mismatch_report(pairs: DataFrame) -> DataFrame:
 
 def source_pair_report(pairs: DataFrame) -> DataFrame:
     """Paired (record, catalogue) runtime, budget and revenue values, NULL read as 0, with counts."""
-    view = match_view(pairs).select(
-        F.col("running_time").cast("double").alias("rt_w"), F.col("runtime").cast("double").alias("rt_k"),
-        F.col("budget_wiki").cast("double").alias("b_w"), F.col("budget_kaggle").cast("double").alias("b_k"),
-        F.col("box_office").cast("double").alias("r_w"), F.col("revenue").cast("double").alias("r_k"),
-    )
-    parts = [
-        ("runtime", "rt_w", "rt_k", None),
-        ("budget", "b_w", "b_k", None),
-        ("revenue", "r_w", "r_k", F.col("r_w") < F.lit(1e9)),
+    measures = (("runtime", "running_time", "runtime"), ("budget", "budget_wiki", "budget_kaggle"), ("revenue", "box_office", "revenue"))
+    values = [
+        F.struct(F.lit(measure).alias("measure"), F.col(wiki).cast("double").alias("wiki"), F.col(kaggle).cast("double").alias("kaggle"))
+        for measure, wiki, kaggle in measures
     ]
-    out = None
-    for measure, w, k, where in parts:
-        p = compare_sources(view, w, k, fill=0.0, where=where, names=("wiki_value", "kaggle_value")).select(
-            F.lit(measure).alias("measure"), "wiki_value", "kaggle_value", "pairs"
-        )
-        out = p if out is None else out.unionByName(p)
-    return out
+    # One row per film and measure, so the films are matched and counted once for all three.
+    rows = match_view(pairs).select(F.inline(F.array(*values))).where("measure <> 'revenue' OR wiki < 1e9")
+    return compare_sources(rows, "wiki", "kaggle", fill=0.0, by=("measure",), names=("wiki_value", "kaggle_value"))
 
 
 def release_date_pair_report(pairs: DataFrame) -> DataFrame:
