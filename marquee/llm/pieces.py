@@ -133,15 +133,15 @@ def encode(docs: DataFrame, table: PieceTable, id_col: str = "doc_id", text_col:
     return parts.select(F.col("id").alias(id_col), F.flatten(F.filter("parts.ids", lambda x: x.isNotNull())).alias("ids"))
 
 
-def decode(encoded: DataFrame, table: PieceTable, id_col: str = "doc_id") -> DataFrame:
-    """The text of every row of ``ids``: ``id_col`` and ``text``. A row without ids is the empty text; ids of control pieces write nothing."""
+def decode(encoded: DataFrame, table: PieceTable) -> DataFrame:
+    """``encoded`` with the text of every row's ``ids`` in ``text``. A row without ids is the empty text; ids of control pieces write nothing."""
     spark = encoded.sparkSession
     hexed = table.frame(spark).select("id", F.hex(F.encode(F.replace("piece", F.lit(BLANK), F.lit(" ")), "UTF-8")).alias("hex"))
     raw = spark.range(256).select((F.col("id") + table.first_byte).cast("int").alias("id"), F.lpad(F.hex("id"), 2, "0").alias("hex"))
     # One array for the whole vocabulary, with the piece of id i at place i; control pieces leave gaps.
     places = hexed.unionByName(raw).join(spark.range(1 + max([table.first_byte + 255, *(i for _, i, _ in table.rows)])).select(F.col("id").cast("int")), "id", "right")
     by_id = places.agg(F.sort_array(F.collect_list(F.struct("id", F.coalesce("hex", F.lit("")).alias("hex")))).alias("all")).select("all.hex")
-    rows = encoded.select(F.col(f"`{id_col}`").alias("doc"), "ids", by_id.scalar().alias("by_id"))
-    text = F.decode(F.unhex(F.expr("array_join(transform(ids, i -> get(by_id, i)), '')")), "UTF-8")
+    rows = encoded.withColumn("__by_id", by_id.scalar())
+    text = F.decode(F.unhex(F.expr("array_join(transform(ids, i -> get(__by_id, i)), '')")), "UTF-8")
     # The first blank was added when encoding.
-    return rows.select(F.col("doc").alias(id_col), F.substring(text, 2, 2**31 - 1).alias("text"))
+    return rows.withColumn("text", F.substring(text, 2, 2**31 - 1)).drop("__by_id")

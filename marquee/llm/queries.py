@@ -55,10 +55,10 @@ def document_pieces(spark: SparkSession, root: str) -> DataFrame:
     docs, table = read_table(spark, root, "documents").select("doc_id", "text"), pieces.PieceTable.load(_tokenizer("piece_bpe_32k.model"))
     encoded = pieces.encode(docs, table).checkpoint()
     # Texts are compared by digest, so that no text has to be moved to its other copy.
-    back = pieces.decode(encoded, table).select("doc_id", F.sha2("text", 256).alias("digest"))
-    given = docs.select("doc_id", F.sha2(F.coalesce("text", F.lit("")), 256).alias("given")).distinct()
-    same = back.join(given, "doc_id").groupBy("doc_id").agg(F.bool_or(F.col("digest") == F.col("given")).alias("decoded"))
-    return encoded.select("doc_id", F.size("ids").cast("long").alias("n_pieces"), "ids").join(same, "doc_id")
+    back = pieces.decode(encoded, table).withColumn("digest", F.sha2("text", 256))
+    given = docs.select(F.col("doc_id").alias("given_id"), F.sha2(F.coalesce("text", F.lit("")), 256).alias("given")).distinct()
+    same = F.col("doc_id").eqNullSafe(F.col("given_id")) & (F.col("digest") == F.col("given"))
+    return back.join(given, same, "left").select("doc_id", F.size("ids").cast("long").alias("n_pieces"), "ids", F.col("given").isNotNull().alias("decoded"))
 
 
 def packed_documents(spark: SparkSession, root: str) -> DataFrame:

@@ -201,7 +201,7 @@ def test_pieces_equal_the_library_and_decode(spark):
     encoded = pieces.encode(df, table)
     model = sentencepiece.SentencePieceProcessor(model_file=PIECES)
     assert {r.doc_id: r.ids for r in encoded.collect()} == {i: model.encode(t or "") for i, t in texts}
-    assert dict(rows(pieces.decode(encoded, table))) == {i: t or "" for i, t in texts}
+    assert dict(rows(pieces.decode(encoded, table).select("doc_id", "text"))) == {i: t or "" for i, t in texts}
 
 
 def test_unigram_lattice_takes_the_best_path(spark):
