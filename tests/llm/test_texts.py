@@ -143,6 +143,12 @@ def test_repeated_passages_lose_later_occurrences(spark):
     assert Counter(rows(got)) == Counter(expect)
 
 
+def test_short_texts_go_where_an_earlier_text_is_the_same(spark):
+    texts = [(1, "a\nb"), (2, "a\nb"), (3, "a"), (4, "a"), (5, "b"), (6, " "), (7, " "), (8, "x\na\nb\ny"), (9, None), (10, None)]
+    got = {r.doc_id: (r.text, r.n_lines, r.removed) for r in lines.dedup_lines(spark.createDataFrame(texts, "doc_id long, text string")).collect()}
+    assert got == {i: (t, len(t.split("\n")) if t else 0, []) for i, t in texts} | {2: ("", 2, [0, 1]), 4: ("", 1, [0])}
+
+
 def test_patterns_equal_plain_regular_expressions():
     rng = np.random.default_rng(4)
     for _ in range(3000):
