@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from marquee.llm.hashing import text_bytes, words
 
 PASSAGE_WORDS = 100
-MAX_PASSAGES = 64
+SCORED_PASSAGES = 16_384  # passages after which a group of texts is scored; bounds memory, not texts
 
 # Bytes by kind: 26 letters of either case, each ASCII punctuation mark, and one kind each for digits, blanks,
 # line breaks, bytes beyond ASCII and other control bytes.
@@ -41,17 +41,13 @@ FEATURES = 63 + 64 + 5
 
 
 def encode_passages(data: np.ndarray) -> np.ndarray:
-    """Features of every passage of one text, one row each; a text without words has a single row of zeros.
-
-    Passages hold ``PASSAGE_WORDS`` words, or more where the text would otherwise have over ``MAX_PASSAGES`` of them.
-    """
+    """Features of every passage of ``PASSAGE_WORDS`` words of one text, one row each; a text without words has a single row of zeros."""
     start, hashes = words(data)
     n = len(hashes)
     if n == 0:
         return np.zeros((1, FEATURES), dtype=np.float32)
-    size = max(PASSAGE_WORDS, -(-n // MAX_PASSAGES))
-    count = -(-n // size)
-    cuts = np.append(start[::size], len(data))
+    count = -(-n // PASSAGE_WORDS)
+    cuts = np.append(start[::PASSAGE_WORDS], len(data))
     cuts[0] = 0
     length = np.diff(cuts)
     place = np.repeat(np.arange(count), length)
@@ -59,7 +55,7 @@ def encode_passages(data: np.ndarray) -> np.ndarray:
     classes = _CLASS[data]
     pairs = np.bincount(place[1:] * 64 + classes[:-1] * 8 + classes[1:], minlength=count * 64).reshape(count, 64)
 
-    owner = np.arange(n) // size
+    owner = np.arange(n) // PASSAGE_WORDS
     n_words = np.bincount(owner, minlength=count)
     order = np.lexsort((hashes, owner))
     fresh = np.append(True, (np.diff(hashes[order]) != 0) | (np.diff(owner[order]) != 0))
@@ -115,12 +111,15 @@ class AttentionModel:
 
         @F.arrow_udf("double")
         def score(texts: pa.Array) -> pa.Array:
-            out = []
-            for at in range(0, len(texts), 512):
-                bags = [encode_passages(data) for data in text_bytes(texts.slice(at, 512))]
-                first = np.cumsum([0, *map(len, bags[:-1])])
-                out.append(self.forward(np.concatenate(bags), first)["score"])
-            return pa.array(np.concatenate(out) if out else np.empty(0))
+            out, bags, held = [np.empty(0)], [], 0
+            for i, data in enumerate(text_bytes(texts), 1):
+                bags.append(encode_passages(data))
+                held += len(bags[-1])
+                if held >= SCORED_PASSAGES or len(bags) == 512 or i == len(texts):
+                    first = np.cumsum([0, *map(len, bags[:-1])])
+                    out.append(self.forward(np.concatenate(bags), first)["score"])
+                    bags, held = [], 0
+            return pa.array(np.concatenate(out))
 
         return score
 
@@ -148,9 +147,10 @@ def fit(bags: list[np.ndarray], labels: np.ndarray, hidden: int = 32, epochs: in
     return model
 
 
-def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "quality", max_docs: int = 6_000) -> AttentionModel:
-    """Fit the model on at most ``max_docs`` labelled documents, chosen by a hash of their id.
+def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "quality", max_docs: int = 6_000, max_bytes: int = 100_000_000) -> AttentionModel:
+    """Fit the model on at most ``max_docs`` labelled documents, the first by a hash of their id.
 
+    Of these, only the first whose texts hold ``max_bytes`` together are used, but at least one. Each is read as a whole.
     Labels are 0 or 1; rows without a label, an id or a document take no part, and an id labelled twice counts once.
     """
     usable = labels.where(F.col(label_col).isin(0, 1) & F.col(id_col).isNotNull()).select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("label"))
@@ -162,6 +162,11 @@ def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
 
     # At most max_docs ids and labels are sent to the executors.
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text")).join(F.broadcast(chosen), "id")
+    key = F.xxhash64("id")
+    sizes = texts.groupBy(key.alias("key")).agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0))).alias("size")).toArrow().sort_by("key")
+    fitting = int((np.cumsum(sizes.column("size").to_numpy()) <= max_bytes).sum())
+    if fitting < len(sizes):
+        texts = texts.where(key <= sizes.column("key")[max(fitting - 1, 0)].as_py())
     table = texts.select("id", "label", encoded("text").alias("bag")).toArrow().sort_by("id")
     bags = [np.frombuffer(b, dtype=np.float16).reshape(-1, FEATURES).astype(np.float32) for b in table.column("bag").to_pylist()]
     return fit(bags, table.column("label").to_numpy().astype(float))

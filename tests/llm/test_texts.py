@@ -238,6 +238,22 @@ def test_quality_learns_from_document_labels(spark):
     assert all(0 <= r.quality <= 1 for r in scored)
 
 
+def test_a_passage_has_the_same_features_in_a_short_and_a_long_text():
+    text, bad = base_text(1, 20_000), ["###"] * 100
+    encode = lambda words: quality.encode_passages(np.frombuffer(" ".join(words).encode(), np.uint8))
+    short, long = encode([*text[4900:5000], *bad, *text[5000:5100]]), encode([*text[:5000], *bad, *text[5000:]])
+    whole_length = quality.FEATURES - 4
+    assert len(long) == 201
+    assert np.array_equal(np.delete(short[1], whole_length), np.delete(long[50], whole_length))
+
+
+def test_training_takes_whole_documents_up_to_a_size(spark, monkeypatch):
+    df = spark.createDataFrame([(i, "word " * 200, 1) for i in range(10)], "doc_id long, text string, quality int")
+    monkeypatch.setattr(quality, "fit", lambda bags, labels: [len(b) for b in bags])
+    train = lambda size: quality.train(df.drop("quality"), df.drop("text"), max_bytes=size)
+    assert (train(10_000), train(3_500), train(10)) == ([2] * 10, [2] * 3, [2])
+
+
 def test_empty_tables(empty):
     assert exact.exact_groups(empty).count() == near.near_duplicates(empty).count() == lines.dedup_lines(empty).count() == 0
     assert packing.pack_documents(empty, WORDS).count() == token_counts.count_tokens(empty, WORDS).count() == 0
