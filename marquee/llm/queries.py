@@ -45,9 +45,9 @@ def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
     return neighbours.nearest(vectors, vectors.where("vec_id % 100 = 0"))
 
 
-def line_token_counts(spark: SparkSession, root: str) -> DataFrame:
-    """Tokens of every line of every document."""
-    return token_counts.count_tokens(read_table(spark, root, "documents"), _tokenizer("word_bpe_49k.json"))
+def section_token_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Tokens of every 1,000 characters of every document; a token cut by a bound belongs to the section where it starts."""
+    return token_counts.count_tokens(read_table(spark, root, "documents"), _tokenizer("word_bpe_49k.json"), token_counts.range_sections(1_000))
 
 
 def document_pieces(spark: SparkSession, root: str) -> DataFrame:

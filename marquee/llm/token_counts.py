@@ -72,6 +72,12 @@ def line_sections(text: str = "text") -> str:
     return f"aggregate(split({text}, '\\\\n', -1), named_struct('at', 0, 's', CAST(array() AS array<struct<start:int,end:int>>)), (a, x) -> {step}, a -> a.s)"
 
 
+def range_sections(size: int, text: str = "text") -> str:
+    """SQL for a text column cut into sections of ``size`` characters, the last one shorter; an empty or null text has one empty section."""
+    end = f"length(coalesce({text}, ''))"
+    return f"transform(sequence(0, greatest({end} - 1, 0), {size}), at -> named_struct('start', at, 'end', least(at + {size}, {end})))"
+
+
 def count_tokens(docs: DataFrame, tokenizer: str, sections: str | None = None, rule: str = "start", id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Tokens per section of every document: ``id_col``, ``section`` (from 0), ``start``, ``end`` (characters) and ``tokens``.
 

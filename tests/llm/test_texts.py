@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from marquee.llm import chat, exact, lines, near, packing, pieces, pii, quality, token_counts
+from marquee.llm import chat, exact, lines, near, packing, pieces, pii, quality, queries, token_counts
 from marquee.llm.graph import components
 
 TOKENIZERS = os.environ["TOKENIZER_DIR"]
@@ -201,6 +201,17 @@ def test_token_counts_add_up_and_follow_the_rule(spark, rule):
     assert got[0] == {"start": 1, "most": 1, "end": 0}[rule]
 
 
+def test_fixed_ranges_cut_tokens_and_cover_the_text(spark, scratch):
+    texts = [(1, "x " * 495 + "wort international words"), (2, None), (3, ""), (4, "é" * 1000)]
+    spark.createDataFrame(texts, "doc_id long, text string").write.parquet(os.path.join(scratch, "documents.parquet"))
+    got = sorted((r.doc_id, r.section, r.start, r.end, r.tokens) for r in queries.section_token_counts(spark, scratch).collect())
+    encode = lambda text: Tokenizer.from_file(WORDS).encode(text, add_special_tokens=False).offsets
+    inside = [a < 1000 for a, _ in encode(texts[0][1])]
+    assert any(a < 1000 < b for a, b in encode(texts[0][1]))
+    assert [g[:4] for g in got] == [(1, 0, 0, 1000), (1, 1, 1000, 1014), (2, 0, 0, 0), (3, 0, 0, 0), (4, 0, 0, 1000)]
+    assert [g[4] for g in got] == [sum(inside), len(inside) - sum(inside), 0, 0, len(encode("é" * 1000))]
+
+
 def test_pieces_equal_the_library_and_decode(spark):
     texts = [(1, " a  b\n\tx ａ  "), (2, None), (3, ""), (4, "   "), (5, "a" * 30 + "xy" * 100), (6, "hello <s> <0x0A> 😀 naïve unhappiness  ")]
     df, table = spark.createDataFrame([(*t, 0) for t in texts], "doc_id long, text string, ids int"), pieces.PieceTable.load(PIECES)
