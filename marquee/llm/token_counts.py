@@ -1,8 +1,9 @@
-"""Token counts per section of a document, from one encoding of the whole document.
+"""Token counts per section of a document, from the tokens of the whole document.
 
-Encoding sections one by one gives other tokens than the document has. Here each document is encoded once, its token
-character spans are joined to the section intervals, and a token that crosses a boundary goes to one section by an explicit
-rule, so the counts of all sections add up to the tokens of the document.
+Encoding sections one by one gives other tokens than the document has. Here the character spans of the document's tokens are
+joined to the section intervals, and a token that crosses a boundary goes to one section by an explicit rule, so the counts of
+all sections add up to the tokens of the document. The spans come from a table of words, each encoded once and moved to
+where it stands; a word tokenizer never merges across blanks, so they equal those of the whole text encoded at once.
 """
 
 from __future__ import annotations
@@ -81,7 +82,7 @@ def range_sections(size: int, text: str = "text") -> str:
 def count_tokens(docs: DataFrame, tokenizer: str, sections: str | None = None, rule: str = "start", id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Tokens per section of every document: ``id_col``, ``section`` (from 0), ``start``, ``end`` (characters) and ``tokens``.
 
-    ``tokenizer`` is the path of a ``tokenizers`` file. ``sections`` is SQL over the columns of ``docs`` for an array of
+    ``tokenizer`` is the path of a ``tokenizers`` file whose tokens never span a blank; others are refused. ``sections`` is SQL over the columns of ``docs`` for an array of
     (start, end), ascending and without overlap; by default, lines. Tokens outside all sections are
     reported as section -1, so a document's counts always add up.
 

@@ -16,6 +16,7 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from marquee.llm import chat, exact, lines, near, packing, pieces, pii, quality, queries, token_counts
 from marquee.llm.graph import components
+from marquee.llm.tokens import word_encoder
 
 TOKENIZERS = os.environ["TOKENIZER_DIR"]
 WORDS = os.path.join(TOKENIZERS, "word_bpe_49k.json")
@@ -201,6 +202,12 @@ def test_token_counts_add_up_and_follow_the_rule(spark, rule):
     assert got[0] == {"start": 1, "most": 1, "end": 0}[rule]
 
 
+def test_spans_from_the_word_table_equal_one_encoding_of_the_text():
+    text = "Plain, naïve  words\n\tSTRASSE straße 😀😀 e\u0301te\u0301 ａｂ don't re-use x=3.14;\r\n 漢字 かな\u00a0end " + "long" * 50
+    encoded = Tokenizer.from_file(WORDS).encode(text, add_special_tokens=False)
+    assert word_encoder(WORDS).spans(text).tolist() == [list(span) for span in encoded.offsets]
+
+
 def test_fixed_ranges_cut_tokens_and_cover_the_text(spark, scratch):
     texts = [(1, "x " * 495 + "wort international words"), (2, None), (3, ""), (4, "é" * 1000)]
     spark.createDataFrame(texts, "doc_id long, text string").write.parquet(os.path.join(scratch, "documents.parquet"))
