@@ -65,8 +65,8 @@ def pattern_spans(text: str) -> list[Span]:
     return sorted(found, key=lambda s: (s[0], s[2]))
 
 
-MAX_TOKENS = 5
-_REACH = 3  # tokens on either side of one with a digit or at-sign
+MAX_TOKENS = 9  # a spelled-out address whose host has four parts, each "(dot)" being a token
+_BEFORE, _AFTER = 3, MAX_TOKENS - 2  # tokens on either side of one with a digit or at-sign
 _LONGEST = 64  # characters of a token that can be part of an entity
 _ANCHOR = re.compile(r"(?:[0-9@]|[(\[]at[)\]])\S*")
 _TOKEN = re.compile(r"\S+")
@@ -77,11 +77,12 @@ _IP_FORM = re.compile(r"(\d{1,3})(?:\[\.\]|\(\.\)|\.)(\d{1,3})(?:\[\.\]|\(\.\)|\
 _CARD_FORM = re.compile(r"\d{4}([ .-]?)\d{4}\1\d{4}\1\d{2,7}")
 _PHONE_FORM = re.compile(r"(?:\+?\d{1,3}[ .-])?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}")
 _CUES = (("mail", "e-mail", "email", "contact"), ("ip", "host", "address", "server"), ("card", "visa", "credit"), ("phone", "tel", "call", "mobile", "fax"))
-N_FEATURES = 23
+_DOTS = ("(dot)", "[dot]")
+N_FEATURES = 19 + MAX_TOKENS
 
 
-def features(span: str, tokens: int, before: str) -> list[int]:
-    """The features that a whole candidate span has, given the word before it."""
+def features(span: str, tokens: int, before: str, after: str) -> list[int]:
+    """The features that a whole candidate span has, given the words before and after it."""
     digits = _digits(span)
     ip = _IP_FORM.fullmatch(span)
     card = _CARD_FORM.fullmatch(span) is not None
@@ -102,6 +103,7 @@ def features(span: str, tokens: int, before: str) -> list[int]:
         any(c in "=/$%#_:" for c in span),
         *(tokens == n for n in range(1, MAX_TOKENS + 1)),
         *(before in words for words in _CUES),
+        after in _DOTS,
     ]
     return [i for i, yes in enumerate(has) if yes]
 
@@ -115,15 +117,15 @@ def stretches(text: str) -> Iterator[list[tuple[int, int]]]:
         while start > at and not text[start - 1].isspace():
             start -= 1
         floor = run[-1][1] if run else at
-        low = max(floor, start - _REACH * _LONGEST)
-        before = [m.span() for m in _TOKEN.finditer(text, low, start) if m.start() == 0 or text[m.start() - 1].isspace()][-_REACH:]
+        low = max(floor, start - _BEFORE * _LONGEST)
+        before = [m.span() for m in _TOKEN.finditer(text, low, start) if m.start() == 0 or text[m.start() - 1].isspace()][-_BEFORE:]
         if run and text[run[-1][1] : (before[0][0] if before else start)].strip():
             yield run
             run = []
         run += [*before, (start, anchor.end())]
         at = anchor.end()
         # Tokens after the anchor, unless the next anchor is among them and brings its own.
-        after = [m.span() for m in _TOKEN.finditer(text, at, min(len(text), at + _REACH * _LONGEST)) if m.end() == len(text) or text[m.end() : m.end() + 1].isspace()][:_REACH]
+        after = [m.span() for m in _TOKEN.finditer(text, at, min(len(text), at + _AFTER * _LONGEST)) if m.end() == len(text) or text[m.end() : m.end() + 1].isspace()][:_AFTER]
         for span in after:
             if _ANCHOR.search(text, *span):
                 break
@@ -145,7 +147,8 @@ def candidates(text: str, run: list[tuple[int, int]]) -> list[tuple[int, int, in
             part = text[a:b] if b - a <= MAX_TOKENS * _LONGEST else text[a : a + MAX_TOKENS * _LONGEST]
             left, right = len(part) - len(part.lstrip(_OPENING)), len(part) - len(part.rstrip(_CLOSING))
             span = part[left : len(part) - right]
-            found.append((i, j, a + left, b - right, features(" ".join(span.split()), j - i, before)))
+            after = text[run[j][0] : run[j][1]] if j < len(run) and run[j][1] - run[j][0] == len(_DOTS[0]) else ""
+            found.append((i, j, a + left, b - right, features(" ".join(span.split()), j - i, before, after)))
             if run[i][1] - run[i][0] > _LONGEST:
                 break
     return found
@@ -232,7 +235,10 @@ def examples(n: int = 300, seed: int = 5) -> Iterator[tuple[str, list[Span]]]:
         return pick([f"({a}) {b}-{c}", f"{a}-{b}-{c}", f"{a}.{b}.{c}", f"+1 ({a}) {b}-{c}", f"1 {a} {b} {c}", f"{a} {b} {c}"])
 
     entities = (
-        lambda: pick(["{0}.{3}@{1}.{2}", "{0} (at) {1} (dot) {2}", "{0}[at]{1}.{2}", "{0} [at] {1} [dot] {2}", "{0}@{1}.{2}"]).format(word(), word(), pick(["com", "org", "net"]), number(2)),
+        lambda: pick([
+            "{0}.{3}@{1}.{2}", "{0} (at) {1} (dot) {2}", "{0}[at]{1}.{2}", "{0} [at] {1} [dot] {2}", "{0}@{1}.{2}",
+            "{0} (at) {1} (dot) co (dot) {4}", "{0} [at] {5} [dot] {1} [dot] {2}", "{0} (at) {5} (dot) {1} (dot) co (dot) {4}",
+        ]).format(word(), word(), pick(["com", "org", "net"]), number(2), pick(["uk", "jp", "nz"]), word()),
         lambda: pick([".", "[.]", "(.)"]).join((byte(), byte(), byte(), byte())),
         lambda: card(True),
         phone,

@@ -169,6 +169,14 @@ def test_span_field_finds_held_out_forms_and_leaves_lookalikes():
     assert right >= 0.95 * all_of_them and wrong <= 0.02 * all_of_them
 
 
+@pytest.mark.parametrize("address", ["jo (at) example (dot) co (dot) uk", "jo [at] mail [dot] example [dot] org", "jo (at) mail (dot) example (dot) co (dot) uk", "jo (at) ex4mple (dot) co (dot) uk"])
+def test_spelled_out_addresses_are_found_whole(address):
+    # Made-up addresses.
+    for before, after in (("", ""), ("please write to ", " before the end of the week"), ("mail: ", ", or call 12 people")):
+        text = before + address + after
+        assert pii.added_spans(text, pii.trained_field(), []) == [(len(before), len(before) + len(address), 0)]
+
+
 def test_masking(docs):
     masked = pii.mask_personal_data(docs)
     assert masked.columns == docs.columns
