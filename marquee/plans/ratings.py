@@ -56,7 +56,8 @@ def orphan_ratings(ratings: DataFrame, catalog: DataFrame) -> DataFrame:
     # Users are counted only for the few films that turn out to have no row.
     rated = ratings.select("movieId").distinct()
     orphans = rated.join(ids, F.col("movieId").cast("string") == F.col("id_text"), "left_anti")
-    orphan_rows = ratings.join(orphans, "movieId")
+    # Ratings without a film id have no row either.
+    orphan_rows = ratings.join(orphans.withColumnRenamed("movieId", "orphan_id"), F.col("movieId").eqNullSafe(F.col("orphan_id")))
     return orphan_rows.groupBy("movieId").agg(F.count(F.lit(1)).alias("rows"), F.count_distinct("userId").alias("users"))
 
 

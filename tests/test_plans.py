@@ -7,7 +7,7 @@ import re
 
 import pytest
 
-from marquee.plans import jobs
+from marquee.plans import jobs, ratings
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas", "PythonUDF")
 SIDE_EFFECT_FREE = [
@@ -47,3 +47,9 @@ def test_film_filter_reads_keys_at_the_scan(spark, small_root):
     plan = plan_text(jobs.wiki_film_filter(spark, small_root))
     scan = next(line for line in plan.splitlines() if "FileScan parquet" in line)
     assert "DataFilters" in scan and "from_json" not in scan
+
+
+def test_ratings_without_a_film_id_are_orphans(spark):
+    rated = spark.createDataFrame([(1, 10), (2, 20), (1, None), (2, None), (2, None)], "userId long, movieId long")
+    films = spark.createDataFrame([("10",), (None,)], "id string")
+    assert sorted(map(tuple, ratings.orphan_ratings(rated, films).collect()), key=str) == [(20, 1, 1), (None, 3, 2)]
