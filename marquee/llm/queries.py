@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.llm import exact, lines, near, neighbours, packing, pieces, pii, quality, token_counts
+from marquee.llm import exact, lines, mixing, near, neighbours, packing, pieces, pii, quality, token_counts
+from marquee.operators.ordinal import add_row_ordinal
 from marquee.tables import read_table
 
 
@@ -70,3 +71,12 @@ def packed_documents(spark: SparkSession, root: str) -> DataFrame:
 def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:
     """Documents without the passages of three or more lines that an earlier document holds."""
     return lines.dedup_lines(read_table(spark, root, "documents"))
+
+
+def mixed_sources(spark: SparkSession, root: str) -> DataFrame:
+    """Words to take from each document, with sources weighing 5, 2 and 1 in turn, for a mix of 1.5 times all words."""
+    docs = read_table(spark, root, "documents")
+    numbered = add_row_ordinal(docs.select("source").distinct(), [F.col("source").asc_nulls_last()], "place")
+    weights = numbered.selectExpr("source", "element_at(array(5.0D, 2.0D, 1.0D), CAST(place % 3 + 1 AS INT)) AS weight")
+    mixed = mixing.mix_sources(docs, weights, budget=1.5, most=2)
+    return mixed.select("doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"), "source", "rate", "copies")
