@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from marquee.functions.sqltext import ident
 from marquee.operators.shape import col
+from marquee.session import shared_dir
 
 
 def join_with_suffixes(
@@ -95,18 +96,17 @@ def pivot_counts(
 ) -> DataFrame:
     """One row per ``index`` with one count column per value of ``column``, ascending.
 
-    Counts only non-null ``counted``. Written as conditional counts in a single
-    aggregate, so there is one shuffle, with map-side partial aggregation absorbing
-    hot index values. ``values`` defaults to the distinct values present,
-    of which there may be ``max_values``.
+    Counts only non-null ``counted``. Rows are counted per ``index`` and value first, with map-side partial aggregation
+    absorbing hot index values; only these counts are pivoted. ``values`` defaults to the distinct values present, of
+    which there may be ``max_values``; they are looked up in the counts, so ``df`` is read once.
     """
+    rows = df.where(col(counted).isNotNull() & col(index).isNotNull())
+    counts = rows.groupBy(col(index), col(column)).agg(F.count(F.lit(1)).alias("__n"))
     if values is None:
-        values = distinct_values(df.where(col(counted).isNotNull()), column, max_values)
-    aggs = [F.count_if((col(column) == F.lit(v)) & col(counted).isNotNull()).alias(name(v)) for v in sorted(values)]
+        shared_dir(df.sparkSession)
+        counts = counts.checkpoint()
+        values = distinct_values(counts, column, max_values)
+    aggs = [F.coalesce(F.sum(F.when(col(column) == F.lit(v), F.col("__n"))), F.lit(0)).alias(name(v)) for v in sorted(values)]
     if not aggs:
-        return df.where(col(counted).isNotNull() & col(index).isNotNull()).groupBy(col(index)).agg(F.count(F.lit(1)).alias("__n")).drop("__n")
-    return (
-        df.where(col(counted).isNotNull() & col(index).isNotNull())
-        .groupBy(col(index))
-        .agg(*aggs)
-    )
+        return counts.select(col(index)).distinct()
+    return counts.groupBy(col(index)).agg(*aggs)

@@ -18,11 +18,16 @@ from marquee.functions.sqltext import ident, string, string_array
 RECORD_TYPE = "map<string,variant>"
 
 
-def parse_records(df: DataFrame, body: str = "body", out: str = "record") -> DataFrame:
-    """Parse a JSON-object text column into a ``map<string, variant>`` column; a repeated key keeps its last value."""
+def last_of_each_key_sql(record: str) -> str:
+    """SQL text of a record in which a repeated key keeps its last value, as JSON readers do."""
     last = "filter(map_entries(r), (e, i) -> NOT exists(slice(map_keys(r), i + 2, size(r)), k -> k = e.key))"
     once = f"CASE WHEN size(array_distinct(map_keys(r))) < size(r) THEN map_from_entries({last}) ELSE r END"
-    return df.withColumn(out, F.expr(f"transform(array(from_json({ident(body)}, '{RECORD_TYPE}')), r -> {once})[0]"))
+    return f"transform(array({record}), r -> {once})[0]"
+
+
+def parse_records(df: DataFrame, body: str = "body", out: str = "record") -> DataFrame:
+    """Parse a JSON-object text column into a ``map<string, variant>`` column; a repeated key keeps its last value."""
+    return df.withColumn(out, F.expr(last_of_each_key_sql(f"from_json({ident(body)}, '{RECORD_TYPE}')")))
 
 
 def has_key_sql(record: str, key: str) -> str:

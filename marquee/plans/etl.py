@@ -8,7 +8,10 @@ Two forms, as the job has always been run:
   nothing, if it exists; ratings are appended, so each run adds them once more.
 
 ``movies`` is written first and read back for the rating join, so the cleaning and
-matching lineage is cut at a written table instead of being recomputed.
+matching lineage is cut at a written table instead of being recomputed. The same goes for replaced ratings.
+
+``run_published_job`` runs the job as numbered runs instead: a run that stops is resumed where it was, half-way through the
+ratings too, and its three tables appear together once all are complete.
 """
 
 from __future__ import annotations
@@ -26,9 +29,11 @@ from marquee.plans import movies as mov
 from marquee.plans import ratings as rat
 from marquee.plans import wiki
 from marquee.plans.config import LOAD_BATCH_ROWS, MOVIES_COLUMNS
-from marquee.sinks.tables import Target, load_batched, read_target, write_table_create, write_table_replace
+from marquee.sinks.runs import start_run
+from marquee.sinks.tables import Target, load_batched, point_table, read_target, write_table_create, write_table_replace
 from marquee.sources.csv import CATALOG_SCHEMA, RATINGS_SCHEMA, read_csv_table
 from marquee.sources.records import read_json_records
+from marquee.streaming.ratings import load_ratings_stream
 
 REPLACE = "replace"
 NOTEBOOK = "notebook"
@@ -44,6 +49,15 @@ _MOVIE_TYPES = {
 MOVIES_SCHEMA = StructType([StructField(name, _MOVIE_TYPES.get(name, StringType())) for name, _ in MOVIES_COLUMNS])
 
 
+@dataclass(frozen=True)
+class FilmTables:
+    """Names of the catalog tables to write."""
+
+    movies: str
+    ratings: str
+    movies_with_ratings: str
+
+
 @dataclass(frozen=True)
 class FilmTargets:
     movies: Target
@@ -57,6 +71,11 @@ class FilmTargets:
         return FilmTargets(Target.folder(f"{base}/movies"), Target.folder(f"{base}/ratings"), Target.folder(f"{base}/movies_with_ratings"))
 
 
+    @staticmethod
+    def named(tables: FilmTables) -> "FilmTargets":
+        return FilmTargets(Target.named(tables.movies), Target.named(tables.ratings), Target.named(tables.movies_with_ratings))
+
+
 @dataclass(frozen=True)
 class FilmJobResult:
     movies: DataFrame
@@ -85,10 +104,47 @@ def run_film_job(
         write_table_create(movies, targets.movies)
     audit = load_batched(ratings, targets.ratings, batch_rows, replace=(mode == REPLACE))
     written = read_target(spark, targets.movies, MOVIES_SCHEMA)
-    write_table_replace(rat.movies_with_ratings(written, ratings), targets.movies_with_ratings)
+    counted = read_target(spark, targets.ratings) if mode == REPLACE else ratings
+    write_table_replace(rat.movies_with_ratings(written, counted), targets.movies_with_ratings)
     return FilmJobResult(written, audit)
 
 
+def run_published_job(
+    records: DataFrame,
+    catalog: DataFrame,
+    rating_files: str,
+    store: str,
+    tables: FilmTables | None = None,
+    resume: bool = True,
+    file_format: str = "parquet",
+    batch_rows: int = LOAD_BATCH_ROWS,
+    files_per_commit: int | None = None,
+) -> DataFrame:
+    """Run the film job as the next run of ``store`` and publish its three tables together.
+
+    If the last run stopped, it is resumed: finished tables are kept, and the ratings load goes on after the last committed
+    batch. ``resume=False`` leaves that run alone and starts another. Ratings are read as a stream of the files in
+    ``rating_files``; ``files_per_commit`` of them are loaded between two commits (all, if not given). ``tables`` names catalog
+    tables that shall hold the published rows; read all three with ``open_published`` where they must stem from one run.
+
+    Returns the rows loaded in each batch, a batch being a file of at most ``batch_rows`` rows.
+    """
+    spark = records.sparkSession
+    run = start_run(spark, store, resume)
+    movies = run.step("movies", lambda: mov.build_movies(wiki.clean_wiki(records), cat.clean_catalog(catalog)))
+    load_ratings_stream(
+        spark, rating_files, run.path("ratings"), run.path("ratings-progress"), fmt=file_format, max_files_per_trigger=files_per_commit, batch_rows=batch_rows
+    )
+    ratings = spark.read.parquet(run.path("ratings"))
+    both = run.step("movies_with_ratings", lambda: rat.movies_with_ratings(spark.read.parquet(run.path(movies)), ratings))
+    folders = {"movies": movies, "ratings": "ratings", "movies_with_ratings": both}
+    if tables:
+        for name, folder in folders.items():
+            point_table(spark, getattr(tables, name), run.path(folder))
+    run.publish(folders)
+    return ratings.groupBy(F.col("_metadata.file_name").alias("batch")).agg(F.count(F.lit(1)).alias("rows"))
+
+
 def read_sources(spark: SparkSession, wiki_json: str, catalog_csv: str, ratings_csv: str, wiki_lines: bool = False):
     """Read the raw files with declared schemas: records, catalogue text and ratings."""
     raw = read_json_records(spark, wiki_json, lines=wiki_lines)
@@ -120,14 +176,28 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--wiki", required=True, help="JSON array (or JSON Lines with --wiki-lines) of scraped records")
     parser.add_argument("--catalog", required=True, help="catalogue CSV export")
     parser.add_argument("--ratings", required=True, help="ratings CSV")
-    parser.add_argument("--out", required=True, help="folder for the movies, ratings and movies_with_ratings tables")
+    parser.add_argument("--out", help="folder for the movies, ratings and movies_with_ratings tables")
+    parser.add_argument("--runs", metavar="FOLDER", help="publish all three together in FOLDER; a run that stopped is resumed")
+    parser.add_argument("--tables", nargs=3, metavar=("MOVIES", "RATINGS", "MOVIES_WITH_RATINGS"), help="names of catalog tables to write")
     parser.add_argument("--mode", choices=[REPLACE, NOTEBOOK], default=REPLACE)
     parser.add_argument("--wiki-lines", action="store_true")
     parser.add_argument("--batch-rows", type=int, default=LOAD_BATCH_ROWS)
     parser.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE", help="extra Spark setting")
     args = parser.parse_args(argv)
+    if bool(args.out) == bool(args.runs or args.tables):
+        parser.error("name --out, or --runs, --tables or both")
+    if args.runs and args.mode != REPLACE:
+        parser.error(f"--runs replaces the tables; it can't be used with --mode {args.mode}")
     spark = build_session(conf=dict(item.split("=", 1) for item in args.conf))
-    result = run_etl(spark, args.wiki, args.catalog, args.ratings, FilmTargets.under(args.out), args.mode, args.batch_rows, args.wiki_lines)
+    tables = FilmTables(*args.tables) if args.tables else None
+    if args.runs:
+        records, catalog, _ = read_sources(spark, args.wiki, args.catalog, args.ratings, args.wiki_lines)
+        loaded = run_published_job(records, catalog, args.ratings, args.runs, tables, file_format="csv", batch_rows=args.batch_rows)
+        for row in loaded.orderBy("batch").toLocalIterator():
+            print(f"loaded {row['rows']} rows into {row['batch']}")
+        return
+    targets = FilmTargets.named(tables) if tables else FilmTargets.under(args.out)
+    result = run_etl(spark, args.wiki, args.catalog, args.ratings, targets, args.mode, args.batch_rows, args.wiki_lines)
     for row in result.load_audit.orderBy("batch").toLocalIterator():
         print(f"loaded rows {row['first_row']} to {row['end_row']} (total {row['total']})")
 

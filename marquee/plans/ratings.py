@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.functions.casts import epoch_to_timestamp
-from marquee.operators.combine import distinct_values, left_join_counts, pivot_counts, rating_column_name
+from marquee.operators.combine import left_join_counts, pivot_counts, rating_column_name
 from marquee.operators.ordinal import add_row_ordinal, load_audit
 from marquee.operators.profile import column_profile, describe_numeric, histogram
 from marquee.plans.config import LOAD_BATCH_ROWS
@@ -27,22 +27,14 @@ def rating_counts_long(ratings: DataFrame) -> DataFrame:
     return counted(ratings).groupBy("movieId", "rating").agg(F.count(F.lit(1)).alias("ratings"))
 
 
-def rating_values(ratings: DataFrame) -> list[float]:
-    """The distinct rating values that occur (few; found with one distributed distinct)."""
-    return distinct_values(counted(ratings), "rating")
-
-
 def rating_counts_pivot(ratings: DataFrame, values: list[float] | None = None) -> DataFrame:
     """One row per rated film, one ``rating_<v>`` count column per rating value, ascending."""
-    values = rating_values(ratings) if values is None else values
-    return pivot_counts(counted(ratings), "movieId", "rating", "userId", values=values, name=rating_column_name)
+    return pivot_counts(ratings, "movieId", "rating", "userId", values=values, name=rating_column_name)
 
 
 def movies_with_ratings(movies: DataFrame, ratings: DataFrame) -> DataFrame:
     """Every film of the movies table with its rating counts per value; unrated films get zeros."""
-    values = rating_values(ratings)
-    counts = rating_counts_pivot(ratings, values)
-    return left_join_counts(movies, counts, "kaggle_id", "movieId", [rating_column_name(v) for v in values])
+    return left_join_counts(movies, rating_counts_pivot(ratings), "kaggle_id", "movieId")
 
 
 def unrated_films(movies: DataFrame, ratings: DataFrame) -> DataFrame:

@@ -62,3 +62,9 @@ def shared_dir(spark: SparkSession) -> str:
 def new_output_dir(spark: SparkSession, name: str) -> str:
     """A folder path, not yet created, under the shared folder, unique to this call."""
     return f"{shared_dir(spark).rstrip('/')}/outputs/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def file_system(spark: SparkSession, location: str):
+    """The Hadoop file system that holds ``location``, and its path object there."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

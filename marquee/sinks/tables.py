@@ -3,10 +3,16 @@
 A target is a Parquet folder, a table in the session catalog, or a JDBC table. JDBC
 tables cannot hold arrays, so array columns are written as JSON text and parsed back
 on read.
+
+Replacing a table writes all new rows first, beside the old ones, and then switches, so a failure leaves the old table as it
+was. A catalog table is pointed at the new files in one step, and queries that are still reading the old ones can finish.
+A folder is renamed, which is quick on file systems such as HDFS, but copies the files on most object stores: name a catalog
+table there. Either way the old files stay, for their owner to delete.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass, field
@@ -16,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from marquee.operators.ordinal import batch_audit
-from marquee.session import new_output_dir
+from marquee.session import file_system, new_output_dir
 
 PATH = "path"
 TABLE = "table"
@@ -59,9 +65,8 @@ def _exists(spark: SparkSession, target: Target) -> bool:
     if target.kind == TABLE:
         return spark.catalog.tableExists(target.location)
     if target.kind == PATH:
-        jvm = spark._jvm
-        path = jvm.org.apache.hadoop.fs.Path(target.location)
-        return path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(path)
+        fs, path = file_system(spark, target.location)
+        return fs.exists(path)
     raise ValueError("existence of a JDBC table is checked by the database on write")
 
 
@@ -82,18 +87,60 @@ def _computed(df: DataFrame) -> Iterator[DataFrame]:
     """The rows of ``df`` as files of their own, so a failure to compute them comes before the target is touched."""
     spark = df.sparkSession
     folder = new_output_dir(spark, "computed")
-    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    fs, path = file_system(spark, folder)
     try:
         df.write.parquet(folder)
         yield spark.read.schema(df.schema).parquet(folder)
     finally:
-        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+        fs.delete(path, True)
+
+
+def _details(spark: SparkSession, table: str) -> dict[str, str]:
+    return {r["col_name"]: r["data_type"] for r in spark.sql(f"DESCRIBE TABLE EXTENDED {table}").collect()}
+
+
+def point_table(spark: SparkSession, table: str, folder: str) -> None:
+    """Let the catalog table ``table`` hold the Parquet files in ``folder``, creating it if missing.
+
+    A table with the same columns switches in one step. Other columns need a new definition, so the table is dropped first.
+    """
+    schema = spark.read.parquet(folder).schema
+    if spark.catalog.tableExists(table):
+        plain = _details(spark, table).get("Provider") == "parquet" and not any(c.isPartition for c in spark.catalog.listColumns(table))
+        if plain and spark.table(table).schema.simpleString() == schema.simpleString():
+            spark.sql(f"ALTER TABLE {table} SET LOCATION '{folder}'")
+            spark.catalog.refreshTable(table)
+            return
+        spark.sql(f"DROP TABLE {table}")
+    spark.catalog.createTable(table, path=folder, source="parquet", schema=schema)
 
 
 def write_table_replace(df: DataFrame, target: Target, **options) -> None:
-    """Drop or overwrite the target, then write all rows. If the rows can't be computed, the old table stays."""
-    with _computed(df) as rows:
-        write_table(rows, target, "overwrite", **options)
+    """Replace the target, or create it. The old table stays readable until all new rows are written, and if that fails."""
+    spark = df.sparkSession
+    if target.kind == JDBC:
+        with _computed(df) as rows:
+            write_table(rows, target, "overwrite", **options)
+    elif not _exists(spark, target):
+        write_table_create(df, target, **options)
+    else:
+        old = _details(spark, target.location)["Location"] if target.kind == TABLE else target.location
+        new = f"{old.rstrip('/')}-{uuid.uuid4().hex[:12]}"
+        df.write.options(**options).parquet(new)
+        if target.kind == TABLE:
+            point_table(spark, target.location, new)
+        else:
+            _swap_folders(spark, target.location, new)
+
+
+def _swap_folders(spark: SparkSession, folder: str, new: str) -> None:
+    fs, path = file_system(spark, folder)
+    before, after = file_system(spark, f"{new}-before")[1], file_system(spark, new)[1]
+    if not fs.rename(path, before):
+        raise OSError(f"{folder} couldn't be set aside; the new rows are in {new}")
+    if not fs.rename(after, path):
+        fs.rename(before, path)
+        raise OSError(f"{folder} couldn't be replaced; the new rows are in {new}")
 
 
 def write_table_create(df: DataFrame, target: Target, **options) -> None:
@@ -101,10 +148,18 @@ def write_table_create(df: DataFrame, target: Target, **options) -> None:
 
     If the rows can't be computed, no target is created, so the write can be tried again.
     """
-    if target.kind != JDBC and _exists(df.sparkSession, target):
+    spark = df.sparkSession
+    if target.kind != JDBC and _exists(spark, target):
         raise TargetExistsError(f"target {target.location} already exists")
-    with _computed(df) as rows:
-        write_table(rows, target, "errorifexists", **options)
+    if target.kind == PATH:
+        new = f"{target.location.rstrip('/')}-{uuid.uuid4().hex[:12]}"
+        df.write.options(**options).parquet(new)
+        fs, path = file_system(spark, target.location)
+        if fs.exists(path) or not fs.rename(file_system(spark, new)[1], path):
+            raise TargetExistsError(f"target {target.location} was created meanwhile; the new rows are in {new}")
+    else:
+        with _computed(df) as rows:
+            write_table(rows, target, "errorifexists", **options)
 
 
 def write_table_append(df: DataFrame, target: Target, **options) -> None:
@@ -163,10 +218,10 @@ def load_batched(df: DataFrame, target: Target, batch_rows: int = 1_000_000, rep
     spark = df.sparkSession
     observation = Observation("load")
     observed = df.observe(observation, F.count(F.lit(1)).alias("rows"))
-    mode = "overwrite" if replace else "append"
+    write = write_table_replace if replace else write_table_append
     if target.kind == JDBC:
-        write_table(observed, target, mode, batchsize=min(batch_rows, 10_000))
+        write(observed, target, batchsize=min(batch_rows, 10_000))
     else:
-        write_table(observed, target, mode, maxRecordsPerFile=batch_rows)
+        write(observed, target, maxRecordsPerFile=batch_rows)
     rows = observation.get.get("rows", 0)
     return batch_audit(spark, rows, batch_rows)

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from marquee.session import file_system
 from marquee.sources.csv import RATINGS_SCHEMA
 
 
@@ -31,7 +32,13 @@ def ratings_stream(
     fmt: str = "parquet",
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """A streaming DataFrame of the rating files in ``source`` (Parquet, or headed CSV with ``fmt='csv'``)."""
+    """A streaming DataFrame of the rating files in ``source`` (Parquet, or headed CSV with ``fmt='csv'``).
+
+    ``source`` may be a single file too. A file is loaded as a whole, so a load can be resumed at file boundaries only.
+    """
+    fs, path = file_system(spark, source)
+    if fs.exists(path) and fs.getFileStatus(path).isFile():
+        source = f"{source[:-1]}[{source[-1]}]"  # streams take folders and patterns, and this pattern matches the file alone
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
@@ -72,10 +79,13 @@ def start_ratings_load(
 
 def load_ratings_stream(spark: SparkSession, source: str, target: str, checkpoint: str, **options) -> None:
     """Load every rating file available now, resuming from ``checkpoint``, then stop."""
-    query = start_ratings_load(spark, source, target, checkpoint, available_now=True, **options)
-    query.awaitTermination()
-    if query.exception():
-        raise query.exception()
+    loading = True
+    while loading:  # until nothing is left, since a query that someone stops ends without an error
+        query = start_ratings_load(spark, source, target, checkpoint, available_now=True, **options)
+        query.awaitTermination()
+        if query.exception():
+            raise query.exception()
+        loading = any(p["numInputRows"] for p in query.recentProgress)
 
 
 def _write_updates(target: str):

@@ -91,6 +91,15 @@ def test_json_lines(spark, scratch):
     assert [len(r) for r in ordered] == [len(r) for r in RECORDS]
 
 
+@pytest.mark.parametrize("lines", [False, True])
+def test_repeated_keys_keep_the_last_value(spark, scratch, lines):
+    path = os.path.join(scratch, "records.json")
+    with open(path, "w") as f:
+        f.write('{"a": 1, "b": 2, "a": 3}\n{"b": 4}' if lines else '[{"a": 1, "b": 2, "a": 3}, {"b": 4}]')
+    records = read_json_records(spark, path, lines=lines).select(F.to_json("record").alias("j"))
+    assert sorted(sorted(json.loads(r.j, object_pairs_hook=list)) for r in records.collect()) == [[("a", 3), ("b", 2)], [("b", 4)]]
+
+
 def ratings_df(spark, n=5000):
     return spark.range(n).select(
         F.when(F.col("id") % 97 == 0, F.lit(None)).otherwise(F.col("id") % 50).cast("long").alias("userId"),
