@@ -12,8 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from marquee import tables
 from marquee.operators.profile import constant_columns, stage_row_counts
 from marquee.plans import catalog as cat
+from marquee.plans import links
 from marquee.plans import movies as mov
 from marquee.plans import ratings as rat
+from marquee.plans import unlinked
 from marquee.plans import wiki
 
 
@@ -253,6 +255,21 @@ def movies_build(spark: SparkSession, root: str) -> DataFrame:
     return _movies(spark, root)
 
 
+def movies_link_tables(spark: SparkSession, root: str) -> DataFrame:
+    """One row per film and genre, company, country, language, collection or person."""
+    return links.movie_links(_movies(spark, root))
+
+
+def genre_year_report(spark: SparkSession, root: str) -> DataFrame:
+    """Films, revenue and ratings per genre and release year."""
+    return links.genre_year_report(_movies(spark, root), tables.ratings(spark, root))
+
+
+def unlinked_page_match(spark: SparkSession, root: str) -> DataFrame:
+    """The catalogue film of pages without a usable film-database id, by title and year."""
+    return unlinked.match_unlinked_pages(_records(spark, root), _clean_catalog(spark, root))
+
+
 def movies_constant_columns(spark: SparkSession, root: str) -> DataFrame:
     """Columns of the movies table with a single value in every row."""
     return constant_columns(_movies(spark, root))
