@@ -15,6 +15,7 @@ from marquee.plans import catalog as cat
 from marquee.plans import links
 from marquee.plans import movies as mov
 from marquee.plans import ratings as rat
+from marquee.plans import recommend
 from marquee.plans import unlinked
 from marquee.plans import wiki
 
@@ -265,6 +266,11 @@ def genre_year_report(spark: SparkSession, root: str) -> DataFrame:
     return links.genre_year_report(_movies(spark, root), tables.ratings(spark, root))
 
 
+def film_recommendations(spark: SparkSession, root: str) -> DataFrame:
+    """Per user: the latest film's rating and its prediction, and the ten unseen films with the highest prediction."""
+    return recommend.film_recommendations(tables.ratings(spark, root), tables.catalog(spark, root))
+
+
 def unlinked_page_match(spark: SparkSession, root: str) -> DataFrame:
     """The catalogue film of pages without a usable film-database id, by title and year."""
     return unlinked.match_unlinked_pages(_records(spark, root), _clean_catalog(spark, root))
