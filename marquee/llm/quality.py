@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from marquee.llm.hashing import text_bytes, words
 
 PASSAGE_WORDS = 100
+PASSAGES_AT_ONCE = 1_000
 SCORED_PASSAGES = 16_384  # passages after which a group of texts is scored; bounds memory, not texts
 
 # Bytes by kind: 26 letters of either case, each ASCII punctuation mark, and one kind each for digits, blanks,
@@ -41,26 +42,38 @@ FEATURES = 63 + 64 + 5
 
 
 def encode_passages(data: np.ndarray) -> np.ndarray:
-    """Features of every passage of ``PASSAGE_WORDS`` words of one text, one row each; a text without words has a single row of zeros."""
+    """Features of every passage of ``PASSAGE_WORDS`` words of one text, one row each; a text without words has a single row of zeros.
+
+    Passages are encoded some at a time, so a long text needs little more memory than its words and features.
+    """
     start, hashes = words(data)
-    n = len(hashes)
-    if n == 0:
+    if len(hashes) == 0:
         return np.zeros((1, FEATURES), dtype=np.float32)
-    count = -(-n // PASSAGE_WORDS)
     cuts = np.append(start[::PASSAGE_WORDS], len(data))
     cuts[0] = 0
+    total = len(cuts) - 1
+    return np.concatenate([_encode_some(data, hashes, cuts, at, min(at + PASSAGES_AT_ONCE, total)) for at in range(0, total, PASSAGES_AT_ONCE)])
+
+
+def _encode_some(data: np.ndarray, hashes: np.ndarray, cuts: np.ndarray, begin: int, end: int) -> np.ndarray:
+    """Features of the passages from ``begin`` to ``end``; the first byte and word of each also form a pair with those before them."""
+    count, n = end - begin, len(hashes)
+    cuts, before = cuts[begin : end + 1], int(begin > 0)
     length = np.diff(cuts)
     place = np.repeat(np.arange(count), length)
-    kinds = np.bincount(place * 63 + _KIND[data], minlength=count * 63).reshape(count, 63)
-    classes = _CLASS[data]
-    pairs = np.bincount(place[1:] * 64 + classes[:-1] * 8 + classes[1:], minlength=count * 64).reshape(count, 64)
+    kinds = np.bincount(place * 63 + _KIND[data[cuts[0] : cuts[-1]]], minlength=count * 63).reshape(count, 63)
+    classes = _CLASS[data[cuts[0] - before : cuts[-1]]]
+    pairs = np.bincount(place[1 - before :] * 64 + classes[:-1] * 8 + classes[1:], minlength=count * 64).reshape(count, 64)
 
-    owner = np.arange(n) // PASSAGE_WORDS
+    at = begin * PASSAGE_WORDS
+    own = hashes[at : end * PASSAGE_WORDS]
+    owner = np.arange(len(own)) // PASSAGE_WORDS
     n_words = np.bincount(owner, minlength=count)
-    order = np.lexsort((hashes, owner))
-    fresh = np.append(True, (np.diff(hashes[order]) != 0) | (np.diff(owner[order]) != 0))
+    order = np.lexsort((own, owner))
+    fresh = np.append(True, (np.diff(own[order]) != 0) | (np.diff(owner[order]) != 0))
     distinct = np.bincount(owner[order][fresh], minlength=count) / n_words
-    again = np.bincount(owner[1:][hashes[1:] == hashes[:-1]], minlength=count) / n_words
+    same = hashes[max(at, 1) : at + len(own)] == hashes[max(at, 1) - 1 : at + len(own) - 1]
+    again = np.bincount(owner[1 - before :][same], minlength=count) / n_words
     rest = np.column_stack((np.log1p(n_words), np.full(count, np.log1p(n)), np.log1p(length / n_words), distinct, again))
     return np.hstack((np.sqrt(kinds / length[:, None]), np.sqrt(pairs / length[:, None]), rest)).astype(np.float32)
 

@@ -16,7 +16,7 @@ import numpy as np
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 250_000  # about 50 MB
 # Letters whose normal form, small letter and bytes don't depend on their neighbours, and ASCII marks after them.
 _PLAIN = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-/:-@\[-`{-~]*)")
 _WORD = re.compile("[^ \n]+")
