@@ -81,17 +81,21 @@ def merge_synonym_keys(
     precedence: Sequence[tuple[str, Sequence[str]]],
     record: str = "record",
     extra: Sequence[tuple[str, str]] = (),
+    only: Sequence[str] | None = None,
 ) -> DataFrame:
     """Merge synonymous keys onto canonical ones.
 
     ``precedence`` lists ``(target, sources)`` with sources highest first. A target
     takes the value of its first present source, even a JSON null, else keeps its own;
     the sources disappear. ``extra`` adds ``(key, SQL text of a variant)`` entries where
-    the value is not NULL (used to put folded alternate titles back as one object).
+    the value is not NULL (used to put folded alternate titles back as one object). With ``only``, other keys are dropped
+    on the way.
     """
     rec = ident(record)
     replaced = {t for t, _ in precedence} | {s for _, sources in precedence for s in sources} | {k for k, _ in extra}
     base = f"map_filter({rec}, (k, v) -> NOT array_contains({string_array(sorted(replaced))}, k))"
+    if only is not None:
+        base = f"map_filter({rec}, (k, v) -> array_contains({string_array(sorted(set(only) - replaced))}, k))"
     entries = []
     for target, sources in precedence:
         chain = [*sources, target]

@@ -89,12 +89,14 @@ def dedup_keep_first(df: DataFrame, keys: Sequence[str], order_by: str) -> DataF
     )
 
 
-def spread(df: DataFrame, key: str, partitions: int) -> DataFrame:
-    """Deal ``df`` to ``partitions`` tasks by ``key``, ahead of CPU-heavy work on each row.
+def spread(df: DataFrame, key: str) -> DataFrame:
+    """Deal ``df`` to all cores by ``key``, ahead of CPU-heavy work on each row, if it is read in fewer tasks than there are cores.
 
-    For inputs whose files can't be split, such as a whole-text JSON array or a single Parquet row group.
+    That happens with files that can't be split, such as a single Parquet row group. Larger inputs already scan as enough
+    tasks and aren't shuffled.
     """
-    return df.repartition(partitions, col(key))
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores, col(key)) if df.rdd.getNumPartitions() < cores else df
 
 
 def head_rows(df: DataFrame, order_by: str | Sequence[str], n: int = 5) -> DataFrame:

@@ -9,6 +9,8 @@ map side instead of landing whole in one task.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -30,14 +32,9 @@ from marquee.operators.shape import head_rows, spread
 from marquee.plans import config as cfg
 
 
-def parse(raw_records: DataFrame, partitions: int | None = None) -> DataFrame:
-    """``(rec_pos, body)`` -> ``(rec_pos, body, record)``.
-
-    Parsing is the costly per-record step: with ``partitions``, records are first dealt
-    to that many tasks, which helps where the input's files can't be split.
-    """
-    raw = raw_records.select("rec_pos", "body")
-    return parse_records(spread(raw, "rec_pos", partitions) if partitions else raw, "body", "record")
+def parse(raw_records: DataFrame) -> DataFrame:
+    """``(rec_pos, body)`` -> ``(rec_pos, body, record)``. Parsing is the costly step, so small inputs are spread over the cores first."""
+    return parse_records(spread(raw_records.select("rec_pos", "body"), "rec_pos"), "body", "record")
 
 
 def film_records(records: DataFrame) -> DataFrame:
@@ -55,8 +52,14 @@ def fold_alt_titles(records: DataFrame) -> DataFrame:
     return fold_keys_to_map(records, cfg.ALT_TITLE_KEYS, "record", "alt_titles")
 
 
-def merge_keys(records: DataFrame) -> DataFrame:
-    """Fold alternate titles, then merge synonymous keys; ``alt_titles`` also goes back in as one object."""
+def merge_keys(records: DataFrame, only: Sequence[str] | None = None) -> DataFrame:
+    """Fold alternate titles, then merge synonymous keys; ``alt_titles`` also goes back in as one object.
+
+    With ``only``, the merged record holds just these of its keys.
+    """
+    if only is not None:
+        wanted = [(target, sources) for target, sources in cfg.SYNONYMS if target in only]
+        return merge_synonym_keys(records, wanted, "record", only=only)
     folded = fold_alt_titles(records)
     alt_object = "CASE WHEN alt_titles IS NOT NULL THEN parse_json(to_json(alt_titles)) END"
     return merge_synonym_keys(folded, cfg.SYNONYMS, "record", extra=[("alt_titles", alt_object)])
@@ -75,14 +78,14 @@ def with_imdb_id(records: DataFrame) -> DataFrame:
     )
 
 
-def keyed_films(records: DataFrame) -> DataFrame:
+def keyed_films(records: DataFrame, only: Sequence[str] | None = None) -> DataFrame:
     """Film records with merged keys, ``imdb_link`` and ``imdb_id``.
 
     The link is not a synonym key, so it is read before the merge: a filter that
     Catalyst infers on ``imdb_id`` (from a join) is then pushed to the scan as one
     small lookup instead of carrying the whole merge expression with it.
     """
-    return merge_keys(with_imdb_id(film_records(records)))
+    return merge_keys(with_imdb_id(film_records(records)), only)
 
 
 def first_per_id(films: DataFrame) -> DataFrame:
@@ -166,8 +169,8 @@ def type_records(kept: DataFrame, keep: list[str] | tuple = ()) -> DataFrame:
 
 
 def clean_wiki(records: DataFrame) -> DataFrame:
-    """Raw records to one typed row per film id (the cleaned record table)."""
-    return type_records(kept_films(records))
+    """Raw records to one typed row per film id (the cleaned record table). Only cells that it reads cross the dedup shuffle."""
+    return type_records(first_per_id(keyed_films(records, only=list(CELLS.values())).drop("body")))
 
 
 # Reports on the record stages -------------------------------------------------------
