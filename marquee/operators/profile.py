@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DateType, MapType, StructType
 
 from marquee.operators.shape import col
+from marquee.session import shared_dir
 
 
 def value_counts(df: DataFrame, key: Column | str, dropna: bool = True, name: str = "value") -> DataFrame:
@@ -59,7 +61,8 @@ def describe_numeric(df: DataFrame, column: str, approx: bool = False, accuracy:
 
     Exact quartiles interpolate linearly at position p x (n - 1). Spark's exact
     ``percentile`` keeps one counter per distinct value, so it stays small for a column
-    with few distinct values; ``approx=True`` uses a bounded sketch instead.
+    with few distinct values; ``approx=True`` uses a bounded sketch instead, and ``describe_columns``
+    is exact for any column.
     """
     c = col(column).cast("double")
     ps = F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))
@@ -80,6 +83,64 @@ def describe_numeric(df: DataFrame, column: str, approx: bool = False, accuracy:
     )
 
 
+QUARTILES = (0.25, 0.5, 0.75)
+_SUMMARY = "column_name string, nulls long, count long, mean double, std double, min double, q25 double, q50 double, q75 double, max double"
+
+
+def _values_at(ordered: DataFrame, ranks: dict[str, set[int]], sizes: dict[tuple[str, int], int]) -> dict[tuple[str, int], float]:
+    """The values at 0-based ``ranks`` of each column; only partitions that hold one of them are looked through."""
+    wanted, start = [], dict.fromkeys(ranks, 0)
+    for (name, part), n in sorted(sizes.items()):
+        wanted += [(name, part, start[name], rank) for rank in ranks[name] if start[name] <= rank < start[name] + n]
+        start[name] += n
+    if not wanted:
+        return {}
+    # A few rows for each column.
+    places = ordered.sparkSession.createDataFrame(wanted, "name string, part int, start long, rank long")
+    so_far = F.sum("n").over(Window.partitionBy("name", "part").orderBy("value"))
+    running = ordered.join(F.broadcast(places.select("name", "part").distinct()), ["name", "part"]).withColumn("so_far", so_far)
+    end = F.col("start") + F.col("so_far")
+    found = running.join(F.broadcast(places), ["name", "part"]).where((F.col("rank") < end) & (F.col("rank") >= end - F.col("n")))
+    return {(r["name"], r["rank"]): r["value"] for r in found.select("name", "rank", "value").collect()}
+
+
+def describe_columns(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Summarise number columns as ``describe_numeric`` does, one row each, also where almost every value is different.
+
+    ``df`` is read once: equal values are counted, the counts are sorted over the cluster, and quartiles are found by
+    their rank. No task holds all values of a column, and only a few numbers for each partition and column reach the driver.
+    """
+    spark = df.sparkSession
+    shared_dir(spark)
+    cells = F.inline(F.array(*[F.struct(F.lit(c).alias("name"), col(c).cast("double").alias("value")) for c in columns]))
+    counts = df.select(cells).groupBy("name", "value").agg(F.count(F.lit(1)).alias("n"))
+    ordered = counts.orderBy("name", "value").checkpoint().withColumn("part", F.spark_partition_id())
+    present = ordered.where("value IS NOT NULL")
+
+    sizes = {(r["name"], r["part"]): r["n"] for r in present.groupBy("name", "part").agg(F.sum("n").alias("n")).collect()}
+    totals = {name: sum(n for (other, _), n in sizes.items() if other == name) for name in columns}
+    places = {name: [p * (n - 1) for p in QUARTILES] if n else [] for name, n in totals.items()}
+    ranks = {name: {rank for place in found for rank in (math.floor(place), math.ceil(place))} for name, found in places.items()}
+    values = _values_at(present, ranks, sizes)
+
+    def quartile(name: str, place: float) -> float:
+        low, high = values[name, math.floor(place)], values[name, math.ceil(place)]
+        return low if low == high else low + (high - low) * (place - math.floor(place))
+
+    weighted = F.sum(F.col("value") * F.col("n")) / F.sum("n")
+    means = present.groupBy("name").agg(weighted.alias("mean"), F.min("value").alias("min"), F.max("value").alias("max"))
+    spread_out = F.sum(F.pow(F.col("value") - F.col("mean"), 2) * F.col("n"))
+    rows = present.join(F.broadcast(means), "name").groupBy("name").agg(*[F.first(c).alias(c) for c in ("mean", "min", "max")], spread_out.alias("squares"))
+    stats = {r["name"]: r for r in rows.collect()}
+    nulls = dict(ordered.where("value IS NULL").select("name", "n").collect())
+    summary = []
+    for name in columns:
+        n, s = totals[name], stats.get(name)
+        rest = [s["mean"], math.sqrt(s["squares"] / (n - 1)) if n > 1 else None, s["min"], *[quartile(name, p) for p in places[name]], s["max"]] if n else [None] * 7
+        summary.append((name, nulls.get(name, 0), n, *rest))
+    return spark.createDataFrame(summary, _SUMMARY)
+
+
 def histogram(spark: SparkSession, df: DataFrame, column: str, bins: int = 10) -> DataFrame:
     """Equal-width bins from min to max, the last bin closed; empty bins included.
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from marquee import tables
-from marquee.operators.profile import constant_columns, stage_row_counts
+from marquee.operators.profile import constant_columns, describe_columns, stage_row_counts
 from marquee.plans import catalog as cat
 from marquee.plans import links
 from marquee.plans import movies as mov
@@ -276,6 +276,12 @@ def unlinked_page_match(spark: SparkSession, root: str) -> DataFrame:
     return unlinked.match_unlinked_pages(_records(spark, root), _clean_catalog(spark, root))
 
 
+def number_columns_describe(spark: SparkSession, root: str) -> DataFrame:
+    """Count, mean, spread, extremes and exact quartiles of the number columns of the finished tables."""
+    numbers = ["runtime", "budget", "revenue", "popularity", "vote_average", "vote_count"]
+    return describe_columns(_movies(spark, root), numbers).unionByName(describe_columns(tables.ratings(spark, root), ["timestamp"]))
+
+
 def movies_constant_columns(spark: SparkSession, root: str) -> DataFrame:
     """Columns of the movies table with a single value in every row."""
     return constant_columns(_movies(spark, root))
