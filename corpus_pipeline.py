@@ -1,7 +1,7 @@
 """From raw documents to packed training sequences, stage by stage.
 
 Each stage takes ``(spark, docs, root)``, ``root`` being the folder of tables, and returns a DataFrame. ``run`` writes the result of each stage as
-Parquet under the shared folder and reads it back for the next one, so a failure repeats one stage at most. All stages but the last return the
+Parquet under the shared folder and reads it back for the next one, so a lost executor repeats work of one stage at most; a new run starts at the first. All stages but the last return the
 columns of ``documents``. Empty tables, null texts and repeated rows pass through every stage; see the operators for what each does with them.
 """
 
