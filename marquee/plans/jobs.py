@@ -349,6 +349,11 @@ def film_rating_summary(spark: SparkSession, root: str) -> DataFrame:
     return rat.film_rating_summary(tables.ratings(spark, root))
 
 
+def film_fair_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Per film: a score corrected for strict raters and few ratings."""
+    return rat.film_fair_scores(tables.ratings(spark, root))
+
+
 def ratings_timestamp_convert(spark: SparkSession, root: str) -> DataFrame:
     """Ratings with epoch seconds converted to timestamps."""
     return rat.with_timestamps(tables.ratings(spark, root))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from marquee.functions.casts import epoch_to_timestamp
 from marquee.operators.combine import left_join_counts, pivot_counts, rating_column_name
+from marquee.operators.effects import column_effects
 from marquee.operators.ordinal import add_row_ordinal, load_audit
 from marquee.operators.profile import column_profile, describe_numeric, histogram
 from marquee.plans.config import LOAD_BATCH_ROWS
@@ -53,6 +54,19 @@ def orphan_ratings(ratings: DataFrame, catalog: DataFrame) -> DataFrame:
     return orphan_rows.groupBy("movieId").agg(F.count(F.lit(1)).alias("rows"), F.count_distinct("userId").alias("users"))
 
 
+def film_fair_scores(ratings: DataFrame, penalty: float = 5.0) -> DataFrame:
+    """Each film's mean rating, and its score: the mean of all ratings plus what the film adds once its raters' strictness is taken out.
+
+    The fewer ratings a film has, the nearer its score stays to the mean of all.
+    """
+    given = counted(ratings)
+    mean = given.agg(F.avg("rating")).first()[0] or 0.0
+    effects = column_effects(given.select(F.col("userId").alias("row"), F.col("movieId").alias("col"), (F.col("rating") - mean).alias("value")), penalty)
+    films = given.groupBy("movieId").agg(F.count(F.lit(1)).alias("ratings"), F.avg("rating").alias("mean_rating"))
+    scores = effects.select(F.col("col").alias("movieId"), (F.col("effect") + mean).alias("score"))
+    return films.join(scores, "movieId").select("movieId", "ratings", "mean_rating", "score")
+
+
 HALF_STARS_SINCE = "2003-02-18"
 
 
