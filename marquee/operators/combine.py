@@ -110,3 +110,18 @@ def pivot_counts(
     if not aggs:
         return counts.select(col(index)).distinct()
     return counts.groupBy(col(index)).agg(*aggs)
+
+
+HOT_KEYS = 10_000
+
+
+def join_totals(rows: DataFrame, totals: DataFrame, keys: list[str], held: str) -> DataFrame:
+    """Inner join of ``rows`` with ``totals``, a row for each key, whose column ``held`` counts the key's rows.
+
+    A key with at least one in ``HOT_KEYS`` of all rows is hot. There are at most so many of them, so their totals are broadcast and
+    their rows stay where they are; only the other keys are shuffled. Both inputs are read twice: pass tables or checkpoints.
+    """
+    least = (totals.agg(F.sum(held)).first()[0] or 0) / HOT_KEYS
+    hot = totals.where(F.col(held) >= least)
+    others = rows.join(F.broadcast(hot.select(*keys)), keys, "left_anti").join(totals.where(F.col(held) < least), keys)
+    return rows.join(F.broadcast(hot), keys).unionByName(others)
