@@ -18,6 +18,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marquee.operators.combine import join_totals
 from marquee.session import new_output_dir
 
 STATE_SETTINGS = {
@@ -110,7 +111,7 @@ def exact_groups(
         .checkpoint()
     )
     index.add(keys)
-    groups = keys.select("id", "digest", "copies").join(index.entries(spark), "digest").checkpoint()
+    groups = join_totals(keys.select("id", "digest", "copies"), index.entries(spark).checkpoint(), ["digest"], "group_size").checkpoint()
 
     # Full texts of the hits, met by id: ids are spread evenly, and equal texts collapse before the next shuffle.
     hits = groups.where("group_size > 1").select(F.col("id").alias("hit_id"), F.col("digest").alias("hit_digest"))

@@ -11,6 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marquee.operators.combine import join_totals
+from marquee.session import shared_dir
+
 
 def _windows(text: str, size: int) -> str:
     """SQL for the windows of a text: position and a 128-bit hash of ``size`` consecutive lines, or of all if there are fewer, that aren't all blank."""
@@ -32,6 +35,7 @@ def dedup_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     first ``size`` lines stay. Rows that repeat both id and text are one document and get the same result. A null id
     comes first in the order of ids. Lines end at ``\\n`` and are compared exactly.
     """
+    shared_dir(docs.sparkSession)
     source = docs.select(F.col(f"`{id_col}`").alias("id"), F.col(f"`{text_col}`").cast("string").alias("text")).withColumn("sig", F.xxhash64("text"))
     windows = (
         source.select("id", "sig", F.explode(F.expr(_windows("text", size))).alias("w"))
@@ -43,10 +47,10 @@ def dedup_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
         windows.groupBy("h1", "h2")
         .agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("id", "sig", "pos")).alias("first"))
         .where("n > 1")
-        .drop("n")
+        .checkpoint()
     )
     same_doc = "id <=> first.id AND sig = first.sig"
-    later = windows.join(repeated, ["h1", "h2"]).where(f"NOT ({same_doc} AND pos = first.pos)")
+    later = join_totals(windows, repeated, ["h1", "h2"], "n").where(f"NOT ({same_doc} AND pos = first.pos)")
     start = F.expr(f"if({same_doc}, greatest(pos, first.pos + {size}), pos)")
     covered = (
         later.select("id", "sig", start.alias("from"), (F.col("pos") + size - 1).alias("to"))

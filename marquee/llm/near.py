@@ -22,8 +22,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marquee.llm.graph import components
 from marquee.llm.hashing import mix, shingles, word_hashes
+from marquee.operators.combine import join_totals
+from marquee.operators.graph import components
 from marquee.session import shared_dir
 
 # 40 bands of 6 components miss a pair of similarity 0.8 with probability 6e-6, one of 0.85 with 6e-9.
@@ -168,8 +169,9 @@ def near_duplicates(
 
     # Equal sets are one node, named by its smallest id.
     usable = signed.where("id IS NOT NULL AND n > 0")
-    nodes = usable.groupBy("n", "s1", "s2").agg(F.min("id").alias("node"))
-    member = usable.select("id", "n", "s1", "s2").join(nodes, ["n", "s1", "s2"]).select("id", "node", "n").distinct().checkpoint()
+    equal = ["n", "s1", "s2"]
+    nodes = usable.groupBy(*equal).agg(F.min("id").alias("node"), F.count(F.lit(1)).alias("held")).checkpoint()
+    member = join_totals(usable.select("id", *equal), nodes, equal, "held").select("id", "node", "n").distinct().checkpoint()
     banded = usable.join(member.where("id = node").select("id", "n"), ["id", "n"]).select(F.col("id").alias("node"), "n", F.explode("bands").alias("band")).distinct()
     shared = banded.groupBy("band").agg(F.count(F.lit(1)).alias("held")).where("held > 1")
     live = banded.join(shared, "band").checkpoint()

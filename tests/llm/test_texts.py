@@ -15,7 +15,6 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from marquee.llm import chat, exact, lines, near, packing, pieces, pii, quality, queries, token_counts
-from marquee.llm.graph import components
 from marquee.llm.tokens import word_encoder
 
 TOKENIZERS = os.environ["TOKENIZER_DIR"]
@@ -131,12 +130,6 @@ def test_signatures_estimate_similarity_with_less_noise_than_independent_hashes(
     assert np.std(errors) < (0.6 * 0.4 / 240) ** 0.5
 
 
-def test_components_of_a_chain_and_a_star(spark):
-    edges = [(i, i + 1) for i in range(100, 130)] + [(5, i) for i in range(50, 80)] + [(7, 7)]
-    got = {r.node: r.component for r in components(spark.createDataFrame(edges, "a long, b long")).collect()}
-    assert got == {i: 100 for i in range(100, 131)} | {i: 5 for i in [5, *range(50, 80)]}
-
-
 def test_repeated_passages_lose_later_occurrences(spark):
     texts = [(1, "a\na\na\na\na"), (2, "q\nb\nc\nd"), (3, "b\nc\nd\nz"), (4, None), (5, ""), (6, "b\nc"), (7, "\n\n\n\n"), (3, "b\nc\nd\nz")]
     got = lines.dedup_lines(spark.createDataFrame([(*t, 1) for t in texts], "doc_id long, text string, pos int"))
