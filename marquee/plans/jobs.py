@@ -16,6 +16,7 @@ from marquee.plans import links
 from marquee.plans import movies as mov
 from marquee.plans import ratings as rat
 from marquee.plans import recommend
+from marquee.plans import register
 from marquee.plans import unlinked
 from marquee.plans import wiki
 
@@ -276,6 +277,11 @@ def unlinked_page_match(spark: SparkSession, root: str) -> DataFrame:
     return unlinked.match_unlinked_pages(_records(spark, root), _clean_catalog(spark, root))
 
 
+def film_register(spark: SparkSession, root: str) -> DataFrame:
+    """Every film known to either source, with its pages, ids and ratings."""
+    return register.film_register(_records(spark, root), _clean_catalog(spark, root), tables.ratings(spark, root))
+
+
 def number_columns_describe(spark: SparkSession, root: str) -> DataFrame:
     """Count, mean, spread, extremes and exact quartiles of the number columns of the finished tables."""
     numbers = ["runtime", "budget", "revenue", "popularity", "vote_average", "vote_count"]

@@ -29,18 +29,26 @@ def director_pages(records: DataFrame) -> DataFrame:
     ).selectExpr("rec_pos", "imdb_id", "title", "CASE WHEN number = floor(number) THEN try_cast(number AS INT) END AS year")
 
 
+def catalog_films(catalog: DataFrame) -> DataFrame:
+    """Typed catalogue rows as (id, title, year, imdb_id), with ids of another form as null."""
+    return catalog.select(
+        "id", "title", F.year("release_date").alias("year"), F.when(F.col("imdb_id").rlike(rf"^{cfg.IMDB_ID_PATTERN}\z"), F.col("imdb_id")).alias("imdb_id")
+    )
+
+
 def match_unlinked_pages(records: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Pages of ``records`` matched with typed ``catalog`` rows by ``match_pages``."""
+    shared_dir(records.sparkSession)
+    return match_pages(director_pages(records).checkpoint(), catalog_films(catalog))
+
+
+def match_pages(pages: DataFrame, films: DataFrame) -> DataFrame:
     """Pages that the film-database id leaves without a film, and the film with their title and year, if there is just one.
 
-    ``catalog`` holds typed rows. Films that another page has by id aren't candidates, nor is a film with an id for a page that has
+    ``pages`` and ``films`` are those of ``director_pages`` and ``catalog_films``. Films that another page has by id aren't candidates, nor is a film with an id for a page that has
     another id. Titles are compared in lower case without outer white space. Returns rec_pos, imdb_id, title, year, the
     number of candidates and the id of a single one.
     """
-    shared_dir(records.sparkSession)
-    pages = director_pages(records).checkpoint()
-    films = catalog.select(
-        "id", "title", F.year("release_date").alias("year"), F.when(F.col("imdb_id").rlike(rf"^{cfg.IMDB_ID_PATTERN}\z"), F.col("imdb_id")).alias("imdb_id")
-    )
     unlinked = pages.join(films.select("imdb_id"), "imdb_id", "left_anti")
     open_films = films.join(pages.select("imdb_id"), "imdb_id", "left_anti").where("title IS NOT NULL AND year IS NOT NULL")
 

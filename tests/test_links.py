@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from marquee import tables
 from marquee.functions.literals import entries_sql, entry_value_sql, readable_sql
-from marquee.plans import jobs, links, unlinked, wiki
+from marquee.plans import jobs, links, register, unlinked, wiki
 from tests.helpers import rows_of, table_rows
 
 READABLE = [
@@ -98,16 +98,20 @@ def plain_match(pages: list[tuple], films: list[tuple]) -> Counter:
     return out
 
 
-def test_unlinked_pages_of_a_whole_table(spark, small_root):
-    got = rows_of(jobs.unlinked_page_match(spark, small_root))
+def pages_and_films(spark, root: str) -> tuple[list[tuple], list[tuple]]:
     pages = []
-    for r in table_rows(small_root, "wiki_movies_raw"):
+    for r in table_rows(root, "wiki_movies_raw"):
         body = json.loads(r["body"])
         if ("Director" in body or "Directed by" in body) and "No. of episodes" not in body:
             found = re.search(r"tt[0-9]{7}", body.get("imdb_link") or "")
             pages.append((r["rec_pos"], found and found[0], body.get("title") if isinstance(body.get("title"), str) else None, body.get("year")))
-    films = [(r["id"], r["imdb_id"] if r["imdb_id"] != "0" else None, r["title"], r["release_date"] and r["release_date"].year) for r in jobs.catalog_clean(spark, small_root).collect()]
-    assert got == plain_match(pages, films) and got
+    films = [(r["id"], r["imdb_id"] if r["imdb_id"] != "0" else None, r["title"], r["release_date"] and r["release_date"].year) for r in jobs.catalog_clean(spark, root).collect()]
+    return pages, films
+
+
+def test_unlinked_pages_of_a_whole_table(spark, small_root):
+    got = rows_of(jobs.unlinked_page_match(spark, small_root))
+    assert got == plain_match(*pages_and_films(spark, small_root)) and got
 
 
 @pytest.mark.parametrize("common", [1, 300])
@@ -129,3 +133,41 @@ def test_unlinked_pages_by_hand(spark, common):
         (5, None, "The Film", None, 0, None), (6, None, "Éclair", 1990, 0, None),
         *[(8 + i, None, "Common", 1980, common, 100 if common == 1 else None) for i in range(common)],
     }
+
+
+def plain_register(pages: list[tuple], films: list[tuple], ratings: list[tuple]) -> Counter:
+    """Groups are merged one entry at a time: each is (pages, ids, links, film titles, page titles)."""
+    groups = []
+    matched = {row[0]: row[5] for row in plain_match(pages, films) if row[5] is not None}
+    entries = [({p[0]}, {matched[p[0]]} if p[0] in matched else set(), {p[1]} - {None}, set(), {p[2]} - {None}) for p in pages]
+    for entry in entries + [(set(), {f[0]}, {f[1]} - {None}, {f[2]} - {None}, set()) for f in films]:
+        same = [g for g in groups if g[1] & entry[1] or g[2] & entry[2]]
+        groups = [g for g in groups if g not in same] + [tuple(set().union(*parts) for parts in zip(entry, *same))]
+    out = Counter()
+    for positions, ids, links_, film_titles, page_titles in groups:
+        given = [rating for user, film, rating in ratings if film in ids and user is not None]
+        title = min(film_titles or page_titles, default=None)
+        out[tuple(sorted(positions)), tuple(sorted(ids)), tuple(sorted(links_)), title, len(given), round(sum(given) / len(given), 6) if given else None] += 1
+    return out
+
+
+def test_register_by_hand(spark):
+    """Made-up pages and films, tied over several steps: page 0 - link 1 - film 10 - link 2 - page 1, and page 2 to film 11 by title."""
+    link = lambda n: f"tt{n:07d}"
+    pages = [(0, link(1), "B", 2000), (1, link(2), None, None), (2, None, "Same", 1990), (3, link(7), "Alone", 1950), (4, None, None, None), (5, link(1), "A", 2000)]
+    films = [(10, link(1), "Z", 2000), (10, link(2), "Y", 2000), (11, None, "same ", 1990), (11, None, "same ", 1990), (12, "0", None, None), (13, link(2), None, None)]
+    ratings = [(1, 10, 4.0), (1, 10, 4.0), (None, 10, 1.0), (2, 13, 1.0), (3, 12, 2.5), (3, 99, 5.0)]
+    bodies = [(pos, json.dumps({"Director": "x", "title": title, "year": year} | ({"imdb_link": id_} if id_ else {}))) for pos, id_, title, year in pages]
+    catalog = spark.createDataFrame(films, "id long, imdb_id string, title string, y int").select("*", F.make_date("y", F.lit(3), F.lit(1)).alias("release_date"))
+    rated = spark.createDataFrame(ratings, "userId long, movieId long, rating double")
+    got = rows_of(register.film_register(wiki.parse(spark.createDataFrame(bodies, "rec_pos long, body string")), catalog, rated))
+    assert got == Counter({
+        ((0, 1, 5), (10, 13), (link(1), link(2)), "Y", 3, 3.0): 1, ((2,), (11,), (), "same ", 0, None): 1, ((3,), (), (link(7),), "Alone", 0, None): 1,
+        ((4,), (), (), None, 0, None): 1, ((), (12,), (), None, 1, 2.5): 1,
+    })
+    assert got == plain_register(pages, [(i, None if id_ == "0" else id_, *rest) for i, id_, *rest in films], ratings)
+
+
+def test_register_of_a_whole_table(spark, small_root):
+    ratings = [(r["userId"], r["movieId"], r["rating"]) for r in table_rows(small_root, "user_ratings")]
+    assert rows_of(jobs.film_register(spark, small_root)) == plain_register(*pages_and_films(spark, small_root), ratings)
