@@ -17,6 +17,7 @@ from marquee.plans import movies as mov
 from marquee.plans import ratings as rat
 from marquee.plans import recommend
 from marquee.plans import register
+from marquee.plans import revenue
 from marquee.plans import unlinked
 from marquee.plans import wiki
 
@@ -282,6 +283,11 @@ def film_register(spark: SparkSession, root: str) -> DataFrame:
     return register.film_register(_records(spark, root), _clean_catalog(spark, root), tables.ratings(spark, root))
 
 
+def revenue_estimates(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated revenue of films for which it is unknown, and of those held back to test the estimates."""
+    return revenue.revenue_estimates(_movies(spark, root))
+
+
 def number_columns_describe(spark: SparkSession, root: str) -> DataFrame:
     """Count, mean, spread, extremes and exact quartiles of the number columns of the finished tables."""
     numbers = ["runtime", "budget", "revenue", "popularity", "vote_average", "vote_count"]
