@@ -2,10 +2,19 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marquee.session import shared_dir
+from marquee.operators.blocks import column_sums, pack_blocks, pass_over, row_sums
+
+
+def _spread(block: pd.Series, amounts, penalty: float):
+    """For each column, the sum over its values of their rows' effects, if ``amounts`` is what the cells leave to the rows."""
+    means = row_sums(block, amounts) / (row_sums(block, block["counts"]) + penalty)
+    return column_sums(block, block["counts"] * means.repeat(block["lengths"]))
 
 
 def column_effects(values: DataFrame, penalty: float = 5.0, tolerance: float = 1e-6) -> DataFrame:
@@ -14,28 +23,32 @@ def column_effects(values: DataFrame, penalty: float = 5.0, tolerance: float = 1
     ``values`` holds ``row``, ``col`` and ``value``, none of them null; repeats all count. Effects a(row) and b(col) minimise the sum of
     (value - a - b) squared plus ``penalty`` times the sum of all effects squared.
 
-    Row effects are eliminated, and the equations for the columns are solved by conjugate gradients. A step reads the values, summed
-    per row and column beforehand, twice, and hands only totals to the driver. In each equation the diagonal exceeds the other
+    Row effects are eliminated, and the equations for the columns are solved by conjugate gradients. The values are packed into blocks
+    beforehand; a step goes over them once, and hands only totals to the driver. In each equation the diagonal exceeds the other
     terms together by at least ``penalty``, so no effect is further off than the largest residual divided by it.
     """
-    shared_dir(values.sparkSession)
-    cells = values.groupBy("row", "col").agg(F.count(F.lit(1)).alias("n"), F.sum("value").alias("total")).checkpoint()
-
-    def spread(row_sums: DataFrame) -> DataFrame:
-        """For each column, the sum of ``row_sums`` (row, mean) over its values."""
-        return cells.join(row_sums, "row").groupBy("col").agg(F.sum(F.col("n") * F.col("mean")).alias("spread"))
-
-    def row_means(cells: DataFrame, amount: str) -> DataFrame:
-        return cells.groupBy("row").agg((F.sum(F.expr(amount)) / (F.sum("n") + penalty)).alias("mean"))
-
-    cols = cells.groupBy("col").agg((F.sum("n") + penalty).alias("weight"), F.sum("total").alias("total"))
-    state = cols.join(spread(row_means(cells, "total")), "col").selectExpr("col", "weight", "0D AS effect", "total - spread AS residual").checkpoint()
+    blocks = pack_blocks(values)
+    col = values.schema["col"].dataType.simpleString()
+
+    def begin(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for _, block in batch.iterrows():
+                residual = column_sums(block, block["totals"]) - _spread(block, block["totals"], penalty)
+                yield pd.DataFrame({"col": block["cols"], "n": column_sums(block, block["counts"]), "residual": residual})
+
+    def spread(block: pd.Series, columns: pd.DataFrame) -> pd.DataFrame:
+        steps = columns["step"].to_numpy()[block["places"]]
+        return pd.DataFrame({"col": block["cols"], "spread": _spread(block, block["counts"] * steps, penalty)})
+
+    state = blocks.mapInPandas(begin, f"col {col}, n double, residual double").groupBy("col").agg((F.sum("n") + penalty).alias("weight"), F.sum("residual").alias("residual"))
+    state = state.selectExpr("col", "weight", "0D AS effect", "residual").checkpoint()
+    blocks = blocks.drop("rows", "totals")  # the steps need only the places of the values
     state = state.withColumn("step", F.col("residual") / F.col("weight"))
     progress = [F.coalesce(F.sum(F.col("residual") ** 2 / F.col("weight")), F.lit(0.0)), F.coalesce(F.max(F.abs("residual")), F.lit(0.0))]
     size, worst = state.agg(*progress).first()
     while worst > penalty * tolerance:
-        row_steps = row_means(cells.join(state.select("col", "step"), "col"), "n * step")
-        state = state.join(spread(row_steps), "col").withColumn("image", F.col("weight") * F.col("step") - F.col("spread")).drop("spread").checkpoint()
+        spreads = pass_over(blocks, state.select("col", "step"), spread, f"col {col}, spread double").groupBy("col").agg(F.sum("spread").alias("spread"))
+        state = state.join(spreads, "col").withColumn("image", F.col("weight") * F.col("step") - F.col("spread")).drop("spread").checkpoint()
         length = size / state.agg(F.sum(F.col("step") * F.col("image"))).first()[0]
         state = state.select(
             "col", "weight", (F.col("effect") + length * F.col("step")).alias("effect"), (F.col("residual") - length * F.col("image")).alias("residual"), "step"
