@@ -1,29 +1,30 @@
-"""SentencePiece encoding and decoding as joins.
+"""SentencePiece encoding and decoding by joins with the table of pieces.
 
-A text is cut into segments that no piece crosses: runs of letters or of other characters, with the blanks before them. For each
-different segment of the corpus all substrings up to the longest piece are exploded and joined to the piece table; the matches are the edges of
-the segment's lattice. A higher-order ``aggregate`` then folds the lattice to its pieces: by Viterbi's rule for unigram
-models, and by merging the best neighbours first for byte-pair models, whose result isn't a best path. The encoded segments are joined back
-to the documents; the few that make up much of the corpus are broadcast, so no key of the shuffled join is hot.
+A text is cut into segments that no piece crosses: runs of letters or of other characters, with the blanks before them. Spark deals the
+texts to tasks, and each task encodes the different segments of a batch together, as columns. All substrings up to the longest piece are
+joined to the piece table, one character at a time; the matches are the edges of the segments' lattices. A fold then
+takes each lattice to its pieces: by Viterbi's rule for unigram models, and by merging the best neighbours first for byte-pair
+models, whose result isn't a best path. No text or id leaves its task, so nothing is shuffled or written down.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-
-from marquee.session import new_output_dir
+from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
 
 BLANK = "▁"
 #: Longer segments, such as encoded files in a text, take the library's own encoder: the fold costs the square of the length.
 LONGEST_SEGMENT = 100
-#: A segment is common if it is at least one in so many of the corpus. There can't be more common segments than this number.
-COMMON = 100_000
+#: Segments whose lattices are held at once, and texts whose ids are.
+BLOCK, ROWS = 10_000, 500
 
 
 @dataclass(frozen=True)
@@ -61,76 +62,160 @@ class PieceTable:
         return spark.createDataFrame(list(self.rows), "piece string, id int, score double")
 
 
-# The lattice of a segment is a map from start * 1000 + end to (score, id).
-_PIECE = "try_element_at(edges, {a} * 1000 + {b})"
-_MERGE = f"""aggregate(sequence(1, n), struct(sequence(0, n) AS cuts, false AS done), (s, step) ->
-    if(s.done OR size(s.cuts) < 3, s, element_at(transform(array(
-        array_max(transform(sequence(0, size(s.cuts) - 3), i -> struct({_PIECE.format(a='s.cuts[i]', b='s.cuts[i + 2]')}.score AS score, -i AS first, s.cuts[i + 1] AS cut)))),
-        best -> if(best.score IS NULL, struct(s.cuts AS cuts, true AS done), struct(array_remove(s.cuts, best.cut) AS cuts, false AS done))), 1)), s -> s.cuts)"""
-# A character without a piece costs more than any path of pieces.
-_VITERBI = f"""aggregate(sequence(1, n), array(struct(CAST(0 AS double) AS score, array(0) AS cuts)), (paths, b) -> array_append(paths,
-    array_max(transform(sequence(greatest(0, b - longest), b - 1), a -> struct(
-        if(paths[a].score IS NULL OR ({_PIECE.format(a='a', b='b')} IS NULL AND a < b - 1), NULL, paths[a].score + coalesce({_PIECE.format(a='a', b='b')}.score, -1e6)) AS score,
-        array_append(paths[a].cuts, b) AS cuts)))), paths -> element_at(paths, -1).cuts)"""
-
-
-def _long_segments(path: str):
+class Lattices:
+    """Encodes many segments at once. Edges are a table with a row per character and a column per length, holding the piece's place or -1."""
+
+    def __init__(self, table: PieceTable):
+        begun = {"": 0}
+        for piece, _, _ in table.rows:
+            for end in range(1, len(piece) + 1):
+                begun.setdefault(piece[:end], len(begun))
+        # Each beginning of a piece is reached from the one before it by a character.
+        steps = sorted((begun[text[:-1]] << 21 | ord(text[-1]), state) for text, state in begun.items() if text)
+        self.keys, self.states = np.array(steps or [(-1, 0)], dtype=np.int64).T.copy()
+        self.places = np.full(len(begun), -1, dtype=np.int32)
+        self.places[[begun[piece] for piece, _, _ in table.rows]] = np.arange(len(table.rows))
+        self.ids = np.array([i for _, i, _ in table.rows], dtype=np.int32)
+        self.scores = np.array([*(score for _, _, score in table.rows), -np.inf])  # the last is that of no piece
+        self.longest = max((len(piece) for piece, _, _ in table.rows), default=1)
+        self.first_byte, self.fold = table.first_byte, self._merged if table.kind == "bpe" else self._best_paths
+
+    def edges(self, codes: np.ndarray, left: np.ndarray) -> np.ndarray:
+        """The pieces that start at each character; ``left`` has the characters from there to the segment's end."""
+        edges = np.full((len(codes), self.longest + 1), -1, dtype=np.int32)
+        at, state = np.arange(len(codes)), np.zeros(len(codes), dtype=np.int64)
+        for length in range(1, self.longest + 1):
+            wanted = state << 21 | codes[at + length - 1]
+            row = np.minimum(np.searchsorted(self.keys, wanted), len(self.keys) - 1)
+            found = self.keys[row] == wanted
+            at, state = at[found], self.states[row[found]]
+            edges[at, length] = self.places[state]
+            more = left[at] > length
+            at, state = at[more], state[more]
+        return edges
+
+    def _merged(self, edges: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        """Whether a piece starts at each character, after merging the best neighbours of each segment, the first of equals, until none make a piece."""
+        n = len(edges)
+        cut, segment = np.ones(n, dtype=bool), np.repeat(np.arange(len(starts)), sizes)
+        before, after = np.arange(-1, n), np.arange(1, n + 2)
+        inner = np.ones(n + 1, dtype=bool)
+        inner[starts] = inner[n] = False
+        score = np.full(n + 1, -np.inf)
+
+        def rate(at: np.ndarray) -> None:
+            length = after[at] - before[at]
+            score[at] = np.where(length <= self.longest, self.scores[edges[before[at], np.minimum(length, self.longest)]], -np.inf)
+
+        open_cuts = np.flatnonzero(inner)
+        rate(open_cuts)
+        while len(open_cuts):
+            now, own = score[open_cuts], segment[open_cuts]
+            first = np.flatnonzero(np.diff(own, prepend=-1))
+            best = np.repeat(np.maximum.reduceat(now, first), np.diff(first, append=len(own)))
+            top = np.flatnonzero((now == best) & (best > -np.inf))
+            gone = open_cuts[top[np.diff(own[top], prepend=-1) > 0]]
+            cut[gone] = False
+            a, b = before[gone], after[gone]
+            after[a], before[b] = b, a
+            rate(a[inner[a]])
+            rate(b[inner[b]])
+            open_cuts = open_cuts[(best > -np.inf) & cut[open_cuts]]
+        return cut
+
+    def _best_paths(self, edges: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        """Whether a piece of the best path starts at each character; of equal paths, the one with the longest last piece."""
+        best, taken = np.zeros(len(edges)), np.ones(len(edges), dtype=np.int64)
+        for step in range(max(sizes, default=0)):
+            at = starts[sizes > step] + step
+            best[at] = -np.inf
+            for length in range(min(step + 1, self.longest), 0, -1):
+                score = self.scores[edges[at - length + 1, length]]
+                if length == 1:
+                    score = np.maximum(score, -1e6)  # a character without a piece costs more than any path of pieces
+                if length <= step:
+                    score = score + best[at - length]
+                better = score > best[at]
+                best[at[better]], taken[at[better]] = score[better], length
+        cut, at, left = np.zeros(len(edges), dtype=bool), starts + sizes - 1, sizes
+        while len(at):
+            length = taken[at]
+            cut[at - length + 1] = True
+            more = left > length
+            at, left = (at - length)[more], (left - length)[more]
+        return cut
+
+    def encode(self, segments: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all segments in a row, and how many each has. No segment may be empty."""
+        codes = np.frombuffer("".join(segments).encode("utf-32-le"), dtype="<u4").astype(np.int64)
+        sizes = np.fromiter(map(len, segments), dtype=np.int64, count=len(segments))
+        ends = np.cumsum(sizes)
+        edges = self.edges(codes, np.repeat(ends, sizes) - np.arange(len(codes)))
+        first = np.flatnonzero(self.fold(edges, ends - sizes, sizes))
+        length = np.diff(first, append=len(codes))
+        place, code = edges[first, length], codes[first]
+        # A character without a piece is written as its bytes.
+        width = np.where(place < 0, 1 + (code >= 0x80) + (code >= 0x800) + (code >= 0x10000), 1)
+        as_bytes = np.repeat(place < 0, width)
+        ids = np.empty(len(as_bytes), dtype=np.int32)
+        ids[~as_bytes] = self.ids[place[place >= 0]]
+        ids[as_bytes] = np.frombuffer(code[place < 0].astype("<u4").tobytes().decode("utf-32-le").encode(), dtype=np.uint8).astype(np.int32) + self.first_byte
+        return ids, np.add.reduceat(width, np.searchsorted(first, ends - sizes))
+
+
+def _long_segments(path: str, segments: list[str]) -> list[list[int]]:
+    model = sentencepiece.SentencePieceProcessor(model_file=path)
+    # The library puts a blank before every text. A segment's own first blank is left to it; one without gets a line break, which no piece holds, in between.
+    added, texts = len(model.encode("\n")), [s.replace(BLANK, " ") for s in segments]
+    return [model.encode(s[1:]) if s[0] == " " else model.encode("\n" + s)[added:] for s in texts]
+
+
+def _encode_segments(lattices: Lattices, path: str | None, segments: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Ids of different segments, and where those of each segment start and how many they are."""
+    long = pc.greater(pc.utf8_length(segments), LONGEST_SEGMENT).to_numpy(zero_copy_only=False) & bool(path)
+    order, ids, sizes = [np.flatnonzero(~long), np.flatnonzero(long)], [np.empty(0, dtype=np.int32)], [np.empty(0, dtype=np.int64)]
+    for at in range(0, len(order[0]), BLOCK):
+        found = lattices.encode(segments.take(pa.array(order[0][at : at + BLOCK])).to_pylist())
+        ids.append(found[0])
+        sizes.append(found[1])
+    if len(order[1]):
+        others = _long_segments(path, segments.take(pa.array(order[1])).to_pylist())
+        ids += [np.array(x, dtype=np.int32) for x in others]
+        sizes.append(np.array([len(x) for x in others]))
+    size, start, ordered = np.empty(len(segments), dtype=np.int64), np.empty(len(segments), dtype=np.int64), np.concatenate(sizes)
+    size[np.concatenate(order)] = ordered
+    start[np.concatenate(order)] = np.cumsum(ordered) - ordered
+    return np.concatenate(ids), start, size
+
+
+def _encode(lattices: Lattices, path: str | None):
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = sentencepiece.SentencePieceProcessor(model_file=path)
-        # The library puts a blank before every text. A segment's own first blank is left to it; one without gets a line break, which no piece holds, in between.
-        added = len(model.encode("\n"))
         for batch in batches:
-            texts = [s.replace(BLANK, " ") for s in batch.column(0).to_pylist()]
-            ids = [model.encode(s[1:]) if s[0] == " " else model.encode("\n" + s)[added:] for s in texts]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(ids, pa.list_(pa.int32()))], names=["segment", "ids"])
+            texts = batch.column(batch.num_columns - 1)
+            segments = texts.flatten().dictionary_encode()
+            ids, start, size = _encode_segments(lattices, path, segments.dictionary)
+            places, bounds = segments.indices.to_numpy(), texts.offsets.to_numpy() - texts.offsets[0].as_py()
+            for row in range(0, batch.num_rows, ROWS):
+                ends = bounds[row : row + ROWS + 1]
+                held = places[ends[0] : ends[-1]]
+                until = np.concatenate(([0], np.cumsum(size[held])))
+                taken = ids[np.repeat(start[held] - until[:-1], size[held]) + np.arange(until[-1])]
+                lists = pa.ListArray.from_arrays(pa.array(until[ends - ends[0]], pa.int32()), pa.array(taken))
+                yield pa.RecordBatch.from_arrays([*batch.slice(row, ROWS).columns[:-1], lists], names=[*batch.schema.names[:-1], "ids"])
 
     return encode
 
 
-def encode_segments(segments: DataFrame, table: PieceTable) -> DataFrame:
-    """The ids of each different ``segment``: (segment, ids)."""
-    longest = max((len(piece) for piece, _, _ in table.rows), default=1)
-    short = segments.select("segment").distinct()
-    if table.path:
-        long = short.where(F.length("segment") > LONGEST_SEGMENT)
-        short = short.where(F.length("segment") <= LONGEST_SEGMENT)
-    starts = short.select("segment", F.explode(F.expr("sequence(0, length(segment) - 1)")).alias("a"))
-    spans = starts.select("segment", "a", F.explode(F.expr(f"sequence(a + 1, least(a + {longest}, length(segment)))")).alias("b"))
-    edges = spans.withColumn("piece", F.expr("substring(segment, a + 1, b - a)"))
-    # The piece table has the size of the vocabulary, whatever the corpus. A left join keeps segments without any piece.
-    joined = edges.join(F.broadcast(table.frame(segments.sparkSession)), "piece", "left").where("id IS NOT NULL OR a = 0 AND b = 1")
-    lattice = joined.groupBy("segment").agg(F.collect_list(F.struct(F.expr("a * 1000 + b"), F.struct("score", "id"))).alias("edges"))
-    lattice = lattice.select("segment", F.map_from_entries("edges").alias("edges"), F.length("segment").alias("n"), F.lit(longest).alias("longest"))
-    cuts = lattice.withColumn("cuts", F.expr(_MERGE if table.kind == "bpe" else _VITERBI))
-    raw = "hex(encode(substring(segment, cuts[i] + 1, cuts[i + 1] - cuts[i]), 'UTF-8'))"
-    as_bytes = f"transform(sequence(1, length({raw}) - 1, 2), k -> CAST(conv(substring({raw}, k, 2), 16, 10) AS int) + {table.first_byte})"
-    found = _PIECE.format(a="cuts[i]", b="cuts[i + 1]") + ".id"
-    ids = F.expr(f"flatten(transform(sequence(0, size(cuts) - 2), i -> if({found} IS NULL, {as_bytes}, array({found}))))")
-    encoded = cuts.select("segment", ids.alias("ids"))
-    return encoded.unionByName(long.mapInArrow(_long_segments(table.path), "segment string, ids array<int>")) if table.path else encoded
-
-
-def encode(docs: DataFrame, table: PieceTable, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The piece ids of every whole text: ``id_col`` and ``ids``.
+def encode(docs: DataFrame, table: PieceTable, id_col: str = "doc_id", text_col: str = "text", keep: Sequence[str] = ()) -> DataFrame:
+    """The piece ids of every whole text: ``id_col``, the columns in ``keep`` and ``ids``.
 
     Null and empty texts have no ids. Rows that repeat an id, or have none, are encoded one by one. Other columns are ignored.
     """
     text = F.coalesce(F.col(f"`{text_col}`").cast("string"), F.lit(""))
     marked = F.when(text == "", "").otherwise(F.concat(F.lit(BLANK), F.replace(text, F.lit(" "), F.lit(BLANK))))
-    # Row numbers are written down, as two branches below read them and a second reading of ``docs`` could number its rows anew.
-    numbered = new_output_dir(docs.sparkSession, "numbered-texts")
-    docs.select(F.col(f"`{id_col}`").alias("id"), F.monotonically_increasing_id().alias("row"), marked.alias("text")).write.parquet(numbered)
-    rows = docs.sparkSession.read.parquet(numbered).select("id", "row", F.regexp_extract_all("text", F.lit(table.segments), F.lit(0)).alias("segments"))
-    places = rows.select("id", "row", F.posexplode_outer("segments").alias("pos", "segment"))
-    counts = places.where("segment IS NOT NULL").groupBy("segment").agg(F.count(F.lit(1)).alias("held")).checkpoint()
-    least = (counts.agg(F.sum("held")).first()[0] or 0) / COMMON
-    encoded = encode_segments(counts, table).join(counts, "segment").checkpoint()
-    common, rare = encoded.where(F.col("held") >= least).drop("held"), encoded.where(F.col("held") < least).drop("held")
-    # The common ones are at most COMMON rows.
-    looked_up = places.join(F.broadcast(common), "segment", "left")
-    others = places.join(F.broadcast(common), "segment", "left_anti").where("segment IS NOT NULL").join(rare, "segment").select(looked_up.columns)
-    parts = looked_up.where("ids IS NOT NULL OR segment IS NULL").unionByName(others).groupBy("row", "id").agg(F.sort_array(F.collect_list(F.struct("pos", "ids"))).alias("parts"))
-    return parts.select(F.col("id").alias(id_col), F.flatten(F.filter("parts.ids", lambda x: x.isNotNull())).alias("ids"))
+    kept = docs.select(*(F.col(f"`{c}`") for c in (id_col, *keep)), F.regexp_extract_all(marked, F.lit(table.segments), F.lit(0)).alias("ids"))
+    schema = StructType([*kept.schema.fields[:-1], StructField("ids", ArrayType(IntegerType()))])
+    return kept.mapInArrow(_encode(Lattices(table), table.path), schema)
 
 
 def decode(encoded: DataFrame, table: PieceTable) -> DataFrame:

@@ -53,13 +53,11 @@ def section_token_counts(spark: SparkSession, root: str) -> DataFrame:
 
 def document_pieces(spark: SparkSession, root: str) -> DataFrame:
     """SentencePiece ids of every document, and whether they decode to its text."""
-    docs, table = read_table(spark, root, "documents").select("doc_id", "text"), pieces.PieceTable.load(_tokenizer("piece_bpe_32k.model"))
-    encoded = pieces.encode(docs, table).checkpoint()
-    # Texts are compared by digest, so that no text has to be moved to its other copy.
-    back = pieces.decode(encoded, table).withColumn("digest", F.sha2("text", 256))
-    given = docs.select(F.col("doc_id").alias("given_id"), F.sha2(F.coalesce("text", F.lit("")), 256).alias("given")).distinct()
-    same = F.col("doc_id").eqNullSafe(F.col("given_id")) & (F.col("digest") == F.col("given"))
-    return back.join(given, same, "left").select("doc_id", F.size("ids").cast("long").alias("n_pieces"), "ids", F.col("given").isNotNull().alias("decoded"))
+    docs, table = read_table(spark, root, "documents"), pieces.PieceTable.load(_tokenizer("piece_bpe_32k.model"))
+    # Texts are compared by digest, so that no text has to be carried along.
+    given = docs.select("doc_id", "text", F.sha2(F.coalesce("text", F.lit("")), 256).alias("given"))
+    back = pieces.decode(pieces.encode(given, table, keep=["given"]), table)
+    return back.select("doc_id", F.size("ids").cast("long").alias("n_pieces"), "ids", (F.sha2("text", 256) == F.col("given")).alias("decoded"))
 
 
 def packed_documents(spark: SparkSession, root: str) -> DataFrame:

@@ -229,6 +229,18 @@ def test_pieces_equal_the_library_and_decode(spark):
     assert dict(rows(pieces.decode(encoded, table).select("doc_id", "text"))) == {i: t or "" for i, t in texts}
 
 
+def test_pieces_stay_in_the_tasks_of_their_texts(spark):
+    # Made-up texts of known and unknown characters; enough of them for several blocks of segments and of texts.
+    rng = np.random.default_rng(5)
+    letters = list("aeinorst" * 4 + "AEß é🙂7.,\n▁字")
+    texts = [(i % 900, "".join(rng.choice(letters, rng.integers(0, 150))), i) for i in range(1_200)]
+    df, table = spark.createDataFrame(texts, "doc_id long, text string, row int").coalesce(1), pieces.PieceTable.load(PIECES)
+    encoded = pieces.encode(df, table, keep=["row"])
+    assert "Exchange" not in encoded._jdf.queryExecution().executedPlan().toString()
+    model = sentencepiece.SentencePieceProcessor(model_file=PIECES)
+    assert {r.row: (r.doc_id, r.ids) for r in encoded.collect()} == {row: (i, model.encode(t)) for i, t, row in texts}
+
+
 def test_unigram_lattice_takes_the_best_path(spark):
     table = pieces.PieceTable((("▁", 300, -1.0), ("a", 301, -2.0), ("b", 302, -2.0), ("ab", 303, -3.6), ("▁a", 304, -2.5), ("ba", 305, -1.0)), 0, "unigram")
     df = spark.createDataFrame([(1, "ab"), (2, "aba"), (3, "c")], "doc_id long, text string")
