@@ -105,8 +105,8 @@ def _pack(path: str, end_id: int, largest: int, step_tokens: int):
 
         for batch in batches:
             kind = batch.column(0).type
-            for row in range(batch.num_rows):
-                ids = encoder.ids(batch.column(1)[row].as_py() or "") + end
+            for row, ids in enumerate(encoder.ids(batch.column(1))):
+                ids += end
                 held[n] = (batch.column(0)[row].as_py(), ids)
                 packer.add(n, len(ids) // 4)
                 n += 1

@@ -8,13 +8,14 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from marquee.llm import chat, exact, lines, near, packing, pieces, pii, quality, queries, token_counts
+from marquee.llm import chat, exact, lines, near, packing, pieces, pii, quality, queries, token_counts, tokens
 from marquee.llm.tokens import word_encoder
 
 TOKENIZERS = os.environ["TOKENIZER_DIR"]
@@ -209,6 +210,28 @@ def test_spans_from_the_word_table_equal_one_encoding_of_the_text():
     assert word_encoder(WORDS).spans(text).tolist() == [list(span) for span in encoded.offsets]
 
 
+def test_ids_of_a_column_equal_one_encoding_of_each_text(monkeypatch):
+    # Made-up texts, cut into several blocks.
+    monkeypatch.setattr(tokens, "BLOCK_BYTES", 100)
+    signs = [chr(c) for c in range(0x21, 0x250)]
+    texts = ["Word word, WORD!? word", None, "", " \n ", "...", " ".join(signs), "".join(signs), " ".join(f"É{c}a{c}, {c}!" for c in signs), "don't re-use x=3.14;\r\n 漢字 e\u0301te\u0301 <|endoftext|>, end"]
+    encoder, whole = tokens.WordEncoder(WORDS), Tokenizer.from_file(WORDS)
+    got = [np.frombuffer(ids, "<u4").tolist() for ids in encoder.ids(pa.array(texts))]
+    assert got == [whole.encode(t or "", add_special_tokens=False).ids for t in texts]
+    assert {"word", ",", "!?"} <= encoder.known_ids.keys() and not {"Word", "word,", "WORD!?"} & encoder.known_ids.keys()
+    assert list(encoder.ids(pa.array([], pa.string()))) == []
+
+
+def test_a_full_word_table_keeps_the_words_in_use(monkeypatch):
+    monkeypatch.setattr(tokens, "CACHED_WORDS", 20)
+    computed = []
+    table = tokens._Words(lambda word: computed.append(word) or len(word))
+    for i in range(100):
+        assert table.of(["the", f"word{i:02}"]) == [3, 6]
+        assert len(table) + len(table.earlier) <= 24
+    assert len(computed) == 101
+
+
 def test_fixed_ranges_cut_tokens_and_cover_the_text(spark, scratch):
     texts = [(1, "x " * 495 + "wort international words"), (2, None), (3, ""), (4, "é" * 1000)]
     spark.createDataFrame(texts, "doc_id long, text string").write.parquet(os.path.join(scratch, "documents.parquet"))
